@@ -1,0 +1,68 @@
+"""A current-offers table kept up to date by merging batches of feed lines.
+
+The table lives in a folder of immutable snapshots plus a commit log, both
+written with Spark, so it works on any file system Spark can write to:
+
+* each merge writes the merged table to a new ``v=<n>`` folder;
+* only then does it append ``(version, path)`` to the ``_commits`` log;
+* readers use the latest committed version.
+
+A merge that dies before its commit leaves an unreferenced folder and the
+previous version stays current, so a retried merge is safe.  Because keeping
+the latest line per URL is idempotent and order-free, re-merging a batch
+changes nothing.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from offerlens.operators.feed import merge_current_offers
+
+_LOG_SCHEMA = T.StructType(
+    [T.StructField("version", T.LongType(), False), T.StructField("path", T.StringType(), False)]
+)
+
+
+class CurrentOffersTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.log_path = os.path.join(root, "_commits")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+        except Exception as exc:  # no commit yet
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def latest(self) -> tuple[int, str | None]:
+        log = self._log()
+        if log is None:
+            return 0, None
+        row = log.orderBy(F.col("version").desc()).limit(1).collect()
+        return (int(row[0]["version"]), row[0]["path"]) if row else (0, None)
+
+    def read(self) -> DataFrame:
+        version, path = self.latest()
+        if path is None:
+            raise ValueError(f"no committed version under {self.root}")
+        return self.spark.read.parquet(path)
+
+    def merge(self, batch: DataFrame) -> int:
+        """Merge ``batch`` into the latest version and commit the result as a new one."""
+        version, path = self.latest()
+        current = self.spark.read.parquet(path) if path else None
+        merged = merge_current_offers(current, batch)
+        new_version = version + 1
+        new_path = os.path.join(self.root, f"v={new_version:08d}")
+        merged.write.mode("overwrite").parquet(new_path)
+        commit = self.spark.createDataFrame([(new_version, new_path)], _LOG_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(self.log_path)
+        return new_version
