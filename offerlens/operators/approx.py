@@ -185,11 +185,11 @@ def near_duplicate_descriptions(
     hashed = sh.select(
         "job_url",
         F.array_sort(F.transform("shingles", lambda s: F.xxhash64(s))).alias("hs"),
-    )
-    # One representative per distinct shingle set.
-    groups = hashed.groupBy("hs").agg(F.collect_list("job_url").alias("urls"))
-    groups = groups.withColumn("gid", F.xxhash64("hs"))
-    sig = groups.select("gid", "hs", _signature_udf(bands * rows_per_band)("hs").alias("sig"))
+    ).withColumn("gid", F.xxhash64("hs"))
+    # URL membership stays in rows; each distinct shingle set is kept once.
+    members = hashed.select("gid", "job_url")
+    sets = hashed.groupBy("gid").agg(F.first("hs").alias("hs"))
+    sig = sets.select("gid", _signature_udf(bands * rows_per_band)("hs").alias("sig"))
     band_keys = sig.select(
         "gid",
         F.posexplode(
@@ -207,7 +207,6 @@ def near_duplicate_descriptions(
         .select(F.col("a.gid").alias("g1"), F.col("b.gid").alias("g2"))
         .distinct()
     )
-    sets = groups.select("gid", "hs")
     scored = (
         candidates.join(sets.withColumnRenamed("gid", "g1").withColumnRenamed("hs", "h1"), "g1")
         .join(sets.withColumnRenamed("gid", "g2").withColumnRenamed("hs", "h2"), "g2")
@@ -218,19 +217,15 @@ def near_duplicate_descriptions(
         )
         .where(F.col("similarity") >= threshold)
     )
-    urls = groups.select("gid", "urls")
     # Pairs across two similar sets, plus pairs inside one set of identical texts.
     across = (
-        scored.join(urls.withColumnRenamed("gid", "g1").withColumnRenamed("urls", "u1"), "g1")
-        .join(urls.withColumnRenamed("gid", "g2").withColumnRenamed("urls", "u2"), "g2")
-        .select(F.explode("u1").alias("x"), "u2", "similarity")
-        .select("x", F.explode("u2").alias("y"), "similarity")
-    )
-    inside = (
-        groups.where(F.size("urls") >= 2)
-        .select(F.explode("urls").alias("x"), "urls")
-        .select("x", F.explode("urls").alias("y"), F.lit(1.0).alias("similarity"))
+        scored.join(members.withColumnRenamed("gid", "g1").withColumnRenamed("job_url", "x"), "g1")
+        .join(members.withColumnRenamed("gid", "g2").withColumnRenamed("job_url", "y"), "g2")
+        .select("x", "y", "similarity")
     )
+    m1 = members.withColumnRenamed("job_url", "x")
+    m2 = members.withColumnRenamed("job_url", "y")
+    inside = m1.join(m2, "gid").where(F.col("x") < F.col("y")).select("x", "y", F.lit(1.0).alias("similarity"))
     pairs = across.unionByName(inside).where(F.col("x") != F.col("y"))
     out = pairs.select(
         F.least("x", "y").alias("url_a"), F.greatest("x", "y").alias("url_b"), "similarity"
