@@ -40,3 +40,14 @@ def numeric_value(c: Column | str, data_type=None) -> Column:
     else:
         v = F.lit(None).cast("double")
     return F.when(~F.isnan(v), v)
+
+
+def epoch_micros(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, independent of the session zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, col_of(c).cast("timestamp_ntz"))
+
+
+def utc_instant(c: Column | str) -> Column:
+    """A zone-less UTC wall-clock timestamp as an instant (``TIMESTAMP``), e.g. for watermarks."""
+    return F.timestamp_micros(epoch_micros(c))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.fields import pay_bounds
-from offerlens.functions.numeric import round_half_even
+from offerlens.functions.numeric import epoch_micros, round_half_even
 from offerlens.functions.text import blank_to_null, clean_list, collapse_key, fold_key, normalize_text, tokens
 from offerlens.schemas import FEED_COLUMNS, OFFER_FIELDS
 
@@ -99,8 +99,8 @@ def offer_lifetime(raw: DataFrame) -> DataFrame:
         F.count_distinct("offer_seq").alias("lines"),
         F.count_distinct(CATEGORY).alias("categories"),
     )
-    seconds = F.unix_micros(F.col("last_seen").cast("timestamp")) - F.unix_micros(F.col("first_seen").cast("timestamp"))
-    return out.withColumn("days_listed", F.floor(seconds / F.lit(86_400_000_000)).cast("int"))
+    micros = epoch_micros("last_seen") - epoch_micros("first_seen")
+    return out.withColumn("days_listed", F.floor(micros / F.lit(86_400_000_000)).cast("int"))
 
 
 def url_categories(raw: DataFrame) -> DataFrame:
@@ -299,7 +299,7 @@ def late_lines(raw: DataFrame, block_rows: int = 1 << 20) -> DataFrame:
     within = blocked.withColumn("_inside", inside)
     joined = within.join(F.broadcast(earlier), "_block", "left")
     high = F.greatest(F.col("_inside"), F.col("_prior"))
-    micros = F.unix_micros(high.cast("timestamp")) - F.unix_micros(F.col("crawled_at").cast("timestamp"))
+    micros = epoch_micros(high) - epoch_micros("crawled_at")
     out = joined.select("offer_seq", "crawled_at", (micros / F.lit(1e6)).alias("lateness_seconds"))
     return out.where(F.col("lateness_seconds") > 0)
 
