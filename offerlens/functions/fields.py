@@ -135,9 +135,9 @@ def start_date(c: Column | str, asap_phrases=ASAP_PHRASES) -> tuple[Column, Colu
     """(start_date, start_date_asap): (NULL, true) for an ASAP phrase, (date, false) for a date."""
     s = strip_ws(c)
     low = F.lower(s)
-    asap = F.lit(False)
+    asap = None
     for phrase in asap_phrases:
-        asap = asap | low.contains(phrase)
+        asap = low.contains(phrase) if asap is None else asap | low.contains(phrase)
     date = day_month_year(s)
     blank = is_blank(c)
     start = F.when(~blank & ~asap, date)
@@ -188,8 +188,8 @@ def cloud_provider(token: Column | str, rules=CLOUD_RULES) -> Column:
     low = F.lower(col_of(token))
     out = None
     for provider, needles in rules:
-        cond = F.lit(False)
+        cond = None
         for needle in needles:
-            cond = cond | low.contains(needle)
+            cond = low.contains(needle) if cond is None else cond | low.contains(needle)
         out = F.when(cond, F.lit(provider)) if out is None else out.when(cond, F.lit(provider))
     return out

@@ -226,7 +226,8 @@ def cloud_provider_frequency(df: DataFrame, category: str = CATEGORY, ordered: b
     offers = df.select(F.col(category), tokens(F.col("skills"), _dtype(df, "skills")).alias("_t")).where(
         F.col(category).isNotNull()
     )
-    mentions = offers.select(category, cloud_provider(F.explode("_t")).alias("cloud_provider")).where(
+    tokens_ = offers.select(category, F.explode("_t").alias("_token"))
+    mentions = tokens_.select(category, cloud_provider(F.col("_token")).alias("cloud_provider")).where(
         F.col("cloud_provider").isNotNull()
     )
     counts = mentions.groupBy(category, "cloud_provider").agg(F.count(F.lit(1)).alias("frequency"))
