@@ -55,11 +55,11 @@ def remote_share_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def contract_mix_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FD.contract_mix_by_category(distinct_offers(raw_offers(spark, base_dir)))
+    return FD.contract_mix_by_category(distinct_offers(raw_offers(spark, base_dir), ["job_category", "contract_types"]))
 
 
 def daily_rate_by_experience(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FD.daily_rate_by_experience(distinct_offers(raw_offers(spark, base_dir)))
+    return FD.daily_rate_by_experience(distinct_offers(raw_offers(spark, base_dir), ["experience", "daily_rate"]))
 
 
 def monthly_salary_median_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def offers_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def offers_by_company_size(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FD.offers_by_company_size(distinct_offers(raw_offers(spark, base_dir)))
+    return FD.offers_by_company_size(distinct_offers(raw_offers(spark, base_dir), ["company_description"]))
 
 
 def late_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def approx_distinct_urls_by_day(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def approx_salary_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return X.approx_salary_quantiles(distinct_offers(raw_offers(spark, base_dir)))
+    return X.approx_salary_quantiles(distinct_offers(raw_offers(spark, base_dir), ["job_category", "salary"]))
 
 
 def approx_top_skills(spark: SparkSession, base_dir: str) -> DataFrame:

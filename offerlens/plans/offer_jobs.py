@@ -14,18 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.functions import fields as FX
+from offerlens.functions.keys import content_key
 from offerlens.functions.text import clean_list, is_blank, normalize_text as normalize_col
 from offerlens.operators import analysis as A
 from offerlens.operators import cleaning as C
 from offerlens.operators import reports as R
 from offerlens.schemas import OFFER_FIELDS, SCALAR_TEXT_FIELDS
-from offerlens.session import run_folder
+from offerlens.session import run_folder, shared_root
 from offerlens.sources.tables import raw_offers
 
 
-def distinct_offers(raw: DataFrame) -> DataFrame:
-    """Feed lines made distinct over the sixteen offer fields."""
-    return raw.select(*OFFER_FIELDS).distinct()
+def distinct_offers(raw: DataFrame, columns=None, key: str | None = None) -> DataFrame:
+    """Feed lines made distinct over the sixteen offer fields.
+
+    With ``columns`` only those columns are kept: lines are deduplicated on
+    a content hash of all sixteen fields, so the shuffle carries the hash and
+    the few needed columns rather than whole offers.  ``key`` names an output
+    column holding the hash, a unique id per distinct offer.
+    """
+    if columns is None:
+        return raw.select(*OFFER_FIELDS).distinct()
+    name = key or "_content"
+    out = raw.select(content_key().alias(name), *columns).dropDuplicates([name])
+    return out if key else out.drop(name)
 
 
 def _lines(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
@@ -150,8 +161,11 @@ def clean_offers(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _priced_offers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.pay_ranges(distinct_offers(raw_offers(spark, base_dir)))
+PAY_COLUMNS = ("job_category", "salary", "daily_rate")
+
+
+def _priced_offers(spark: SparkSession, base_dir: str, columns=PAY_COLUMNS) -> DataFrame:
+    return C.pay_ranges(distinct_offers(raw_offers(spark, base_dir), columns))
 
 
 def salary_min_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,39 +186,42 @@ def daily_rate_max_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stats_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statistics of a caller-chosen column; here the duration in days."""
-    offers = C.duration_days(distinct_offers(raw_offers(spark, base_dir)))
+    offers = C.duration_days(distinct_offers(raw_offers(spark, base_dir), ["job_category", "duration"]))
     return A.stats_by_category(offers, "duration_days")
 
 
 def remote_work_proportions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.remote_work_proportions(distinct_offers(raw_offers(spark, base_dir)))
+    return A.remote_work_proportions(distinct_offers(raw_offers(spark, base_dir), ["job_category", "remote_work"]))
 
 
 def experience_proportions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.experience_proportions(distinct_offers(raw_offers(spark, base_dir)))
+    return A.experience_proportions(distinct_offers(raw_offers(spark, base_dir), ["job_category", "experience"]))
 
 
 def proportions_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-tabulation of category against a caller-chosen column; here the location."""
-    return A.proportions_by_category(distinct_offers(raw_offers(spark, base_dir)), "location")
+    return A.proportions_by_category(distinct_offers(raw_offers(spark, base_dir), ["job_category", "location"]), "location")
 
 
 def frequency_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Value counts of a caller-chosen column; here contract types, split on commas."""
     return A.frequency_by_category(
-        distinct_offers(raw_offers(spark, base_dir)),
+        distinct_offers(raw_offers(spark, base_dir), ["job_category", "contract_types"]),
         "contract_types",
         split_values=True,
         value_name="contract_type",
     )
 
 
+SKILL_COLUMNS = ("job_category", "skills")
+
+
 def skills_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.skills_frequency(distinct_offers(raw_offers(spark, base_dir)))
+    return A.skills_frequency(distinct_offers(raw_offers(spark, base_dir), SKILL_COLUMNS))
 
 
 def cloud_provider_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.cloud_provider_frequency(distinct_offers(raw_offers(spark, base_dir)))
+    return A.cloud_provider_frequency(distinct_offers(raw_offers(spark, base_dir), SKILL_COLUMNS))
 
 
 # ---------------------------------------------------------------------------
@@ -213,35 +230,44 @@ def cloud_provider_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_skills(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.top_skills(distinct_offers(raw_offers(spark, base_dir)))
+    return R.top_skills(distinct_offers(raw_offers(spark, base_dir), SKILL_COLUMNS))
 
 
 def cloud_demand(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.cloud_demand(distinct_offers(raw_offers(spark, base_dir)))
+    return R.cloud_demand(distinct_offers(raw_offers(spark, base_dir), SKILL_COLUMNS))
 
 
 def contract_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.contract_distribution(distinct_offers(raw_offers(spark, base_dir)))
+    return R.contract_distribution(distinct_offers(raw_offers(spark, base_dir), ["contract_types"]))
 
 
 def dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.dataset_summary(C.dedupe_exact(raw_offers(spark, base_dir)))
+    offers = distinct_offers(raw_offers(spark, base_dir), ["job_category", "contract_types"], key="offer_key")
+    return R.dataset_summary(offers, key="offer_key")
 
 
 def mean_pay_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.mean_pay_by_category(_priced_offers(spark, base_dir))
 
 
+REPORT_COLUMNS = ("job_category", "salary", "daily_rate", "remote_work", "experience", "skills")
+
+
 def market_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.market_report(_priced_offers(spark, base_dir))
+    """The eight analyses over one cleaned projection, deduplicated and checkpointed once."""
+    shared_root(spark)
+    cleaned = _priced_offers(spark, base_dir, REPORT_COLUMNS).checkpoint()
+    return R.market_report(cleaned)
 
 
 def analyze_offer_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean the exported feed and report on it: market report plus dataset summary rows."""
+    shared_root(spark)
     raw = raw_offers(spark, base_dir)
-    deduped = C.dedupe_exact(raw)
-    report = R.market_report(C.pay_ranges(deduped.drop("offer_seq", "crawled_at")))
-    summary = R.dataset_summary(deduped)
+    offers = distinct_offers(raw, REPORT_COLUMNS + ("contract_types",), key="offer_key")
+    offers = C.pay_ranges(offers).checkpoint()
+    report = R.market_report(offers)
+    summary = R.dataset_summary(offers, key="offer_key")
     summary_long = summary.select(
         F.lit("dataset_summary").alias("section"),
         F.lit(None).cast("string").alias("job_category"),
