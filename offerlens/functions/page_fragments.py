@@ -12,8 +12,9 @@ from urllib.parse import urljoin
 from offerlens.functions.html import Node, first, parse, select, xpath_texts
 
 # Absolute position of the publication line in an offer page's header.
+# /html/body/div/div/div/div/div[1]/div/div/div/div[1]/div[2]/div[1]/div[1]/span
 PUBLICATION_PATH = [
-    ("html", None), ("body", None), ("div", None), ("div", None), ("div", None),
+    ("html", None), ("body", None), ("div", None), ("div", None), ("div", None), ("div", None),
     ("div", 1), ("div", None), ("div", None), ("div", None), ("div", 1),
     ("div", 2), ("div", 1), ("div", 1), ("span", None),
 ]

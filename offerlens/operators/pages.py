@@ -234,8 +234,8 @@ class IconDictionary:
             self.icons.select(F.col("prefix").alias("_cand"), "priority", "field"), "_cand", "left"
         )
         keys = [c for c in rows.columns]
-        best = matched.groupBy(*keys).agg(F.min(F.struct("priority", "field")).alias("_b"))
-        return best.select(*keys, F.col("_b.field").alias("field"))
+        best = matched.groupBy(*keys).agg(F.min_by("field", "priority").alias("field"))
+        return best.select(*keys, "field")
 
 
 def labelled_rows(details: DataFrame, icons: IconDictionary, keep=()) -> DataFrame:
