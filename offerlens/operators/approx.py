@@ -105,42 +105,45 @@ def approx_top_skills(raw: DataFrame, n: int = 20, counters: int = 5000) -> Data
 # Near-duplicate descriptions
 # ---------------------------------------------------------------------------
 
-_PRIME = (1 << 61) - 1
-
-
 def _minhash_params(num_hashes: int, seed: int = 20240611):
     rng = np.random.default_rng(seed)
-    a = rng.integers(1, _PRIME, size=num_hashes, dtype=np.uint64)
-    b = rng.integers(0, _PRIME, size=num_hashes, dtype=np.uint64)
+    a = rng.integers(1, 2**63 - 1, size=num_hashes, dtype=np.int64).astype(np.uint64) | np.uint64(1)
+    b = rng.integers(0, 2**63 - 1, size=num_hashes, dtype=np.int64).astype(np.uint64)
     return a, b
 
 
-def _signature_udf(num_hashes: int):
-    """Pandas UDF: array of shingle hashes -> MinHash signature of ``num_hashes`` values.
+def _signature_udf(num_hashes: int, chunk_cells: int = 1 << 22):
+    """Pandas UDF: array of 64-bit shingle hashes -> MinHash signature.
 
-    ``h(x) = (a*x + b) mod p`` is evaluated on 31-bit shingle hashes with
-    float-free 64-bit arithmetic (a and x split into halves) so no product
-    overflows.
+    Hash ``i`` of ``x`` is the top 32 bits of ``a_i * x + b_i`` in wrapping
+    64-bit arithmetic (multiply-shift hashing).  Rows are processed in
+    chunks of at most ``chunk_cells`` shingle-hash products, so memory stays
+    bounded whatever the batch or description size.
     """
     a, b = _minhash_params(num_hashes)
-    a_hi, a_lo = (a >> np.uint64(31)), (a & np.uint64((1 << 31) - 1))
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def signature(hashes: pd.Series) -> pd.Series:
-        out = []
-        for arr in hashes:
-            x = np.asarray(arr, dtype=np.uint64) & np.uint64((1 << 31) - 1)
-            if x.size == 0:
-                out.append(None)
-                continue
-            x = x[:, None]
-            # (a_hi * 2^31 + a_lo) * x mod p, each partial product below 2^62.
-            hi = (a_hi[None, :] * x) % np.uint64(_PRIME)
-            hi = (hi * np.uint64(1 << 31)) % np.uint64(_PRIME)
-            lo = (a_lo[None, :] * x) % np.uint64(_PRIME)
-            h = (hi + lo + b[None, :]) % np.uint64(_PRIME)
-            out.append(h.min(axis=0).astype(np.int64).tolist())
-        return pd.Series(out)
+        arrays = [np.asarray(h if h is not None else [], dtype=np.int64).view(np.uint64) for h in hashes]
+        out: list = [None] * len(arrays)
+        start = 0
+        while start < len(arrays):
+            stop, cells = start, 0
+            while stop < len(arrays) and (stop == start or cells + arrays[stop].size * num_hashes <= chunk_cells):
+                cells += arrays[stop].size * num_hashes
+                stop += 1
+            sizes = np.array([x.size for x in arrays[start:stop]])
+            nonempty = np.nonzero(sizes)[0]
+            if nonempty.size:
+                flat = np.concatenate([arrays[start + k] for k in nonempty])
+                with np.errstate(over="ignore"):
+                    hv = (flat[:, None] * a[None, :] + b[None, :]) >> np.uint64(32)
+                offsets = np.concatenate(([0], np.cumsum(sizes[nonempty])[:-1]))
+                mins = np.minimum.reduceat(hv, offsets, axis=0).astype(np.int64)
+                for row, k in zip(mins, nonempty):
+                    out[start + k] = row.tolist()
+            start = stop
+        return pd.Series(out, dtype=object)
 
     return signature
 
@@ -167,8 +170,8 @@ def description_shingles(current: DataFrame, k: int = 5) -> DataFrame:
 def near_duplicate_descriptions(
     current: DataFrame,
     threshold: float = 0.8,
-    bands: int = 20,
-    rows_per_band: int = 5,
+    bands: int = 16,
+    rows_per_band: int = 4,
     k: int = 5,
 ) -> DataFrame:
     """Pairs of different URLs whose descriptions are near copies.
@@ -176,8 +179,9 @@ def near_duplicate_descriptions(
     Identical shingle sets are grouped first, so a description copied under
     many URLs is hashed and compared once.  Each distinct set gets a MinHash
     signature of ``bands * rows_per_band`` values; sets that agree on a whole
-    band become candidates.  With 20 bands of 5 rows a pair with Jaccard
-    similarity 0.9 is a candidate with probability above 0.9999.  Candidates
+    band become candidates.  With 16 bands of 4 rows a pair with Jaccard
+    similarity 0.9 is a candidate with probability above 0.99999 (and one
+    at 0.7 with probability 0.99).  Candidates
     are then scored with their exact Jaccard similarity and kept at or above
     ``threshold``.
     """
