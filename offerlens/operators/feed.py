@@ -384,3 +384,33 @@ def offer_version_history(raw: DataFrame) -> DataFrame:
         nxt.isNull().alias("is_current"),
         "lines",
     )
+
+
+def salary_by_skill(offers: DataFrame) -> DataFrame:
+    """Per skill: distinct offers mentioning it, those with a lower salary, and its median.
+
+    ``offers`` holds one row per distinct offer.  A skill repeated in one
+    offer counts once for it.
+    """
+    low, _ = pay_bounds(F.col("salary"))
+    skills = F.array_distinct(tokens(F.col("skills"), _dtype(offers, "skills")))
+    mentions = offers.select(F.explode(skills).alias("skill"), low.alias("_v"))
+    return mentions.groupBy("skill").agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.count("_v").alias("salaried_offers"),
+        round_half_even(F.median("_v"), 2).alias("median_salary_min"),
+    )
+
+
+def pay_by_remote_mode(offers: DataFrame) -> DataFrame:
+    """Per remote-work mode (stripped, lower-cased): offers and median lower salary and daily rate."""
+    salary, _ = pay_bounds(F.col("salary"))
+    daily, _ = pay_bounds(F.col("daily_rate"))
+    base = offers.select(fold_key("remote_work").alias("mode"), salary.alias("_s"), daily.alias("_d")).where(
+        F.col("mode").isNotNull()
+    )
+    return base.groupBy("mode").agg(
+        F.count(F.lit(1)).alias("offers"),
+        round_half_even(F.median("_s"), 2).alias("median_salary_min"),
+        round_half_even(F.median("_d"), 2).alias("median_daily_rate_min"),
+    )

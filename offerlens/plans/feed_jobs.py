@@ -115,6 +115,14 @@ def upsert_current_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     return table.read()
 
 
+def salary_by_skill(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FD.salary_by_skill(distinct_offers(raw_offers(spark, base_dir), ["skills", "salary"]))
+
+
+def pay_by_remote_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FD.pay_by_remote_mode(distinct_offers(raw_offers(spark, base_dir), ["remote_work", "salary", "daily_rate"]))
+
+
 # ---------------------------------------------------------------------------
 # Sketches
 # ---------------------------------------------------------------------------
