@@ -350,38 +350,70 @@ def data_quality_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def offer_version_history(raw: DataFrame) -> DataFrame:
+def offer_version_history(raw: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Versions of each offer URL: a new one whenever any offer field changes.
 
     Lines of a URL are ordered by (crawled_at, offer_seq); a line starts a
     version when one of the other fifteen offer fields differs (NULL-safe)
     from the previous line.  A URL whose content returns to an earlier state
     gets a new version.
+
+    No step puts a whole URL's history in one task: lines are windowed per
+    (URL, time bucket of ``bucket_seconds``), and the links between buckets
+    (the previous bucket's last line, the versions started before a bucket)
+    come from a small table with one row per URL and bucket.  The end of a
+    version is the start of version + 1, found with an equi-join.
     """
+    from offerlens.functions.keys import content_key
+
     fields = [c for c in OFFER_FIELDS if c != "job_url"]
-    lines = raw.select(*FEED_COLUMNS).dropDuplicates(["offer_seq"])
-    w = Window.partitionBy("job_url").orderBy("crawled_at", "offer_seq")
-    changed = F.lit(False)
-    for c in fields:
-        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    first = F.row_number().over(w) == 1
-    marked = lines.select("job_url", "offer_seq", "crawled_at", (first | changed).alias("_new"))
-    numbered = marked.withColumn(
-        "version", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    lines = raw.select(*FEED_COLUMNS).dropDuplicates(["offer_seq"]).select(
+        "job_url",
+        "offer_seq",
+        "crawled_at",
+        content_key(fields).alias("_h"),
+        F.floor(epoch_micros("crawled_at") / F.lit(bucket_seconds * 1_000_000)).alias("_b"),
+    )
+    in_bucket = Window.partitionBy("job_url", "_b").orderBy("crawled_at", "offer_seq")
+    lines = lines.withColumns(
+        {"_prev": F.lag("_h").over(in_bucket), "_rn": F.row_number().over(in_bucket)}
+    )
+    buckets = lines.groupBy("job_url", "_b").agg(F.max(F.struct("crawled_at", "offer_seq", "_h")).alias("_last"))
+    across = Window.partitionBy("job_url").orderBy("_b")
+    buckets = buckets.select("job_url", "_b", F.lag("_last._h").over(across).alias("_prev_bucket"))
+    marked = lines.join(buckets, ["job_url", "_b"]).withColumn(
+        "_new",
+        F.coalesce(
+            (F.when(F.col("_rn") == 1, F.col("_prev_bucket")).otherwise(F.col("_prev")) != F.col("_h")),
+            F.lit(True),
+        ).cast("int"),
+    )
+    new_in_bucket = marked.groupBy("job_url", "_b").agg(F.sum("_new").alias("_n"))
+    before = new_in_bucket.select(
+        "job_url",
+        "_b",
+        F.coalesce(
+            F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    numbered = marked.join(before, ["job_url", "_b"]).withColumn(
+        "version",
+        (F.col("_offset") + F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))).cast("int"),
     )
     versions = numbered.groupBy("job_url", "version").agg(
         F.min(F.struct("crawled_at", "offer_seq")).alias("_start"),
         F.count(F.lit(1)).alias("lines"),
     )
-    vw = Window.partitionBy("job_url").orderBy("version")
-    nxt = F.lead("_start.crawled_at").over(vw)
-    return versions.select(
+    nxt = versions.select(
+        "job_url", (F.col("version") - 1).alias("version"), F.col("_start.crawled_at").alias("valid_to")
+    )
+    return versions.join(nxt, ["job_url", "version"], "left").select(
         "job_url",
-        F.col("version").cast("int"),
+        "version",
         F.col("_start.offer_seq").alias("first_offer_seq"),
         F.col("_start.crawled_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
         "lines",
     )
 
