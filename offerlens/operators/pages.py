@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 import offerlens.functions.html as _html_module
 import offerlens.functions.page_fragments as PF
 from offerlens.functions.fields import split_pay
-from offerlens.functions.text import WS, clean_list, normalize_text, strip_ws
+from offerlens.functions.text import clean_list, normalize_text, strip_ws
 from offerlens.schemas import DEFAULT_PAGE_SIZE, SIDEBAR_FIELDS, UNUSABLE_STATUSES
 
 # Executors may not have this package installed: ship the per-page helpers
