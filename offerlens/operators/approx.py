@@ -64,24 +64,19 @@ def _misra_gries(counters: int):
     Each batch is counted exactly, merged into the summary, and when more than
     ``counters`` keys remain, the (counters+1)-th largest count is subtracted
     from all and non-positive keys are dropped.  Every estimate undercounts
-    by at most (rows seen) / (counters + 1).  The partition's row count is
-    emitted under a NULL key so the total can be recovered.
+    by at most (rows seen) / (counters + 1).
     """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
-        seen = 0
         for batch in batches:
-            seen += len(batch)
             counts = batch["skill"].value_counts()
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > counters:
                 cut = int(summary.nlargest(counters + 1).iloc[-1])
                 summary = summary - cut
                 summary = summary[summary > 0]
-        out = pd.DataFrame({"skill": summary.index.astype(object), "count": summary.values.astype("int64")})
-        total = pd.DataFrame({"skill": [None], "count": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
+        yield pd.DataFrame({"skill": summary.index.astype(object), "count": summary.values.astype("int64")})
 
     return summarize
 
@@ -96,7 +91,7 @@ def approx_top_skills(raw: DataFrame, n: int = 20, counters: int = 5000) -> Data
     lines = raw.select("offer_seq", "skills").dropDuplicates(["offer_seq"])
     mentions = lines.select(F.explode(clean_list("skills")).alias("skill"))
     summaries = mentions.mapInPandas(_misra_gries(counters), "skill string, count long")
-    merged = summaries.where(F.col("skill").isNotNull()).groupBy("skill").agg(F.sum("count").alias("mentions"))
+    merged = summaries.groupBy("skill").agg(F.sum("count").alias("mentions"))
     order = [F.col("mentions").desc(), F.col("skill").asc()]
     return merged.orderBy(*order).limit(n).select("skill", F.col("mentions").cast("long"))
 
