@@ -96,3 +96,96 @@ def test_sidebar_rows(spark, folder, tmp_path):
     assert want <= got
     extra = got - want
     assert len(extra) <= len(details) * 0.05
+
+
+def brute_link_rows(listings):
+    """(page_id, card, job_url, page url, crawl_id, fetched_at) for every linked card."""
+    rows = []
+    for page_id, url, crawl, fetched, html in listings[["page_id", "url", "crawl_id", "fetched_at", "html"]].itertuples(index=False):
+        card = 0
+        for m in CARD.finditer(html):
+            classes = m.group(1).split()
+            if "mb-4" in classes and "relative" in classes:
+                href = HREF.search(m.group(2))
+                if href:
+                    rows.append((page_id, card, urljoin(url, unescape(href.group(1))), url, crawl, fetched))
+                card += 1
+    return rows
+
+
+def search_urls(folder):
+    cfg = pd.read_parquet(os.path.join(folder, "search_config.parquet"))
+    vals = {k: cfg[cfg["kind"] == k]["value"].tolist() for k in ("base_url", "job", "location", "contract")}
+    out = {}
+    for b in vals["base_url"]:
+        for j in vals["job"]:
+            for loc in vals["location"]:
+                for c in vals["contract"]:
+                    url = f"{b}{j}&locations={loc}&contracts={c}"
+                    if re.match(r"(?i)^https?://[^/?#]", url):
+                        out.setdefault(url, (j, loc, c))
+    return out
+
+
+def test_search_context(spark, folder):
+    from urllib.parse import unquote
+
+    listings = usable(pd.read_parquet(os.path.join(folder, "listing_pages.parquet")))
+    details = pd.read_parquet(os.path.join(folder, "detail_pages.parquet"))
+    searches = search_urls(folder)
+    best = {}
+    for page_id, card, job_url, url, _, fetched in brute_link_rows(listings):
+        key = unquote(re.sub(r"&page=\d+", "", url))
+        if key in searches:
+            cand = (fetched, page_id, card, *searches[key])
+            if job_url not in best or cand < best[job_url]:
+                best[job_url] = cand
+    urls = set(details[~details["status"].isin(UNUSABLE)]["url"])
+    want = {u: (best[u][3], best[u][4], best[u][5], best[u][1]) if u in best else (None, None, None, None) for u in urls}
+    got = {r.job_url: (r.job_category, r.location_filter, r.contract_filter, r.listing_page_id)
+           for r in page_jobs.attach_search_context(spark, folder).collect()}
+    assert got == want
+
+
+def test_missing_and_orphan_pages(spark, folder):
+    listings = usable(pd.read_parquet(os.path.join(folder, "listing_pages.parquet")))
+    details = pd.read_parquet(os.path.join(folder, "detail_pages.parquet"))
+    ok = set(details[(details["status"] == 200) & details["html"].notna()]["url"])
+    links = brute_link_rows(listings)
+    missing = {}
+    for _, _, job_url, _, _, fetched in links:
+        if job_url not in ok:
+            n, first = missing.get(job_url, (0, fetched))
+            missing[job_url] = (n + 1, min(first, fetched))
+    got = {r.job_url: (r.links, pd.Timestamp(r.first_listing_fetch)) for r in page_jobs.missing_detail_pages(spark, folder).collect()}
+    assert got == {k: (n, pd.Timestamp(t)) for k, (n, t) in missing.items()}
+    linked = {r[2] for r in links}
+    fetches = details.groupby("url")["page_id"].nunique().to_dict()
+    want = {u: fetches[u] for u in ok if u not in linked}
+    got = {r.url: r.fetches for r in page_jobs.orphan_detail_pages(spark, folder).collect()}
+    assert got == want
+
+
+def test_listing_coverage(spark, folder):
+    listings = usable(pd.read_parquet(os.path.join(folder, "listing_pages.parquet")))
+    groups = {}
+    for page_id, url, crawl, html in listings[["page_id", "url", "crawl_id", "html"]].itertuples(index=False):
+        key = (crawl, re.sub(r"&page=\d+", "", url))
+        m = re.search(r"&page=(\d+)", url)
+        g = groups.setdefault(key, {"declared": None, "numbers": set(), "links": set()})
+        g["numbers"].add(int(m.group(1)) if m else 1)
+        c = COUNT.search(html)
+        if c and re.fullmatch(r"\s*[+-]?\d+\s*", c.group(1)):
+            t = int(c.group(1))
+            g["declared"] = t if g["declared"] is None else max(g["declared"], t)
+    for _, _, job_url, url, crawl, _ in brute_link_rows(listings):
+        groups[(crawl, re.sub(r"&page=\d+", "", url))]["links"].add(job_url)
+    want = {}
+    for key, g in groups.items():
+        d = g["declared"]
+        expected = math.ceil(d / 16) if d is not None and d > 0 else 1
+        within = len([n for n in g["numbers"] if 1 <= n <= expected])
+        want[key] = (d, expected, len(g["numbers"]), expected - within, len(g["links"]))
+    got = {(r.crawl_id, r.search_url): (r.declared, r.expected_pages, r.fetched_pages, r.missing_pages, r.listed)
+           for r in page_jobs.listing_coverage(spark, folder).collect()}
+    assert got == want
