@@ -189,3 +189,76 @@ def test_listing_coverage(spark, folder):
     got = {(r.crawl_id, r.search_url): (r.declared, r.expected_pages, r.fetched_pages, r.missing_pages, r.listed)
            for r in page_jobs.listing_coverage(spark, folder).collect()}
     assert got == want
+
+
+def _strip(s):
+    return s.strip(WS) if s is not None else ""
+
+
+def _split_pay(v):
+    y, d = "€⁄an", "€⁄j"
+    if y in v and d in v:
+        parts = v.split(", ")
+        return (parts[0].strip(WS), parts[1].strip(WS)) if len(parts) == 2 else (v, "")
+    if d in v:
+        return "", v
+    return v, ""
+
+
+def test_extracted_offers(spark, folder):
+    details = usable(pd.read_parquet(os.path.join(folder, "detail_pages.parquet"))).drop_duplicates("page_id")
+    icons = pd.read_parquet(os.path.join(folder, "icon_fields.parquet")).sort_values("priority")
+    want = {}
+    for page_id, html in details[["page_id", "html"]].itertuples(index=False):
+        if "</aside>" not in html:
+            continue  # truncated pages are checked by the rendered-page tests
+        h1 = re.search(r"<h1[^>]*>(.*?)</h1>", html, re.S)
+        # Direct text nodes of the h1: child elements split them.
+        texts = re.split(r"<[^>]+>[^<]*</[^>]+>", h1.group(1)) if h1 else []
+        title = next((t for t in texts if t.strip(" \t\n\r")), None)
+        company = re.search(r'<p class="font-semibold text-sm">([^<]*)', html)
+        tags = re.search(r'<div class="tags">(.*?)<div class="skills">', html, re.S)
+        skills = re.search(r'<div class="skills">((?:<a\b.*?</a>)*)', html, re.S)
+        profile = re.search(r'<div class="flex items-center mr-6 mb-4">(.*?)</div>', html, re.S)
+        pub = re.search(r'<div class="pub"><span>([^<]*)</span>', html)
+        side = {}
+        for m in ROW.finditer(html[html.find("<aside"):]):
+            path, value = PATH.search(m.group(1)), VALUE.search(m.group(1))
+            if not path or not value:
+                continue
+            text = unescape(value.group(1)).strip(WS)
+            d = unescape(path.group(1))
+            field = next((f for p, f in zip(icons["prefix"], icons["field"]) if d.startswith(p)), None)
+            if text and field:
+                side[field] = text
+        salary, daily = _split_pay(side["salary"]) if "salary" in side else ("", "")
+
+        def norm(v):
+            return v.replace(" ", " ").strip(WS)
+
+        truncs = lambda seg: [unescape(t).strip(WS) for t in re.findall(r'<div class="truncate">([^<]*)</div>', seg or "")]
+        want[page_id] = (
+            _strip(unescape(title) if title else None),
+            _strip(unescape(company.group(1)) if company else None),
+            [t for t in truncs(tags.group(1) if tags else "") if t],
+            [t for t in truncs(skills.group(1) if skills else "") if t],
+            [unescape(t) for t in re.findall(r"<span>([^<]*)</span>", profile.group(1))] if profile else [],
+            _strip(unescape(pub.group(1)) if pub else None),
+            norm(side.get("start_date", "")),
+            norm(side.get("duration", "")),
+            salary,
+            daily,
+            norm(side.get("experience", "")),
+            norm(side.get("remote_work", "")),
+            norm(side.get("location", "")),
+        )
+    got = {
+        r.page_id: (
+            r.job_title, r.company_name, r.contract_types, r.skills, r.company_description, r.publication_date,
+            r.start_date, r.duration, r.salary, r.daily_rate, r.experience, r.remote_work, r.location,
+        )
+        for r in page_jobs.extract_offers(spark, folder).collect()
+        if r.page_id in want
+    }
+    assert len(got) == len(want)
+    assert got == want
