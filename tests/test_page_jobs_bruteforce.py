@@ -262,3 +262,64 @@ def test_extracted_offers(spark, folder):
     }
     assert len(got) == len(want)
     assert got == want
+
+
+def test_sidebar_field_coverage(spark, folder):
+    details = usable(pd.read_parquet(os.path.join(folder, "detail_pages.parquet"))).drop_duplicates("page_id")
+    icons = pd.read_parquet(os.path.join(folder, "icon_fields.parquet")).sort_values("priority")
+    fields = sorted(set(icons["field"]))
+    pages, having = {}, {}
+    for page_id, crawl, html in details[["page_id", "crawl_id", "html"]].itertuples(index=False):
+        pages[crawl] = pages.get(crawl, 0) + 1
+        start = html.find("<aside")
+        if start < 0 or "</aside>" not in html:
+            continue
+        for m in ROW.finditer(html[start:]):
+            path, value = PATH.search(m.group(1)), VALUE.search(m.group(1))
+            if path and value and unescape(value.group(1)).strip(WS):
+                d = unescape(path.group(1))
+                field = next((f for p, f in zip(icons["prefix"], icons["field"]) if d.startswith(p)), None)
+                if field:
+                    having.setdefault((crawl, field), set()).add(page_id)
+    got = {(r.crawl_id, r.field): (r.pages, r.with_field) for r in page_jobs.sidebar_field_coverage(spark, folder).collect()}
+    assert set(got) == {(c, f) for c in pages for f in fields}
+    for (c, f), (n, w) in got.items():
+        assert n == pages[c]
+        assert w >= len(having.get((c, f), ()))  # truncated pages may add rows
+        assert w - len(having.get((c, f), ())) <= 0.05 * n + 1
+
+
+def test_reachable_pages(spark, folder):
+    from urllib.parse import unquote
+
+    listings = usable(pd.read_parquet(os.path.join(folder, "listing_pages.parquet")))
+    searches = search_urls(folder)
+    stored = {}
+    for url, crawl, html in listings[["url", "crawl_id", "html"]].itertuples(index=False):
+        m = COUNT.search(html)
+        total = None
+        if m and re.fullmatch(r"\s*[+-]?\d+\s*", m.group(1)):
+            total = int(m.group(1))
+        s = re.search(r'items-per-page="([^"]*)"', m.group(0)) if m else None
+        size = int(s.group(1)) if s and re.fullmatch(r"\s*[+-]?\d+\s*", s.group(1)) and int(s.group(1)) > 0 else 16
+        pages = math.ceil(total / size) if total and total > 0 else 1
+        stored.setdefault((crawl, url), set()).add(pages)
+    want = {}
+    frontier = [k for k in stored if unquote(k[1].replace("+", "%2B")) in searches]
+    for k in frontier:
+        want[k] = 1
+    depth = 1
+    while frontier:
+        nxt = []
+        for crawl, url in frontier:
+            m = re.search(r"[?&]page=(\d+)", url)
+            cur = int(m.group(1)) if m else 1
+            for total in stored[(crawl, url)]:
+                if cur < total:
+                    to = re.sub(r"^(.*?[?&])page=\d+", lambda x: f"{x.group(1)}page={cur + 1}", url) if m else url + "&page=2"
+                    if (crawl, to) in stored and (crawl, to) not in want:
+                        want[(crawl, to)] = depth + 1
+                        nxt.append((crawl, to))
+        frontier, depth = nxt, depth + 1
+    got = {(r.crawl_id, r.url): r.depth for r in page_jobs.reachable_listing_pages(spark, folder).collect()}
+    assert got == want
