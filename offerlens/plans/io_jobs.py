@@ -13,7 +13,11 @@ from offerlens.sources.tables import raw_offers
 
 
 def write_offers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Export the feed's offers as CSV (``offer_seq`` and the sixteen fields) and read them back."""
+    """Export the feed's offers as CSV (``offer_seq`` and the sixteen fields) and read them back.
+
+    Reading back maps only empty fields to NULL, so every text, even one
+    such as ``NA``, returns exactly as it was written.
+    """
     path = os.path.join(run_folder(spark, "write_offers"), "offers_csv")
     write_offers_csv(raw_offers(spark, base_dir).select("offer_seq", *OFFER_FIELDS), path)
-    return read_offers_csv(spark, path, separator=",")
+    return read_offers_csv(spark, path, separator=",", missing_markers=())

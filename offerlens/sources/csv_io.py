@@ -66,10 +66,11 @@ def read_offers_csv(
     separator: str | None = None,
     encoding: str = "UTF-8",
     columns: Sequence[str] | None = None,
+    missing_markers: Sequence[str] = MISSING_MARKERS,
 ) -> DataFrame:
     """Read offer CSV file(s) with a header into text columns.
 
-    Empty fields and the markers in ``MISSING_MARKERS`` become NULL; every
+    Empty fields and the ``missing_markers`` (by default ``MISSING_MARKERS``) become NULL; every
     other text is kept exactly, including white space and line breaks inside
     quotes.  The separator is detected from the header line when not given.
     A missing or zero-byte input raises ``ValueError``; a header-only file
@@ -84,7 +85,7 @@ def read_offers_csv(
     if not df.columns:
         raise ValueError(f"offer file at {path} has no header")
     names = list(columns) if columns is not None else df.columns
-    missing = list(MISSING_MARKERS) + [""]
+    missing = list(missing_markers) + [""]
     return df.select(
         *[
             (F.when(~F.col(f"`{c}`").isin(missing), F.col(f"`{c}`")) if c in df.columns else F.lit(None))

@@ -144,3 +144,18 @@ def test_csv_errors_and_separator_detection(spark):
     with open(latin, "w", encoding="latin-1") as fh:
         fh.write("name,city\nZoé,Orléans\n")
     assert tuple(read_offers_csv(spark, latin, encoding="latin-1").first()) == ("Zoé", "Orléans")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_write_offers_round_trip_on_the_feed(spark, data_root, folder):
+    from offerlens.plans.io_jobs import write_offers
+    from offerlens.schemas import OFFER_FIELDS
+    from offerlens.sources.csv_io import as_text_columns
+
+    base = os.path.join(data_root, folder)
+    raw = spark.read.parquet(os.path.join(base, "raw_offers.parquet")).select("offer_seq", *OFFER_FIELDS)
+    want = as_text_columns(raw)
+    want = want.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in want.columns])
+    got = write_offers(spark, base)
+    assert got.count() == raw.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
