@@ -21,3 +21,10 @@ def write_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     path = os.path.join(run_folder(spark, "write_offers"), "offers_csv")
     write_offers_csv(raw_offers(spark, base_dir).select("offer_seq", *OFFER_FIELDS), path)
     return read_offers_csv(spark, path, separator=",", missing_markers=())
+
+
+def analyze_offer_csv(spark: SparkSession, csv_path: str, separator: str | None = None) -> DataFrame:
+    """Market report and dataset summary of an offer CSV export (file or folder)."""
+    from offerlens.plans.offer_jobs import analyze_offers
+
+    return analyze_offers(read_offers_csv(spark, csv_path, separator=separator))

@@ -260,10 +260,13 @@ def market_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.market_report(cleaned)
 
 
-def analyze_offer_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean the exported feed and report on it: market report plus dataset summary rows."""
-    shared_root(spark)
-    raw = raw_offers(spark, base_dir)
+def analyze_offers(raw: DataFrame) -> DataFrame:
+    """Clean an offer table and report on it: market report plus dataset-summary rows.
+
+    ``raw`` may come from Parquet (lists as arrays) or from a CSV export
+    (lists as comma-joined text); both are tokenised the same way.
+    """
+    shared_root(raw.sparkSession)
     offers = distinct_offers(raw, REPORT_COLUMNS + ("contract_types",), key="offer_key")
     offers = C.pay_ranges(offers).checkpoint()
     report = R.market_report(offers)
@@ -282,3 +285,8 @@ def analyze_offer_export(spark: SparkSession, base_dir: str) -> DataFrame:
         ).alias("_m"),
     ).select("section", "job_category", "item", "_m.metric", "_m.value")
     return report.unionByName(summary_long)
+
+
+def analyze_offer_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Market report and dataset summary of the exported feed table."""
+    return analyze_offers(raw_offers(spark, base_dir))

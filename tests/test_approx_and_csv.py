@@ -159,3 +159,15 @@ def test_write_offers_round_trip_on_the_feed(spark, data_root, folder):
     got = write_offers(spark, base)
     assert got.count() == raw.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_report_from_csv_export_matches_the_table(spark, sf001):
+    from offerlens.plans.io_jobs import analyze_offer_csv
+    from offerlens.plans.offer_jobs import analyze_offer_export
+
+    raw = spark.read.parquet(os.path.join(sf001, "raw_offers.parquet"))
+    path = os.path.join(tempfile.mkdtemp(prefix="offer-csv-"), "export")
+    write_offers_csv(raw, path)
+    a = sorted(map(tuple, analyze_offer_export(spark, sf001).collect()), key=repr)
+    b = sorted(map(tuple, analyze_offer_csv(spark, path).collect()), key=repr)
+    assert a == b
