@@ -367,13 +367,15 @@ def offer_version_history(raw: DataFrame, bucket_seconds: int = 3600) -> DataFra
     from offerlens.functions.keys import content_key
 
     fields = [c for c in OFFER_FIELDS if c != "job_url"]
-    lines = raw.select(*FEED_COLUMNS).dropDuplicates(["offer_seq"]).select(
+    # Copies of a line share offer_seq and content, so the narrow projection
+    # is deduplicated: the shuffle never carries the offer texts.
+    lines = raw.select(
         "job_url",
         "offer_seq",
         "crawled_at",
         content_key(fields).alias("_h"),
         F.floor(epoch_micros("crawled_at") / F.lit(bucket_seconds * 1_000_000)).alias("_b"),
-    )
+    ).dropDuplicates(["offer_seq"])
     in_bucket = Window.partitionBy("job_url", "_b").orderBy("crawled_at", "offer_seq")
     lines = lines.withColumns(
         {"_prev": F.lag("_h").over(in_bucket), "_rn": F.row_number().over(in_bucket)}
