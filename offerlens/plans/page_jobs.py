@@ -25,9 +25,16 @@ def _usable_listings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _usable_details(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Usable offer pages with HTML, one row per fetch (stored copies dropped before parsing)."""
-    pages = P.usable_with_html(TB.detail_pages(spark, base_dir)).dropDuplicates(["page_id"])
-    return P.parse_details(pages)
+    """Parsed usable offer pages with HTML.
+
+    Stored copies of a fetch (same ``page_id``) are parsed as they come and
+    dropped afterwards on narrow columns, so the raw HTML is never shuffled.
+    """
+    return P.parse_details(P.usable_with_html(TB.detail_pages(spark, base_dir)))
+
+
+def _one_per_page(df: DataFrame) -> DataFrame:
+    return df.dropDuplicates(["page_id"])
 
 
 def _pages_of_both_kinds(spark: SparkSession, base_dir: str, columns) -> DataFrame:
@@ -71,33 +78,36 @@ def attach_search_context(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def label_sidebar_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     icons = P.IconDictionary(TB.icon_fields(spark, base_dir))
-    return P.labelled_rows(_usable_details(spark, base_dir), icons)
+    details = _one_per_page(_usable_details(spark, base_dir).select("page_id", "sidebar"))
+    return P.labelled_rows(details, icons)
 
 
 def pivot_sidebar(spark: SparkSession, base_dir: str) -> DataFrame:
     icons = P.IconDictionary(TB.icon_fields(spark, base_dir))
-    return P.pivot_sidebar(_usable_details(spark, base_dir), icons)
+    details = _one_per_page(_usable_details(spark, base_dir).select("page_id", "sidebar"))
+    return P.pivot_sidebar(details, icons)
 
 
 def extract_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sixteen-field offer of every usable stored offer page (no search context)."""
     icons = P.IconDictionary(TB.icon_fields(spark, base_dir))
-    return P.offers_from_details(_usable_details(spark, base_dir), icons)
+    return _one_per_page(P.offers_from_details(_usable_details(spark, base_dir), icons))
 
 
 def extraction_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usable offer fetches whose extraction failed, including fetches stored without HTML."""
-    pages = TB.detail_pages(spark, base_dir).where(P.usable("status")).dropDuplicates(["page_id"])
-    return P.rejects_from_details(P.parse_details(pages))
+    pages = TB.detail_pages(spark, base_dir).where(P.usable("status"))
+    return _one_per_page(P.rejects_from_details(P.parse_details(pages)))
 
 
 def crawl_pages_to_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored pages -> raw offer table with search categories, plus a table of failed pages.
 
-    For every offer URL the latest successful fetch is extracted; its search
-    category comes from the result page that first linked to it.  The parsed
-    pages are written once to the run folder; offers and rejects are both
-    read from there and written next to it.
+    Every usable offer fetch is parsed where it is stored (no shuffle of
+    HTML) and written once; the offer of each URL is taken from its latest
+    successful fetch, and its search category from the result page that
+    first linked to it.  Offers and rejects are written next to the parsed
+    pages.
     """
     root = run_folder(spark, "crawl_pages_to_offers")
     icons = P.IconDictionary(TB.icon_fields(spark, base_dir))
@@ -106,16 +116,15 @@ def crawl_pages_to_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     links = P.offer_links(_usable_listings(spark, base_dir))
     context = P.attach_search_context(searches, links, detail_pages.where(P.usable("status")))
 
-    latest = P.latest_usable_fetch(detail_pages).where(F.col("page_id").isNotNull()).select("page_id")
-    chosen = detail_pages.join(latest, "page_id", "left_semi").dropDuplicates(["page_id"])
-    failed = detail_pages.where(P.usable("status") & F.col("html").isNull()).dropDuplicates(["page_id"])
     parsed_path = os.path.join(root, "parsed_pages")
-    P.parse_details(chosen.unionByName(failed)).write.parquet(parsed_path)
+    P.parse_details(detail_pages.where(P.usable("status"))).write.parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
 
-    offers = P.offers_from_details(parsed, icons, context)
-    offers.write.parquet(os.path.join(root, "offers"))
-    P.rejects_from_details(parsed, context).write.parquet(os.path.join(root, "rejects"))
+    latest = P.latest_usable_fetch(detail_pages).where(F.col("page_id").isNotNull()).select("page_id")
+    offers = _one_per_page(P.offers_from_details(parsed, icons).join(latest, "page_id", "left_semi"))
+    offers = offers.drop("job_category").join(context.select("job_url", "job_category"), "job_url", "left")
+    offers.select(*P.offers_from_details(parsed, icons).columns).write.parquet(os.path.join(root, "offers"))
+    _one_per_page(P.rejects_from_details(parsed, context)).write.parquet(os.path.join(root, "rejects"))
     return spark.read.parquet(os.path.join(root, "offers"))
 
 
