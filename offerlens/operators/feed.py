@@ -309,19 +309,26 @@ def data_quality_profile(raw: DataFrame) -> DataFrame:
 
     Each row becomes one (column, value) pair per column; pairs are first
     reduced to distinct values with their counts (map-side combined), then
-    summed per column, so no step holds more than one column's distinct
-    values per task.
+    summed per column.  Values longer than 64 characters are compared by
+    their SHA-256, so the shuffle never carries whole descriptions.
     """
     from pyspark.sql import types as T
 
+    def compact(text: Column) -> Column:
+        # Long values (descriptions run to tens of KB) travel as their SHA-256;
+        # the prefixes keep hashed and literal values apart.
+        return F.when(F.length(text) > 64, F.concat(F.lit("#"), F.sha2(text, 256))).otherwise(
+            F.concat(F.lit("="), text)
+        )
+
     items = []
     for f in raw.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.ArrayType):
-            key = F.to_json(c)
+            key = compact(F.to_json(c))
             blank = F.size(c) == 0
         elif isinstance(f.dataType, T.StringType):
-            key = c
+            key = compact(c)
             blank = c.rlike(r"^[\t-\r\x1c-\x1f\x85\p{Z}]*$")
         else:
             key = c.cast("string")
