@@ -58,6 +58,21 @@ def usable_with_html(pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Give the Python parsing pass at least one task per core.
+
+    A large page table already arrives in many input splits and is left
+    as it is (no shuffle of HTML).  A table stored in a few files, as small
+    tables are, is spread round-robin so the pass still runs in parallel.
+    """
+    if pages.isStreaming:
+        return pages
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < target:
+        return pages.repartition(target)
+    return pages
+
+
 def _pass_through(pages: DataFrame, keep) -> list[T.StructField]:
     by_name = {f.name: f for f in pages.schema.fields}
     return [by_name[c] for c in keep]
@@ -82,7 +97,7 @@ def parse_listings(pages: DataFrame, keep=("page_id", "crawl_id", "url", "status
         ]
     )
     fn = functools.partial(PF.listing_batches, keep=keep)
-    return pages.select(*cols).mapInArrow(fn, schema)
+    return spread_for_parsing(pages.select(*cols)).mapInArrow(fn, schema)
 
 
 SIDEBAR_ROW_TYPE = T.StructType(
@@ -114,7 +129,7 @@ def parse_details(pages: DataFrame, keep=("page_id", "crawl_id", "url", "status"
         ]
     )
     fn = functools.partial(PF.detail_batches, keep=keep)
-    return pages.select(*cols).mapInArrow(fn, schema)
+    return spread_for_parsing(pages.select(*cols)).mapInArrow(fn, schema)
 
 
 # ---------------------------------------------------------------------------
