@@ -162,6 +162,25 @@ def description_shingles(current: DataFrame, k: int = 5) -> DataFrame:
     return with_words.select("job_url", shingles.alias("shingles"))
 
 
+def shingle_hashes(current: DataFrame, k: int = 5) -> DataFrame:
+    """(job_url, hs): the sorted distinct 64-bit hashes of each description's ``k``-word shingles.
+
+    Words are hashed once, and a shingle's hash is the hash of its ``k`` word
+    hashes, so no shingle text is ever built.  Same text rules as
+    ``description_shingles``.
+    """
+    text = F.lower(F.regexp_replace(F.array_join("description", " "), "<[^>]*>", ""))
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+    with_words = current.select("job_url", F.transform(words, lambda w: F.xxhash64(w)).alias("wh"))
+    with_words = with_words.where(F.size("wh") >= k)
+    hs = F.array_sort(
+        F.array_distinct(
+            F.transform(F.sequence(F.lit(1), F.size("wh") - k + 1), lambda i: F.xxhash64(F.slice("wh", i, k)))
+        )
+    )
+    return with_words.select("job_url", hs.alias("hs"))
+
+
 def near_duplicate_descriptions(
     current: DataFrame,
     threshold: float = 0.8,
@@ -177,14 +196,11 @@ def near_duplicate_descriptions(
     band become candidates.  With 16 bands of 4 rows a pair with Jaccard
     similarity 0.9 is a candidate with probability above 0.99999 (and one
     at 0.7 with probability 0.99).  Candidates
-    are then scored with their exact Jaccard similarity and kept at or above
+    are then scored with the Jaccard similarity of their 64-bit shingle-hash
+    sets (exact unless two shingles collide) and kept at or above
     ``threshold``.
     """
-    sh = description_shingles(current, k)
-    hashed = sh.select(
-        "job_url",
-        F.array_sort(F.transform("shingles", lambda s: F.xxhash64(s))).alias("hs"),
-    ).withColumn("gid", F.xxhash64("hs"))
+    hashed = shingle_hashes(current, k).withColumn("gid", F.xxhash64("hs"))
     # URL membership stays in rows; each distinct shingle set is kept once.
     members = hashed.select("gid", "job_url")
     sets = hashed.groupBy("gid").agg(F.first("hs").alias("hs"))
