@@ -191,24 +191,124 @@ def market_report_sections(cleaned: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+STAT_SECTIONS = (
+    ("salary_min_stats", "salary_min"),
+    ("salary_max_stats", "salary_max"),
+    ("daily_rate_min_stats", "daily_rate_min"),
+    ("daily_rate_max_stats", "daily_rate_max"),
+)
+
+
 def market_report(cleaned: DataFrame) -> DataFrame:
     """All eight analyses as one long table ``(section, job_category, item, metric, value)``.
 
-    The sections share one cleaned input inside a single plan, so Spark reuses
-    the shuffle that deduplicates it instead of repeating it per section.
+    The eight sections are computed in three grouped passes over the cleaned
+    table instead of eight: the four pay statistics share one grouping by
+    (category, section), the two share tables another, and skill and cloud
+    mentions a third, each on an exploded (section, value) projection.  The
+    values equal those of ``market_report_sections``.
     """
-    s = market_report_sections(cleaned)
-    parts = [
-        _stats_long("salary_min_stats", s["salary_min_stats"]),
-        _stats_long("salary_max_stats", s["salary_max_stats"]),
-        _stats_long("daily_rate_min_stats", s["daily_rate_min_stats"]),
-        _stats_long("daily_rate_max_stats", s["daily_rate_max_stats"]),
-        _share_long("remote_work_proportions", s["remote_work_proportions"], "remote_work"),
-        _share_long("experience_proportions", s["experience_proportions"], "experience"),
-        _freq_long("skills_frequency", s["skills_frequency"], "skill"),
-        _freq_long("cloud_provider_frequency", s["cloud_provider_frequency"], "cloud_provider"),
+    from offerlens.functions.numeric import numeric_value
+    from offerlens.functions.text import is_blank
+
+    base = cleaned.where(F.col(CATEGORY).isNotNull())
+
+    # 1. Pay statistics: one value per (offer, pay section).
+    stat_cols = [(sec, c) for sec, c in STAT_SECTIONS if c in cleaned.columns]
+    parts = []
+    if stat_cols:
+        values = F.array(
+            *[
+                F.struct(F.lit(sec).alias("section"), numeric_value(F.col(c), _dtype(cleaned, c)).alias("v"))
+                for sec, c in stat_cols
+            ]
+        )
+        pay = base.select(CATEGORY, F.explode(values).alias("_x")).select(CATEGORY, "_x.section", "_x.v")
+        stats = (
+            pay.where(F.col("v").isNotNull())
+            .groupBy(CATEGORY, "section")
+            .agg(
+                round_half_even(F.avg("v"), 2).alias("mean"),
+                round_half_even(F.median("v"), 2).alias("median"),
+                round_half_even(F.min("v"), 2).alias("min"),
+                round_half_even(F.max("v"), 2).alias("max"),
+                F.count("v").cast("double").alias("count"),
+            )
+        )
+        metrics = ["mean", "median", "min", "max", "count"]
+        parts.append(
+            stats.select(
+                "section",
+                CATEGORY,
+                F.lit(None).cast("string").alias("item"),
+                F.explode(
+                    F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in metrics])
+                ).alias("_m"),
+            ).select("section", CATEGORY, "item", "_m.metric", "_m.value")
+        )
+
+    # 2. Shares of remote-work modes and experience levels.
+    share_cols = [
+        (sec, c)
+        for sec, c in (("remote_work_proportions", "remote_work"), ("experience_proportions", A.experience_column(cleaned)))
+        if c in cleaned.columns
     ]
+    if share_cols:
+        values = F.array(
+            *[F.struct(F.lit(sec).alias("section"), F.col(c).cast("string").alias("item")) for sec, c in share_cols]
+        )
+        shares = (
+            base.select(CATEGORY, F.explode(values).alias("_x"))
+            .select(CATEGORY, "_x.section", "_x.item")
+            .where(~is_blank(F.col("item")))
+            .groupBy(CATEGORY, "section", "item")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        total = F.sum("n").over(Window.partitionBy(CATEGORY, "section"))
+        parts.append(
+            shares.select(
+                "section",
+                CATEGORY,
+                "item",
+                F.lit("proportion").alias("metric"),
+                round_half_even(F.col("n") / total, 4).alias("value"),
+            )
+        )
+
+    # 3. Skill and cloud-provider mentions over all offers of the category.
+    if "skills" in cleaned.columns:
+        toks = base.select(CATEGORY, F.explode(tokens(F.col("skills"), _dtype(cleaned, "skills"))).alias("tok"))
+        items = F.array(
+            F.struct(F.lit("skills_frequency").alias("section"), F.col("tok").alias("item")),
+            F.struct(F.lit("cloud_provider_frequency").alias("section"), cloud_provider(F.col("tok")).alias("item")),
+        )
+        mentions = (
+            toks.select(CATEGORY, F.explode(items).alias("_x"))
+            .select(CATEGORY, "_x.section", "_x.item")
+            .where(F.col("item").isNotNull())
+            .groupBy(CATEGORY, "section", "item")
+            .agg(F.count(F.lit(1)).alias("frequency"))
+        )
+        offers = base.groupBy(CATEGORY).agg(F.count(F.lit(1)).alias("_offers"))
+        freq = mentions.join(offers, CATEGORY).select(
+            "section",
+            CATEGORY,
+            "item",
+            F.explode(
+                F.array(
+                    F.struct(F.lit("frequency").alias("metric"), F.col("frequency").cast("double").alias("value")),
+                    F.struct(
+                        F.lit("proportion").alias("metric"),
+                        round_half_even(F.col("frequency") / F.col("_offers"), 4).alias("value"),
+                    ),
+                )
+            ).alias("_m"),
+        ).select("section", CATEGORY, "item", "_m.metric", "_m.value")
+        parts.append(freq)
+
+    if not parts:
+        return cleaned.sparkSession.createDataFrame([], REPORT_SCHEMA)
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out

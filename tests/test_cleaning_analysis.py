@@ -232,3 +232,24 @@ def test_results_do_not_depend_on_partitioning(categorical):
     a = sorted(map(tuple, A.skills_frequency(categorical).collect()))
     b = sorted(map(tuple, A.skills_frequency(categorical.repartition(7)).collect()))
     assert a == b
+
+
+def test_market_report_equals_its_sections(spark, sf001):
+    from offerlens.operators.cleaning import pay_ranges
+
+    raw = spark.read.parquet(f"{sf001}/raw_offers.parquet")
+    cleaned = pay_ranges(raw.drop("offer_seq", "crawled_at").distinct())
+    got = sorted(map(tuple, R.market_report(cleaned).collect()), key=repr)
+    s = R.market_report_sections(cleaned)
+    parts = [
+        R._stats_long(name, s[name]) for name in ("salary_min_stats", "salary_max_stats", "daily_rate_min_stats", "daily_rate_max_stats")
+    ] + [
+        R._share_long("remote_work_proportions", s["remote_work_proportions"], "remote_work"),
+        R._share_long("experience_proportions", s["experience_proportions"], "experience"),
+        R._freq_long("skills_frequency", s["skills_frequency"], "skill"),
+        R._freq_long("cloud_provider_frequency", s["cloud_provider_frequency"], "cloud_provider"),
+    ]
+    want = parts[0]
+    for p in parts[1:]:
+        want = want.unionByName(p)
+    assert got == sorted(map(tuple, want.collect()), key=repr)
