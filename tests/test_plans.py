@@ -23,6 +23,10 @@ JVM_ONLY = [
     offer_jobs.top_skills,
     offer_jobs.contract_distribution,
     offer_jobs.mean_pay_by_category,
+    offer_jobs.dataset_summary,
+    offer_jobs.contract_flags,
+    feed_jobs.data_quality_profile,
+    feed_jobs.offer_version_history,
     feed_jobs.weekly_new_offers,
     feed_jobs.offer_lifetime,
     feed_jobs.late_lines,
