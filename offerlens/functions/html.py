@@ -155,9 +155,15 @@ class _Builder(HTMLParser):
 
 
 def parse(html: str) -> Node:
-    """The document node of ``html``."""
+    """The document node of ``html``.
+
+    A page cut off inside a tag loses that partial tag, as in a browser,
+    instead of keeping it as text.
+    """
     b = _Builder()
     b.feed(html)
+    if b.rawdata.startswith("<"):
+        b.rawdata = ""
     b.close()
     return b.root
 

@@ -214,3 +214,8 @@ def test_next_page_bumps_only_first_page_parameter(spark):
     assert [r.s for r in df.select(P.search_url_of(F.lit("https://x/j?query=c%2B%2B+dev&page=4")).alias("s")).limit(1).collect()] == [
         "https://x/j?query=c+++dev"
     ]
+
+
+def test_page_cut_inside_a_tag_drops_the_partial_tag():
+    root = parse('<div><span class="a">val</span><div cl')
+    assert [(n.tag, n.texts()) for n in root.elements()] == [("div", []), ("span", ["val"])]
