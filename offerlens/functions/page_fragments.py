@@ -87,11 +87,8 @@ def detail_fragments(html: str) -> dict:
             break
     rows = []
     for pos, row in enumerate(select(root, SIDEBAR_ROW)):
-        path = None
-        for p in select(row, "svg path"):
-            if "d" in p.attrs:
-                path = p.attrs["d"]
-                break
+        icon = first(row, "svg path")
+        path = icon.attrs.get("d") if icon is not None else None
         span = first(row, SIDEBAR_VALUE)
         texts = span.texts() if span is not None else []
         rows.append({"pos": pos, "path": path, "value": texts[0] if texts else None})
