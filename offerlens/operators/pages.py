@@ -21,16 +21,14 @@ import offerlens.functions.html as _html_module
 import offerlens.functions.page_fragments as PF
 from offerlens.functions.fields import split_pay
 from offerlens.functions.text import clean_list, normalize_text, strip_ws
-from offerlens.schemas import DEFAULT_PAGE_SIZE, SIDEBAR_FIELDS, UNUSABLE_STATUSES
+from offerlens.functions.urls import VALID_URL
+from offerlens.schemas import DEFAULT_PAGE_SIZE, OFFER_FIELDS, SIDEBAR_FIELDS, UNUSABLE_STATUSES
 
 # Executors may not have this package installed: ship the per-page helpers
 # with the task instead of importing them there.
 cloudpickle.register_pickle_by_value(_html_module)
 cloudpickle.register_pickle_by_value(PF)
 
-# An absolute http(s) URL with a host: scheme, "://", then a character that
-# is not "/", "?" or "#".
-VALID_URL = r"(?i)^https?://[^/?#]"
 
 
 def filter_valid_urls(pages: DataFrame, column: str = "url") -> DataFrame:
@@ -367,8 +365,6 @@ def offers_from_details(details: DataFrame, icons: IconDictionary, context: Data
         )
     else:
         offers = offers.withColumn("job_category", F.lit(None).cast("string"))
-    from offerlens.schemas import OFFER_FIELDS
-
     extra = [c for c in ("page_id", "crawl_id", "fetched_at") if c in offers.columns]
     return offers.select(*extra, *OFFER_FIELDS)
 

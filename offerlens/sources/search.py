@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlens.functions.urls import VALID_URL
+
 
 def search_grid(config: DataFrame, valid_only: bool = True) -> DataFrame:
     """One search URL per combination of a base URL, job term, location and contract.
@@ -18,8 +20,6 @@ def search_grid(config: DataFrame, valid_only: bool = True) -> DataFrame:
     The grid is the product of four small configuration lists; each list is
     a filtered projection of the same table, joined on a constant key.
     """
-    from offerlens.operators.pages import VALID_URL
-
     def kind(k: str, name: str) -> DataFrame:
         return config.where(F.col("kind") == k).select(F.lit(1).alias("_k"), F.col("value").alias(name))
 
