@@ -453,3 +453,19 @@ def pay_by_remote_mode(offers: DataFrame) -> DataFrame:
         round_half_even(F.median("_s"), 2).alias("median_salary_min"),
         round_half_even(F.median("_d"), 2).alias("median_daily_rate_min"),
     )
+
+
+def pay_by_contract_type(offers: DataFrame) -> DataFrame:
+    """Per contract type: distinct offers with it and their median lower salary and daily rate.
+
+    A type repeated within one offer counts once for it.
+    """
+    salary, _ = pay_bounds(F.col("salary"))
+    daily, _ = pay_bounds(F.col("daily_rate"))
+    types = F.array_distinct(tokens(F.col("contract_types"), _dtype(offers, "contract_types")))
+    rows = offers.select(F.explode(types).alias("contract_type"), salary.alias("_s"), daily.alias("_d"))
+    return rows.groupBy("contract_type").agg(
+        F.count(F.lit(1)).alias("offers"),
+        round_half_even(F.median("_s"), 2).alias("median_salary_min"),
+        round_half_even(F.median("_d"), 2).alias("median_daily_rate_min"),
+    )

@@ -122,6 +122,11 @@ def pay_by_remote_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     return FD.pay_by_remote_mode(distinct_offers(raw_offers(spark, base_dir), ["remote_work", "salary", "daily_rate"]))
 
 
+def pay_by_contract_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    columns = ["contract_types", "salary", "daily_rate"]
+    return FD.pay_by_contract_type(distinct_offers(raw_offers(spark, base_dir), columns))
+
+
 # ---------------------------------------------------------------------------
 # Sketches
 # ---------------------------------------------------------------------------
