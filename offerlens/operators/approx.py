@@ -9,10 +9,12 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,10 @@ from pyspark.sql import types as T
 from offerlens.functions.fields import pay_bounds
 from offerlens.functions.text import clean_list, fold_key
 
+# The per-partition helpers below run in Python workers; ship them with the
+# tasks so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CATEGORY = "job_category"
 
 
