@@ -91,3 +91,18 @@ def test_merging_batches_in_any_order_gives_the_same_table(spark):
     again = FD.merge_current_offers(two, a)
     rows = lambda d: sorted(map(tuple, d.select("job_url", "offer_seq").collect()))
     assert rows(one) == rows(two) == rows(again) == [("hot", 39), ("u1", 102)]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from offerlens.plans import feed_jobs
+
+    jobs = [feed_jobs.weekly_new_offers, feed_jobs.offer_lifetime, feed_jobs.late_lines, feed_jobs.remote_share_monthly]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append([sorted(map(repr, job(spark, sf001).collect())) for job in jobs])
+        assert results[0] == results[1] == results[2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
