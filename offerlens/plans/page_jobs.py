@@ -147,7 +147,9 @@ def orphan_detail_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def listing_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return CA.listing_coverage(_usable_listings(spark, base_dir))
+    """Coverage per crawl and search; the parsed result pages are checkpointed and read twice."""
+    shared_root(spark)
+    return CA.listing_coverage(_usable_listings(spark, base_dir).checkpoint())
 
 
 def reachable_listing_pages(spark: SparkSession, base_dir: str) -> DataFrame:
