@@ -106,3 +106,21 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
         assert results[0] == results[1] == results[2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_current_offers_table_commits_and_ignores_uncommitted_snapshots(spark, tmp_path):
+    from offerlens.operators.history import CurrentOffersTable
+
+    df = feed_rows(spark, ROWS)
+    a = df.where(F.col("offer_seq") < 20)
+    b = df.where(F.col("offer_seq") >= 20)
+    table = CurrentOffersTable(spark, str(tmp_path / "current"))
+    assert table.merge(a) == 1
+    # A merge that died before its commit leaves a folder that readers ignore.
+    FD.merge_current_offers(None, b).write.parquet(str(tmp_path / "current" / "v=00000099"))
+    assert table.latest()[0] == 1
+    assert table.merge(b) == 2
+    first = sorted(map(tuple, table.read().select("job_url", "offer_seq").collect()))
+    table.merge(a)
+    again = sorted(map(tuple, table.read().select("job_url", "offer_seq").collect()))
+    assert first == again == [("hot", 39), ("u1", 102)]
