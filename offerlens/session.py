@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -67,3 +67,18 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), "offerlens", job, uuid.uuid4().hex)
+
+
+def store_for_run(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back.
+
+    This cuts the lineage: a lost executor costs a re-read, not a recomputation,
+    and the planner knows the size of what was written.  The folder is deleted
+    when the session's file system closes.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, job)
+    df.write.parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)
