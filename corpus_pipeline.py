@@ -43,10 +43,11 @@ def free_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, up to three times."""
-    mix = mixing.mix_sources(docs).where("taken > 0")
-    times = mix.select("doc_id", F.expr("sequence(1L, taken div size)").alias("times"))
-    return docs.join(times, "doc_id").withColumn("times", F.explode("times")).select(docs.columns)
+    """Each document as often as the mix takes it, up to three times; rows that share an id are taken alike."""
+    times = F.expr("max(taken div size)")
+    mix = mixing.mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(times.alias("times"))
+    copies = mix.select(F.col("doc_id").alias("taken_id"), F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"])).select(*[docs[c] for c in docs.columns])
 
 
 def training_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

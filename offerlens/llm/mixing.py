@@ -42,8 +42,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_repeats: int)
     return ranked.select("source", "source_size", target.alias("target"))
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words come to ``budget``.
+def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each length to take so that their words fill ``budget`` without exceeding it.
 
     ``lengths`` ascend.  Every length first gives the budget's share of its
     documents, rounded down.  One more document each, longest first, takes the
@@ -82,6 +82,15 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     return take
 
 
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """The documents of each length whose words come nearest to ``budget``, from below or above."""
+    below = fill_budget(lengths, counts, budget)
+    if lengths @ below == budget or budget >= lengths @ counts:
+        return below
+    above = counts - fill_budget(lengths, counts, int(lengths @ counts) - budget)
+    return min(below, above, key=lambda take: abs(int(lengths @ take) - budget))
+
+
 def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
     """Full passes and the documents of each length taken once more, for one source."""
     rows = rows.sort_values("size", ignore_index=True)

@@ -117,7 +117,7 @@ def _labelled_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"codes": pa.array(codes, pa.list_(pa.int16())), "tags": pa.array(tags, pa.list_(pa.int8()))})
 
 
-def fit_tagger(docs: DataFrame, sample_rows: int = 4000, steps: int = 300, id_col: str = "doc_id", text_col: str = "text") -> dict[str, np.ndarray]:
+def fit_tagger(docs: DataFrame, sample_rows: int = 4000, steps: int = 200, id_col: str = "doc_id", text_col: str = "text") -> dict[str, np.ndarray]:
     """A tagger trained on the pattern matches of about ``sample_rows`` documents and rewritten copies of them."""
     sample = hashed_sample(docs.select(id_col, text_col), id_col, sample_rows).select(F.col(text_col).alias("text"))
     rows = sample.mapInArrow(_labelled_batches, "codes array<short>, tags array<byte>").toArrow()

@@ -234,14 +234,12 @@ def _number(node: Node, name: str) -> int:
 
 def _table_lines(table: Node) -> list[str]:
     """The table's rows with their cells under each other; other content stays on lines of its own."""
-    rows: list[list[tuple[int, list[str]]] | list[str]] = []
+    rows: list[list[tuple[int, list[str]]]] = []  # each cell's first column and lines
     widths: dict[int, int] = {}
     taken: dict[int, int] = {}  # rows that a cell further up still covers, by column
     for row in _rows(table):
         if row.tag != "tr":
-            lines = render_tree(Node("#cell", children=[row]))
-            if lines:
-                rows.append(lines)
+            rows.append([(0, render_tree(Node("#cell", children=[row])))])
             continue
         cells, column = [], 0
         covered, taken = taken, {c: n - 1 for c, n in taken.items() if n > 1}
@@ -259,14 +257,11 @@ def _table_lines(table: Node) -> list[str]:
             column += across
         rows.append(cells)
     starts, at = {}, 0
-    for column in range(max((c for cells in rows for c, _ in cells if isinstance(cells[0], tuple)), default=-1) + 1):
+    for column in range(max((c for cells in rows for c, _ in cells), default=-1) + 1):
         starts[column] = at
         at += widths[column] + 2 if widths.get(column) else 0
     out: list[str] = []
     for cells in rows:
-        if cells and isinstance(cells[0], str):
-            out += cells
-            continue
         for i in range(max((len(lines) for _, lines in cells), default=0)):
             line = ""
             for column, lines in cells:

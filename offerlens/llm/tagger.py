@@ -112,7 +112,7 @@ def gradients(model: dict[str, np.ndarray], codes: np.ndarray, tags: np.ndarray)
     return float((total - truth).mean()), {name: g / n for name, g in grads.items()}
 
 
-def train(codes: np.ndarray, tags: np.ndarray, n_tags: int, steps: int = 300, batch: int = 48, rate: float = 0.03) -> dict[str, np.ndarray]:
+def train(codes: np.ndarray, tags: np.ndarray, n_tags: int, steps: int = 200, batch: int = 48, rate: float = 0.06) -> dict[str, np.ndarray]:
     """Fit a new model to tagged windows with Adam."""
     model, rng = new_model(n_tags), np.random.default_rng(1)
     mean = {name: np.zeros_like(w) for name, w in model.items()}
