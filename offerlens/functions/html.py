@@ -21,7 +21,8 @@ the offer rules themselves are Spark expressions.
 
 from __future__ import annotations
 
-from html import escape
+from collections.abc import Collection
+from html import escape, unescape
 from html.parser import HTMLParser
 
 VOID = frozenset(
@@ -37,6 +38,17 @@ CLOSES_P = frozenset(
     ).split()
 )
 
+# Elements that an end tag of another, inline element never closes.
+BLOCKS = CLOSES_P | frozenset(
+    "applet aside body button caption center col colgroup dd dt html iframe li marquee object p select "
+    "table tbody td template textarea tfoot th thead title tr".split()
+)
+# An end tag never closes an element outside the cell or table it stands in.
+SCOPES = ("applet", "caption", "html", "marquee", "object", "table", "td", "template", "th")
+TABLE_PARTS = frozenset(("caption", "table", "tbody", "td", "tfoot", "th", "thead", "tr"))
+# Elements whose content is text, whatever tags it seems to hold.
+TEXT_ONLY = frozenset(("title", "textarea"))
+
 RAW_TEXT = frozenset(("script", "style"))
 
 
@@ -99,6 +111,7 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack: list[Node] = [self.root]
+        self.after_comment = False
 
     @property
     def current(self) -> Node:
@@ -107,7 +120,7 @@ class _Builder(HTMLParser):
     def _in_svg(self) -> bool:
         return any(n.tag == "svg" for n in self.stack)
 
-    def _close(self, tag: str, boundary: tuple[str, ...] = ()) -> bool:
+    def _close(self, tag: str, boundary: Collection[str] = ()) -> bool:
         """Pop up to and including the nearest open ``tag``; stop at a boundary."""
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
@@ -120,6 +133,8 @@ class _Builder(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         self._start(tag, attrs, self_closing=False)
+        if tag in TEXT_ONLY and not self._in_svg():
+            self.set_cdata_mode(tag)
 
     def handle_startendtag(self, tag, attrs):
         self._start(tag, attrs, self_closing=self._in_svg())
@@ -133,9 +148,12 @@ class _Builder(HTMLParser):
             elif tag in ("dt", "dd"):
                 if not self._close("dt", boundary=("dl",)):
                     self._close("dd", boundary=("dl",))
+            elif tag == "a":
+                self._close("a", boundary=BLOCKS)
             elif tag == "option":
                 self._close("option", boundary=("select",))
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.current)
+        # The first of repeated attributes counts.
+        node = Node(tag, {k: (v if v is not None else "") for k, v in reversed(attrs)}, self.current)
         self.current.children.append(node)
         if tag not in VOID and not self_closing:
             self.stack.append(node)
@@ -144,11 +162,20 @@ class _Builder(HTMLParser):
         if tag == "br":
             self._start("br", [], self_closing=True)
             return
-        self._close(tag)
+        if tag in BLOCKS:
+            self._close(tag, boundary=[t for t in SCOPES if t != tag] if tag not in TABLE_PARTS else ("table",))
+        else:
+            self._close(tag, boundary=BLOCKS)
+
+    def handle_comment(self, data):
+        self.after_comment = True
 
     def handle_data(self, data):
         kids = self.current.children
-        if kids and isinstance(kids[-1], str):
+        if self.current.tag in TEXT_ONLY:
+            data = unescape(data)
+        ends, self.after_comment = self.after_comment, False  # a comment ends the text before it
+        if kids and isinstance(kids[-1], str) and not ends:
             kids[-1] += data
         else:
             kids.append(data)

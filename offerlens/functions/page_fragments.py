@@ -7,6 +7,7 @@ raw text; stripping, labelling, pivoting and typing are Spark expressions.
 
 from __future__ import annotations
 
+import re
 from urllib.parse import urljoin
 
 from offerlens.functions.html import Node, first, parse, select, xpath_texts
@@ -41,11 +42,20 @@ def _first_attr_element(root: Node, attr: str) -> Node | None:
     return None
 
 
+def _resolved(page_url: str, href: str) -> str | None:
+    """The absolute URL of a link, or None if it can't be read as one."""
+    try:
+        return urljoin(page_url, href.strip(_URL_SPACE))
+    except ValueError:
+        return None
+
+
 def listing_fragments(html: str, page_url: str) -> dict:
     """Cards and the declared result count of a search-result page.
 
     ``links`` has one entry per card in document order: the card's first
     ``a`` with an ``href``, resolved against the page URL, or None.
+    A link that is no valid URL counts as none.
     """
     root = parse(html)
     links = []
@@ -53,7 +63,7 @@ def listing_fragments(html: str, page_url: str) -> dict:
         href = None
         for a in card.elements():
             if a.tag == "a" and "href" in a.attrs:
-                href = urljoin(page_url, a.attrs["href"].strip(_URL_SPACE))
+                href = _resolved(page_url, a.attrs["href"])
                 break
         links.append(href)
     counter = _first_attr_element(root, "total-items")
@@ -112,6 +122,12 @@ def detail_fragments(html: str) -> dict:
 NO_HTML = "page has no html"
 
 
+def title_of_broken_page(html: str) -> str | None:
+    """The text right after the first ``h1`` tag, for a page that can't be read as a whole."""
+    found = re.search(r"<h1\b[^>]*>\s*([^<]*)", html, re.I)
+    return found[1] if found and found[1].strip() else None
+
+
 def _error_text(exc: Exception) -> str:
     return f"{type(exc).__name__}: {exc}"
 
@@ -168,6 +184,7 @@ def detail_batches(batches, keep):
                     frag = detail_fragments(html)
                 except Exception as exc:  # a broken page must not stop the batch
                     err = _error_text(exc)
+                    frag = dict.fromkeys(cols) | {"title": title_of_broken_page(html)}
             for k in cols:
                 if k == "error":
                     cols[k].append(err)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from offerlens.functions import fields as FX
 from offerlens.functions.text import is_blank, tokens
+from offerlens.functions.keys import content_key
 from offerlens.schemas import OFFER_FIELDS
 
 ORDER_COLUMN = "offer_seq"
@@ -85,26 +86,31 @@ def _compared_columns(df: DataFrame, order_col: str) -> list[str]:
     return [c for c in df.columns if c != order_col and c not in LINE_COLUMNS]
 
 
+def _first_lines(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """The line with the smallest order value for each distinct content of ``keys``.
+
+    Content is compared by its hash, so the grouping moves two narrow columns
+    and combines copies before the shuffle.  The surviving lines are then
+    fetched whole, without sorting or grouping by their texts.
+    """
+    hashed = df.withColumn("_content", content_key(keys))
+    first = hashed.groupBy("_content").agg(F.min(order_col).alias("_first"))
+    same = (hashed["_content"] == first["_content"]) & hashed[order_col].eqNullSafe(first["_first"])
+    # A line delivered twice has the same order value and content both times.
+    return hashed.join(first, same, "left_semi").dropDuplicates([order_col, "_content"]).drop("_content")
+
+
 def dedupe_exact(df: DataFrame, order_col: str = ORDER_COLUMN) -> DataFrame:
     """Remove lines equal on every offer field, keeping the first in export order.
 
     NULL equals NULL; case, white space and list order count.  With an order
-    column the survivor is the group's smallest order value, together with the
-    other line columns of that line; without one it is a plain ``distinct``.
-    Grouping has a map-side partial aggregate, so a group of copies holding
-    a large share of the rows is collapsed before the shuffle.
+    column the survivor is the group's line with the smallest order value;
+    without one it is a plain ``distinct``.
     """
     keys = _compared_columns(df, order_col)
     if order_col not in df.columns:
         return df.select(*keys).distinct()
-    extras = [c for c in df.columns if c not in keys and c != order_col]
-    first = F.min(F.struct(F.col(order_col), *[F.col(c) for c in extras])).alias("_first")
-    grouped = df.groupBy(*keys).agg(first)
-    return grouped.select(
-        F.col(f"_first.{order_col}").alias(order_col),
-        *[F.col(c) for c in keys],
-        *[F.col(f"_first.{c}").alias(c) for c in extras],
-    )
+    return _first_lines(df, keys, order_col)
 
 
 def dedupe_ignoring(
@@ -125,10 +131,9 @@ def dedupe_ignoring(
         return df
     if not ignored:
         return dedupe_exact(df, order_col)
+    if order_col in df.columns:
+        return _first_lines(df, keys, order_col)
     carry = [c for c in df.columns if c not in keys]
-    if order_col in carry:
-        carry.remove(order_col)
-        carry.insert(0, order_col)
     first = F.min(F.struct(*[F.col(c) for c in carry])).alias("_first")
     grouped = df.groupBy(*keys).agg(first)
     out = grouped.select(*[F.col(c) for c in keys], *[F.col(f"_first.{c}").alias(c) for c in carry])
@@ -201,32 +206,14 @@ def company_profile(df: DataFrame) -> DataFrame:
 # Contract flags
 # ---------------------------------------------------------------------------
 
-# Upper bound on distinct contract types turned into columns.  Real tables
-# hold a handful; the bound keeps the driver-side vocabulary small.
-MAX_CONTRACT_TYPES = 1000
-
-
 def contract_tokens(df: DataFrame, column: str = "contract_types") -> Column:
     return tokens(F.col(column), _dtype(df, column))
 
 
-def contract_vocabulary(df: DataFrame, column: str = "contract_types", limit: int = MAX_CONTRACT_TYPES) -> list[str]:
-    """Sorted set of contract tokens in the table (case-sensitive).
-
-    Only the distinct tokens reach the driver, and at most ``limit`` of them:
-    a larger vocabulary raises instead of building thousands of columns.
-    """
-    if not has_column(df, column):
-        return []
-    values = (
-        df.select(F.explode(contract_tokens(df, column)).alias("t"))
-        .distinct()
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(values) > limit:
-        raise ValueError(f"more than {limit} distinct contract types; pass a vocabulary")
-    return sorted(r["t"] for r in values)
+def contract_vocabulary(df: DataFrame, column: str = "contract_types") -> DataFrame:
+    """One row with ``types``, the sorted set of contract tokens in the table (case-sensitive)."""
+    values = df.select(F.explode(contract_tokens(df, column)).alias("t")).distinct()
+    return values.agg(F.array_sort(F.collect_list("t")).alias("types"))
 
 
 def flag_column_names(vocabulary: Sequence[str], taken: Iterable[str]) -> list[str]:
@@ -252,40 +239,26 @@ def flag_column_names(vocabulary: Sequence[str], taken: Iterable[str]) -> list[s
 def contract_flags(
     df: DataFrame, vocabulary: Sequence[str] | None = None, column: str = "contract_types"
 ) -> DataFrame:
-    """Add one non-null boolean column per contract type, in one projection.
+    """Flag which contract types each row offers; a row without tokens gets all false.
 
-    Several flags of a row can be true; a row without tokens gets all false.
-    Each row's flags come from that row's own tokens.
+    With a ``vocabulary`` there is one boolean column per type.  Without one,
+    the map column ``contract_flags`` has an entry for every type in the
+    table, however many there are.
     """
     if not has_column(df, column):
         return df
-    vocab = sorted(set(vocabulary)) if vocabulary is not None else contract_vocabulary(df, column)
-    toks = contract_tokens(df, column)
-    names = flag_column_names(vocab, df.columns)
-    flags = [F.coalesce(F.array_contains(toks, F.lit(v)), F.lit(False)).alias(n) for v, n in zip(vocab, names)]
-    return df.select("*", *flags)
-
+    toks = F.coalesce(contract_tokens(df, column), F.array().cast("array<string>"))
+    if vocabulary is not None:
+        vocab = sorted(set(vocabulary))
+        names = flag_column_names(vocab, df.columns)
+        return df.select("*", *[F.array_contains(toks, F.lit(v)).alias(n) for v, n in zip(vocab, names)])
+    flags = F.map_from_arrays("types", F.transform("types", lambda t: F.array_contains(toks, t)))
+    return df.crossJoin(contract_vocabulary(df, column)).select(*[df[c] for c in df.columns], flags.alias("contract_flags"))
 
-def contract_flags_long(
-    df: DataFrame,
-    vocabulary: Sequence[str] | None = None,
-    key: str = ORDER_COLUMN,
-    column: str = "contract_types",
-) -> DataFrame:
-    """Long form of the flags: ``(key, contract_type, flag)`` for every vocabulary value.
 
-    The vocabulary becomes a literal array that each row explodes, so no join
-    is needed.
-    """
-    vocab = sorted(set(vocabulary)) if vocabulary is not None else contract_vocabulary(df, column)
-    toks = contract_tokens(df, column)
-    values = F.array(*[F.lit(v) for v in vocab]) if vocab else F.array().cast("array<string>")
-    exploded = df.select(F.col(key), toks.alias("_tokens"), F.explode(values).alias("contract_type"))
-    return exploded.select(
-        key,
-        "contract_type",
-        F.coalesce(F.array_contains("_tokens", F.col("contract_type")), F.lit(False)).alias("flag"),
-    )
+def contract_flags_long(df: DataFrame, key: str = ORDER_COLUMN, column: str = "contract_types") -> DataFrame:
+    """Long form of the flags: ``(key, contract_type, flag)`` for every type in the table."""
+    return contract_flags(df, column=column).select(key, F.explode("contract_flags").alias("contract_type", "flag"))
 
 
 # ---------------------------------------------------------------------------
@@ -296,11 +269,8 @@ def contract_flags_long(
 def clean_offers(df: DataFrame, vocabulary: Sequence[str] | None = None) -> DataFrame:
     """Exact deduplication, then pay, publication, start, duration, company and contract steps.
 
-    The contract vocabulary is read from the input when not given; exact
-    deduplication cannot change it.
+    See ``contract_flags`` for the form of the flags with and without a ``vocabulary``.
     """
-    if vocabulary is None and has_column(df, "contract_types"):
-        vocabulary = contract_vocabulary(df)
     return (
         dedupe_exact(df)
         .transform(pay_ranges)
@@ -321,7 +291,9 @@ def unparsed_fields(df: DataFrame) -> Column:
     for source in ("salary", "daily_rate"):
         if has_column(df, source):
             low, high = FX.pay_bounds(F.col(source))
-            checks.append((source, ~is_blank(source) & low.isNull() & high.isNull()))
+            # A range of two numbers must give both bounds.
+            half_read = F.col(source).rlike(r"[0-9][^0-9\-]*-[^0-9\-]*[0-9]") & (low.isNull() | high.isNull() | (low == high))
+            checks.append((source, ~is_blank(source) & ((low.isNull() & high.isNull()) | half_read)))
     if has_column(df, "publication_date"):
         pub, upd = FX.publication_dates(F.col("publication_date"))
         has_update = F.col("publication_date").contains(" - Mise à jour le ")

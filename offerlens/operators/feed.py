@@ -17,6 +17,7 @@ from offerlens.functions.fields import pay_bounds
 from offerlens.functions.keys import content_key
 from offerlens.functions.numeric import epoch_micros, round_half_even
 from offerlens.functions.text import blank_to_null, clean_list, collapse_key, fold_key, normalize_text, tokens
+from offerlens.session import store_for_run
 from offerlens.schemas import FEED_COLUMNS, OFFER_FIELDS
 
 CATEGORY = "job_category"
@@ -42,7 +43,7 @@ def month_start(ts: Column | str) -> Column:
 def unique_lines(raw: DataFrame, *columns: str) -> DataFrame:
     """One row per ``offer_seq`` (re-delivered lines are identical copies)."""
     cols = ["offer_seq"] + [c for c in columns if c != "offer_seq"]
-    return raw.select(*cols).dropDuplicates(["offer_seq"])
+    return raw.select(*cols).distinct()
 
 
 def latest_per_url(raw: DataFrame, columns=None, partition: list[str] | None = None) -> DataFrame:
@@ -271,39 +272,28 @@ def offers_by_company_size(offers: DataFrame) -> DataFrame:
     return offers.select(size.alias("company_size")).groupBy("company_size").agg(F.count(F.lit(1)).alias("offers"))
 
 
-def late_lines(raw: DataFrame, block_rows: int = 1 << 20) -> DataFrame:
+def late_lines(raw: DataFrame) -> DataFrame:
     """Lines written earlier than some line before them in export order, and by how much.
 
     ``high`` is the running maximum of ``crawled_at`` over all smaller
     ``offer_seq``.  A global running window would put the whole feed in one
-    task, so the running maximum is computed in blocks of consecutive
-    ``offer_seq``: a window inside each block, plus the maximum of all earlier
-    blocks, taken from a small table of one row per block.
+    task, so Spark first deals the lines into ranges of ``offer_seq`` with
+    about equally many lines.  The running maximum is a window inside each
+    range, plus the maximum of all earlier ranges, taken from a small table of
+    one row per range.
     """
-    lines = unique_lines(raw, "crawled_at")
-    bounds = lines.agg(F.min("offer_seq"), F.max("offer_seq")).first()
-    if bounds[0] is None:
-        return lines.select("offer_seq", "crawled_at", F.lit(None).cast("double").alias("lateness_seconds")).limit(0)
-    lo, hi = int(bounds[0]), int(bounds[1])
-    count = lines.count()
-    span = hi - lo + 1
-    blocks = max(1, -(-count // block_rows))
-    width = max(1, -(-span // blocks))
-    blocked = lines.withColumn("_block", F.floor((F.col("offer_seq") - F.lit(lo)) / F.lit(width)).cast("long"))
-    block_max = blocked.groupBy("_block").agg(F.max("crawled_at").alias("_bmax"))
-    earlier = block_max.select(
-        "_block",
-        F.max("_bmax").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
-    )
+    ranges = unique_lines(raw, "crawled_at").repartitionByRange("offer_seq").withColumn("_range", F.spark_partition_id())
+    ranges = store_for_run(ranges, "late-lines")
+    highest = ranges.groupBy("_range").agg(F.max("crawled_at").alias("_high"))
+    before = F.max("_high").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    earlier = highest.select("_range", before.alias("_prior"))
     inside = F.max("crawled_at").over(
-        Window.partitionBy("_block").orderBy("offer_seq").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("_range").orderBy("offer_seq").rowsBetween(Window.unboundedPreceding, -1)
     )
-    within = blocked.withColumn("_inside", inside)
-    joined = within.join(F.broadcast(earlier), "_block", "left")
-    high = F.greatest(F.col("_inside"), F.col("_prior"))
+    high = F.greatest("_inside", "_prior")
     micros = epoch_micros(high) - epoch_micros("crawled_at")
-    out = joined.select("offer_seq", "crawled_at", (micros / F.lit(1e6)).alias("lateness_seconds"))
-    return out.where(F.col("lateness_seconds") > 0)
+    out = ranges.withColumn("_inside", inside).join(earlier, "_range")
+    return out.select("offer_seq", "crawled_at", (micros / F.lit(1e6)).alias("lateness_seconds")).where("lateness_seconds > 0")
 
 
 def data_quality_profile(raw: DataFrame) -> DataFrame:
@@ -311,15 +301,10 @@ def data_quality_profile(raw: DataFrame) -> DataFrame:
 
     Each row becomes one (column, value) pair per column; pairs are first
     reduced to distinct values with their counts (map-side combined), then
-    summed per column.  Values longer than 64 characters are compared by
-    their SHA-256, so the shuffle never carries whole descriptions.
+    summed per column.  Values are compared by their SHA-256, so the shuffle never carries whole descriptions.
     """
     def compact(text: Column) -> Column:
-        # Long values (descriptions run to tens of KB) travel as their SHA-256;
-        # the prefixes keep hashed and literal values apart.
-        return F.when(F.length(text) > 64, F.concat(F.lit("#"), F.sha2(text, 256))).otherwise(
-            F.concat(F.lit("="), text)
-        )
+        return F.sha2(text, 256)
 
     items = []
     for f in raw.schema.fields:

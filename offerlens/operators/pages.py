@@ -11,6 +11,7 @@ through it.
 from __future__ import annotations
 
 import functools
+import json
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -56,21 +57,6 @@ def usable_with_html(pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Give the Python parsing pass at least one task per core.
-
-    A large page table already arrives in many input splits and is left
-    as it is (no shuffle of HTML).  A table stored in a few files, as small
-    tables are, is spread round-robin so the pass still runs in parallel.
-    """
-    if pages.isStreaming:
-        return pages
-    target = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < target:
-        return pages.repartition(target)
-    return pages
-
-
 def _pass_through(pages: DataFrame, keep) -> list[T.StructField]:
     by_name = {f.name: f for f in pages.schema.fields}
     return [by_name[c] for c in keep]
@@ -95,7 +81,7 @@ def parse_listings(pages: DataFrame, keep=("page_id", "crawl_id", "url", "status
         ]
     )
     fn = functools.partial(PF.listing_batches, keep=keep)
-    return spread_for_parsing(pages.select(*cols)).mapInArrow(fn, schema)
+    return pages.select(*cols).mapInArrow(fn, schema)
 
 
 SIDEBAR_ROW_TYPE = T.StructType(
@@ -127,7 +113,7 @@ def parse_details(pages: DataFrame, keep=("page_id", "crawl_id", "url", "status"
         ]
     )
     fn = functools.partial(PF.detail_batches, keep=keep)
-    return spread_for_parsing(pages.select(*cols)).mapInArrow(fn, schema)
+    return pages.select(*cols).mapInArrow(fn, schema)
 
 
 # ---------------------------------------------------------------------------
@@ -148,7 +134,7 @@ def offer_links(listings: DataFrame) -> DataFrame:
 def whole_number(text: Column) -> Column:
     """An attribute read as a whole number (surrounding white space allowed), else NULL."""
     s = strip_ws(text)
-    return F.when(s.rlike(r"^[+-]?[0-9]{1,9}$"), s.try_cast("int"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("int"))
 
 
 def page_counts(listings: DataFrame, default_page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
@@ -198,57 +184,37 @@ def search_url_of(url: Column | str) -> Column:
     """A result page's search URL: ``&page=N`` removed and percent-decoded, '+' kept."""
     u = F.col(url) if isinstance(url, str) else url
     without_page = F.regexp_replace(u, r"&page=[0-9]+", "")
-    return F.try_url_decode(F.regexp_replace(without_page, r"\+", "%2B"))
+    return percent_decoded(without_page)
+
+
+def percent_decoded(url: Column | str) -> Column:
+    """The URL with its valid escapes decoded; '+' and a lone '%' stay."""
+    return F.try_url_decode(F.regexp_replace(F.regexp_replace(url, r"%(?![0-9A-Fa-f]{2})", "%25"), r"\+", "%2B"))
 
 
 # ---------------------------------------------------------------------------
 # Sidebar labelling
 # ---------------------------------------------------------------------------
 
-# Largest icon dictionary inlined into expressions; larger ones are joined.
-MAX_INLINE_ICONS = 10_000
-
 
 class IconDictionary:
-    """The icon prefix -> field dictionary, as an inline rule chain or a join.
+    """The icon prefix -> field dictionary as one constant array of rules.
 
-    A dictionary of at most ``MAX_INLINE_ICONS`` rows (normally a handful) is
-    read once and becomes a ``CASE`` chain in priority order: no join, no
-    shuffle.  A larger one is matched with an equi-join on path prefixes of
-    each dictionary prefix length.
+    The table is read once.  Its rules, in order of priority, become a single
+    array literal that each path is compared with, so there is no join and no
+    shuffle, whatever the number of rules.
     """
 
     def __init__(self, icons: DataFrame):
-        self.icons = icons
-        rows = icons.select("priority", "prefix", "field").limit(MAX_INLINE_ICONS + 1).collect()
-        self.inline = len(rows) <= MAX_INLINE_ICONS
-        self.rules = sorted(((r["priority"], r["prefix"], r["field"]) for r in rows), key=lambda r: (r[0], r[1]))
-        self.fields = sorted({r[2] for r in self.rules}) if self.inline else None
+        rows = icons.select("priority", "prefix", "field").collect()
+        rules = sorted(((r["priority"], r["prefix"], r["field"]) for r in rows), key=lambda r: (r[0], r[1]))
+        text = json.dumps([{"prefix": prefix, "field": field} for _, prefix, field in rules])
+        self._rules = F.from_json(F.lit(text), "array<struct<prefix: string, field: string>>")
+        self.fields = sorted({field for _, _, field in rules})
 
     def label(self, path: Column) -> Column:
         """Field of the lowest-priority prefix that starts ``path`` (case-sensitive)."""
-        if not self.inline:
-            raise ValueError("dictionary too large to inline; use label_rows")
-        out = F.lit(None).cast("string")
-        for _, prefix, field in reversed(self.rules):
-            out = F.when(path.startswith(prefix), F.lit(field)).otherwise(out)
-        return out
-
-    def label_rows(self, rows: DataFrame) -> DataFrame:
-        """Adds ``field`` to exploded rows ``(page_id, pos, path, ...)``."""
-        if self.inline:
-            return rows.withColumn("field", self.label(F.col("path")))
-        lengths = self.icons.select(F.length("prefix").alias("n")).distinct()
-        n_values = sorted(r["n"] for r in lengths.collect())
-        cand = rows.withColumn(
-            "_cand", F.explode(F.array(*[F.substring("path", 1, n) for n in n_values]))
-        )
-        matched = cand.join(
-            self.icons.select(F.col("prefix").alias("_cand"), "priority", "field"), "_cand", "left"
-        )
-        keys = [c for c in rows.columns]
-        best = matched.groupBy(*keys).agg(F.min_by("field", "priority").alias("field"))
-        return best.select(*keys, "field")
+        return F.get(F.filter(self._rules, lambda rule: path.startswith(rule["prefix"])), 0)["field"]
 
 
 def labelled_rows(details: DataFrame, icons: IconDictionary, keep=()) -> DataFrame:
@@ -265,7 +231,7 @@ def labelled_rows(details: DataFrame, icons: IconDictionary, keep=()) -> DataFra
         strip_ws("r.value").alias("value"),
     )
     rows = rows.where(F.col("path").isNotNull() & F.col("value").isNotNull() & (F.col("value") != ""))
-    labelled = icons.label_rows(rows)
+    labelled = rows.withColumn("field", icons.label(F.col("path")))
     return labelled.where(F.col("field").isNotNull()).select("page_id", *keep, "pos", "field", "value")
 
 
@@ -285,32 +251,22 @@ def _labelled_array(sidebar: Column, icons: IconDictionary) -> Column:
     )
 
 
-def sidebar_fields(details: DataFrame, icons: IconDictionary, fields=SIDEBAR_FIELDS) -> dict[str, Column]:
-    """One column per sidebar field: the value of the last labelled row for it, else NULL.
+def with_sidebar_fields(details: DataFrame, icons: IconDictionary) -> DataFrame:
+    """Add ``fields``, a map from each sidebar field of the page to the value of its last labelled row.
 
-    With an inline dictionary this works on each page's own row array, so the
-    sidebar is never exploded and joined back.
+    This works on each page's own row array, so the sidebar is never exploded
+    and joined back, and each row is labelled once.
     """
-    rows = _labelled_array(F.col("sidebar"), icons)
-    out = {}
-    for f in fields:
-        last = F.element_at(F.filter(rows, lambda r: r["field"] == F.lit(f)), -1)
-        out[f] = F.when(F.size(F.filter(rows, lambda r: r["field"] == F.lit(f))) > 0, last["value"])
-    return out
+    labelled = details.withColumn("_rows", _labelled_array(F.col("sidebar"), icons))
+    names = F.array_distinct(F.transform("_rows", lambda r: r["field"]))
+    last = F.transform(names, lambda name: F.element_at(F.filter("_rows", lambda r: r["field"] == name), -1)["value"])
+    return labelled.withColumn("fields", F.map_from_arrays(names, last)).drop("_rows")
 
 
 def pivot_sidebar(details: DataFrame, icons: IconDictionary, fields=SIDEBAR_FIELDS) -> DataFrame:
     """One row per page with at least one labelled row, one column per field."""
-    if icons.inline:
-        cols = sidebar_fields(details, icons, fields)
-        has_any = F.size(_labelled_array(F.col("sidebar"), icons)) > 0
-        return details.where(has_any).select("page_id", *[cols[f].alias(f) for f in fields])
-    rows = labelled_rows(details, icons)
-    return (
-        rows.groupBy("page_id")
-        .pivot("field", list(fields))
-        .agg(F.max_by("value", "pos"))
-    )
+    labelled = with_sidebar_fields(details, icons).where(F.size("fields") > 0)
+    return labelled.select("page_id", *[F.col("fields")[f].alias(f) for f in fields])
 
 
 # ---------------------------------------------------------------------------
@@ -318,6 +274,14 @@ def pivot_sidebar(details: DataFrame, icons: IconDictionary, fields=SIDEBAR_FIEL
 # ---------------------------------------------------------------------------
 
 
+def failure(details: DataFrame) -> Column:
+    """Why a page gives no offer: its parsing failed, or the site answered with an error such as 404."""
+    if "status" not in details.columns:
+        return F.col("error")
+    refused = F.when(F.col("status") >= 400, F.concat(F.lit("HTTP status "), F.col("status")))
+    return F.coalesce("error", refused)
+
+
 def offers_from_details(details: DataFrame, icons: IconDictionary, context: DataFrame | None = None) -> DataFrame:
     """The sixteen-field raw offer of every successfully parsed page.
 
@@ -327,12 +291,8 @@ def offers_from_details(details: DataFrame, icons: IconDictionary, context: Data
     ``attach_search_context``) supplies the search category; without it the
     category is NULL.
     """
-    ok = details.where(F.col("error").isNull())
-    side = sidebar_fields(ok, icons) if icons.inline else None
-    if side is None:
-        piv = pivot_sidebar(ok, icons)
-        ok = ok.join(piv, "page_id", "left")
-        side = {f: F.col(f) for f in SIDEBAR_FIELDS}
+    ok = with_sidebar_fields(details.where(failure(details).isNull()), icons)
+    side = {f: F.col("fields")[f] for f in SIDEBAR_FIELDS}
     salary_text = side["salary"]
     salary, daily = split_pay(salary_text)
     empty = F.lit("")
@@ -371,7 +331,7 @@ def offers_from_details(details: DataFrame, icons: IconDictionary, context: Data
 
 def rejects_from_details(details: DataFrame, context: DataFrame | None = None) -> DataFrame:
     """Pages whose extraction failed: ``ad_title, job_url, job_category, error``."""
-    bad = details.where(F.col("error").isNotNull())
+    bad = details.withColumn("error", failure(details)).where(F.col("error").isNotNull())
     out = bad.select("page_id", F.col("title").alias("ad_title"), F.col("url").alias("job_url"), "error")
     if context is not None:
         out = out.join(context.select("job_url", "job_category"), "job_url", "left")
@@ -408,26 +368,16 @@ def latest_usable_fetch(details_pages: DataFrame) -> DataFrame:
 # Search context
 # ---------------------------------------------------------------------------
 
-# Largest search grid sent to every task; larger grids are shuffled.
-MAX_BROADCAST_SEARCHES = 200_000
-
-
 def distinct_searches(searches: DataFrame) -> DataFrame:
     """One row per search URL (a value listed twice gives the same search twice)."""
     best = searches.groupBy("url").agg(F.min(F.struct("job_category", "location_filter", "contract_filter")).alias("_s"))
     return best.select(F.col("url").alias("search_url"), "_s.job_category", "_s.location_filter", "_s.contract_filter")
 
 
-def _maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def links_with_search(searches: DataFrame, links: DataFrame) -> DataFrame:
     """Links whose result page belongs to a configured search, with that search's values."""
-    s = _maybe_broadcast(distinct_searches(searches), MAX_BROADCAST_SEARCHES)
     keyed = links.withColumn("search_url", search_url_of("url"))
-    return keyed.join(s, "search_url")
+    return keyed.join(distinct_searches(searches), "search_url")
 
 
 def attach_search_context(searches: DataFrame, links: DataFrame, detail_urls: DataFrame) -> DataFrame:

@@ -132,20 +132,15 @@ def derive_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_unparsed_fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines whose non-blank pay, date or duration text could not be typed."""
+    """Write the lines whose non-blank pay, date or duration text could not be typed; return them as written."""
     lines = _lines(
         spark, base_dir, "salary", "daily_rate", "publication_date", "start_date", "duration"
     )
     _, bad = C.split_quarantine(lines)
-    return bad.select(
-        "offer_seq",
-        "failed_fields",
-        "salary",
-        "daily_rate",
-        "publication_date",
-        "start_date",
-        "duration",
-    )
+    path = os.path.join(run_folder(spark, "quarantine"), "quarantined_lines")
+    texts = ("salary", "daily_rate", "publication_date", "start_date", "duration")
+    bad.select("offer_seq", "failed_fields", *texts).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def clean_offers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from offerlens.operators import crawl_audit as CA
 from offerlens.operators import pages as P
-from offerlens.session import run_folder, shared_root
+from offerlens.session import run_folder, store_for_run, shared_root
 from offerlens.sources import tables as TB
 from offerlens.sources.search import search_grid as build_search_grid
 
@@ -97,7 +97,7 @@ def extract_offers(spark: SparkSession, base_dir: str) -> DataFrame:
 def extraction_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usable offer fetches whose extraction failed, including fetches stored without HTML."""
     pages = TB.detail_pages(spark, base_dir).where(P.usable("status"))
-    return _one_per_page(P.rejects_from_details(P.parse_details(pages)))
+    return _one_per_page(P.rejects_from_details(P.parse_details(pages), attach_search_context(spark, base_dir)))
 
 
 def crawl_pages_to_offers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def crawl_pages_to_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     detail_pages = TB.detail_pages(spark, base_dir)
     searches = build_search_grid(TB.search_config(spark, base_dir))
     links = P.offer_links(_usable_listings(spark, base_dir))
-    context = P.attach_search_context(searches, links, detail_pages.where(P.usable("status")))
+    context = store_for_run(P.attach_search_context(searches, links, detail_pages.where(P.usable("status"))), "search-context")
 
     parsed_path = os.path.join(root, "parsed_pages")
     P.parse_details(detail_pages.where(P.usable("status"))).write.parquet(parsed_path)
@@ -163,3 +163,9 @@ def sidebar_field_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     icons = P.IconDictionary(TB.icon_fields(spark, base_dir))
     return CA.sidebar_field_coverage(_usable_details(spark, base_dir), icons)
 
+
+
+def plan_next_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every URL the crawler still has to fetch, from all stored crawl runs."""
+    searches = build_search_grid(TB.search_config(spark, base_dir))
+    return CA.plan_next_crawl(searches, TB.listing_pages(spark, base_dir), TB.detail_pages(spark, base_dir))

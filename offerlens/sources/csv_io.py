@@ -37,6 +37,7 @@ def _csv_options(sep: str, encoding: str) -> dict[str, str]:
         "ignoreTrailingWhiteSpace": "false",
         "inferSchema": "false",
         "mode": "PERMISSIVE",
+        "enforceSchema": "false",
     }
 
 
@@ -74,7 +75,8 @@ def read_offers_csv(
     other text is kept exactly, including white space and line breaks inside
     quotes.  The separator is detected from the header line when not given.
     A missing or zero-byte input raises ``ValueError``; a header-only file
-    gives zero rows.  ``columns`` selects columns by header name.
+    gives zero rows.  All files must have the same header; reading one with
+    other columns, or with the same in another order, fails.  ``columns`` selects columns by header name.
     """
     enc = ENCODING_ALIASES.get(encoding.lower(), encoding)
     header = _first_line(spark, path, enc)
@@ -96,13 +98,48 @@ def read_offers_csv(
     )
 
 
+def column_types(texts: DataFrame) -> DataFrame:
+    """The type that fits all values of each text column: ``column_name, type, rows, missing``.
+
+    The types are boolean (true or false in any case), bigint (whole numbers
+    within 64 bits), double (decimal numbers) and string, the first that fits.
+    A column without values is string.  All columns are judged in one pass.
+    """
+    fits = {
+        "boolean": lambda c: F.lower(c).isin("true", "false"),
+        "bigint": lambda c: c.rlike(r"^[+-]?[0-9]+$(?!\n)") & c.try_cast("bigint").isNotNull(),
+        "double": lambda c: c.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$(?!\n)"),
+    }
+    sums = [F.count("*").alias("rows")]
+    for i, name in enumerate(texts.columns):
+        column = F.col(f"`{name}`")
+        sums += [F.count(column).alias(f"n{i}"), *[F.bool_and(fit(column)).alias(f"{t}{i}") for t, fit in fits.items()]]
+    columns = []
+    for i, name in enumerate(texts.columns):
+        first = F.coalesce(*[F.when(F.col(f"{t}{i}"), t) for t in fits], F.lit("string"))
+        missing = F.col("rows") - F.col(f"n{i}")
+        columns.append(F.struct(F.lit(name).alias("column_name"), first.alias("type"), "rows", missing.alias("missing")))
+    return texts.agg(*sums).select(F.inline(F.array(*columns)))
+
+
+def with_inferred_types(texts: DataFrame) -> DataFrame:
+    """The table with each text column cast to the type that fits all its values."""
+    types = {r["column_name"]: r["type"] for r in column_types(texts).collect()}
+    return texts.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) for c in texts.columns])
+
+
 def as_text_columns(df: DataFrame) -> DataFrame:
     """Lists joined with ``,`` and every other column cast to text, for CSV export."""
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, T.ArrayType):
             cols.append(F.array_join(F.col(f.name), ",").alias(f.name))
-        elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+        elif isinstance(f.dataType, T.TimestampNTZType):
+            # Formatting would pass through the session's time zone and shift times that it skips.
+            text = F.col(f.name).cast("string")
+            fraction = F.rpad(F.substring(text, 21, 6), 6, "0")
+            cols.append(F.concat(F.substring(text, 1, 19), F.lit("."), fraction).alias(f.name))
+        elif isinstance(f.dataType, T.TimestampType):
             cols.append(F.date_format(F.col(f.name), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias(f.name))
         else:
             cols.append(F.col(f.name).cast("string").alias(f.name))

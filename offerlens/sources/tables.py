@@ -18,6 +18,11 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def table_pattern(base_dir: str, name: str) -> str:
+    """A pattern for just this table.  A stream takes it both for one file and for a folder of part files."""
+    return table_path(base_dir, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from offerlens.functions.fields import pay_bounds
 from offerlens.functions.text import clean_list, fold_key
 from offerlens.operators import approx as X
+from offerlens.sources import csv_io
 from offerlens.sources.csv_io import read_offers_csv, write_offers_csv
 
 
@@ -171,3 +172,42 @@ def test_report_from_csv_export_matches_the_table(spark, sf001):
     a = sorted(map(tuple, analyze_offer_export(spark, sf001).collect()), key=repr)
     b = sorted(map(tuple, analyze_offer_csv(spark, path).collect()), key=repr)
     assert a == b
+
+
+def test_files_with_other_headers_fail(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "2.csv").write_text("b,a\n1,2\n")
+    with pytest.raises(Exception, match="header"):
+        csv_io.read_offers_csv(spark, str(tmp_path)).collect()
+
+
+def test_exported_times_ignore_the_session_zone(spark):
+    times = spark.sql("SELECT TIMESTAMP_NTZ '2026-03-29 02:30:00.25' t UNION ALL SELECT TIMESTAMP_NTZ '2026-01-01 00:00:00'")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        got = sorted(r[0] for r in csv_io.as_text_columns(times).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2026-01-01 00:00:00.000000", "2026-03-29 02:30:00.250000"]
+
+
+@pytest.mark.parametrize(
+    "values, expected",
+    [
+        (["true", "FALSE", None], "boolean"),
+        (["1", "-07", "+9223372036854775807"], "bigint"),
+        (["1", "9223372036854775808"], "double"),
+        (["1.5", ".5", "2.", "1e-3"], "double"),
+        (["1", " 2"], "string"),
+        (["1", "2\n"], "string"),
+        (["true", "1"], "string"),
+        (["1"] * 50 + ["x"], "string"),
+        ([None, None], "string"),
+    ],
+)
+def test_inferred_column_types(spark, values, expected):
+    texts = spark.createDataFrame([(v,) for v in values], "`a.b` string").repartition(3)
+    row = csv_io.column_types(texts).first()
+    assert tuple(row) == ("a.b", expected, len(values), values.count(None))
+    assert csv_io.with_inferred_types(texts).dtypes == [("a.b", expected)]

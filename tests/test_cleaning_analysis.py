@@ -44,13 +44,35 @@ def test_contract_flags_come_from_each_row(spark):
         "offer_seq long, job_title string, contract_types array<string>",
     )
     cleaned = C.contract_flags(C.dedupe_exact(df))
-    got = sorted((r.offer_seq, r.contract_CDI, r.contract_Freelance) for r in cleaned.collect())
-    assert got == [(1, True, False), (3, False, True)]
+    got = sorted((r.offer_seq, r.contract_flags) for r in cleaned.collect())
+    assert got == [(1, {"CDI": True, "Freelance": False}), (3, {"CDI": False, "Freelance": True})]
+
+
+def test_thousands_of_contract_types(spark):
+    df = spark.range(5000).select(F.col("id").alias("offer_seq"), F.array(F.concat(F.lit("type "), "id")).alias("contract_types"))
+    flags = C.contract_flags(df).where("offer_seq = 4321").first().contract_flags
+    assert len(flags) == 5000 and [t for t, on in flags.items() if on] == ["type 4321"]
+    assert C.contract_flags_long(df.where("offer_seq < 300")).where("flag").count() == 300
+
+
+def test_deduplication_never_sorts_or_groups_by_text(spark):
+    df = spark.createDataFrame([(1, ["x"], "u")], "offer_seq long, description array<string>, job_url string")
+    for out in (C.dedupe_exact(df), C.dedupe_ignoring(df, ["job_url"])):
+        plan = out._jdf.queryExecution().optimizedPlan().toString()
+        keys = [line.split("], [")[0] for line in plan.splitlines() if "Aggregate [" in line]
+        assert keys and not any("description" in k for k in keys)
+
+
+def test_half_read_pay_ranges_are_quarantined(spark):
+    rows = [(1, "380-580 €/j"), (2, f"400-550 €⁄j"), (3, "550 €⁄j"), (4, "soon"), (5, ""), (6, None)]
+    clean, bad = C.split_quarantine(spark.createDataFrame(rows, "offer_seq long, daily_rate string"))
+    assert {r.offer_seq: r.failed_fields for r in bad.collect()} == {1: ["daily_rate"], 4: ["daily_rate"]}
+    assert clean.count() == 4
 
 
 def test_contract_flags_comma_text_and_case_collisions(spark):
     df = spark.createDataFrame([("Freelance",), ("CDI,CDD,Freelance",), ("",), ("cdi",)], "contract_types string")
-    out = C.contract_flags(df)
+    out = C.contract_flags(df, ["CDI", "CDD", "cdi", "Freelance"])
     assert out.columns == ["contract_types", "contract_CDD", "contract_CDI", "contract_Freelance", "contract_cdi_2"]
     got = [tuple(r)[1:] for r in out.collect()]
     assert got == [
@@ -89,42 +111,37 @@ def test_clean_offers_twice_keeps_dates(spark):
     assert str(row.publication_date) == "2025-08-06" and str(row.start_date) == "2025-09-30"
 
 
-REVENUE = [
-    ("Data Science", "40000", "45000", "", ""),
-    ("Data Science", "50000", "55000", "", ""),
-    ("Data Science", "60000", "70000", "500", "600"),
-    ("Backend", "45000", "50000", "400", "500"),
-    ("Backend", "55000", "65000", "", ""),
-    ("DevOps", "", "", "450", "550"),
-    ("DevOps", "", "", "500", "600"),
-    ("DevOps", "", "", "550", "650"),
-    ("DevOps", "48000", "52000", "", ""),
+# Two categories with pay in all four columns, and one with a single bound.
+PAY = [
+    ("Réseau", "31000", "33500", "210", ""),
+    ("Réseau", "37000", "", "250", "290"),
+    ("Réseau", "", "41000", "", "330"),
+    ("Support", "28500", "28500", "", ""),
+    (None, "90000", "95000", "900", "950"),
 ]
 
 
 @pytest.fixture(scope="module")
-def revenue(spark):
-    return spark.createDataFrame(
-        REVENUE, "job_category string, salary_min string, salary_max string, daily_rate_min string, daily_rate_max string"
-    )
+def pay(spark):
+    return spark.createDataFrame(PAY, "job_category string, salary_min string, salary_max string, daily_rate_min string, daily_rate_max string")
 
 
 def stats(df):
     return {r.job_category: r for r in df.collect()}
 
 
-def test_salary_statistics(revenue):
-    s = stats(A.salary_min_stats(revenue))
-    assert (s["Data Science"]["count"], s["Data Science"]["min"], s["Data Science"]["max"], s["Data Science"]["mean"]) == (3, 40000, 60000, 50000)
-    assert (s["Backend"]["count"], s["Backend"]["min"], s["Backend"]["max"]) == (2, 45000, 55000)
-    m = stats(A.salary_max_stats(revenue))
-    assert (m["Data Science"]["count"], m["Data Science"]["min"], m["Data Science"]["max"], m["Data Science"]["mean"]) == (3, 45000, 70000, 56666.67)
-    d = stats(A.daily_rate_min_stats(revenue))
-    assert (d["DevOps"]["count"], d["DevOps"]["min"], d["DevOps"]["max"], d["DevOps"]["mean"]) == (3, 450, 550, 500)
-    dm = stats(A.daily_rate_max_stats(revenue))
-    assert (dm["DevOps"]["count"], dm["DevOps"]["min"], dm["DevOps"]["max"], dm["DevOps"]["mean"]) == (3, 550, 650, 600)
-    for r in list(s.values()) + list(m.values()) + list(d.values()):
-        assert r["min"] <= r["median"] <= r["max"]
+@pytest.mark.parametrize(
+    "report, expected",
+    [
+        (A.salary_min_stats, {"Réseau": (34000, 34000, 31000, 37000, 2), "Support": (28500, 28500, 28500, 28500, 1)}),
+        (A.salary_max_stats, {"Réseau": (37250, 37250, 33500, 41000, 2), "Support": (28500, 28500, 28500, 28500, 1)}),
+        (A.daily_rate_min_stats, {"Réseau": (230, 230, 210, 250, 2)}),
+        (A.daily_rate_max_stats, {"Réseau": (310, 310, 290, 330, 2)}),
+    ],
+)
+def test_pay_statistics(pay, report, expected):
+    found = {k: (r["mean"], r["median"], r["min"], r["max"], r["count"]) for k, r in stats(report(pay)).items() if k}
+    assert found == expected
 
 
 def test_median_of_even_count_averages_middle(spark):
@@ -139,34 +156,24 @@ def test_zero_and_text_values(spark):
     assert s["a"]["count"] == 2 and s["a"]["min"] == 0.0 and s["a"]["max"] == 12.0
 
 
-CATEGORICAL = [
-    ("Data Science", "Full Remote", "3-5 ans", "Python, SQL, Machine Learning, AWS"),
-    ("Data Science", "Hybride", "Junior", "Python, Django, PostgreSQL, Docker"),
-    ("Data Science", "Présentiel", "5+ ans", "R, Python, Tableau, Azure"),
-    ("Data Science", "Full Remote", "1-3 ans", "Python, Spark, Kafka, GCP"),
-    ("Backend", "Hybride", "Junior", "Java, Spring, PostgreSQL, AWS"),
-    ("Backend", "Présentiel", "3-5 ans", "Node.js, Express, MongoDB"),
-    ("Backend", "Full Remote", "5+ ans", "Python, FastAPI, Redis, Azure"),
-    ("DevOps", "Full Remote", "5+ ans", "Docker, Kubernetes, AWS, Terraform"),
-    ("DevOps", "Hybride", "3-5 ans", "Jenkins, GitLab, Azure, Ansible"),
-    ("DevOps", "Présentiel", "1-3 ans", "Prometheus, Grafana, GCP, Helm"),
+# One category with every remote mode but one, and one with a single offer.
+MODES = [
+    ("Réseau", "Sur site", "Débutant", "Cisco, BGP"),
+    ("Réseau", "Sur site", "Expert", "BGP, AWS Direct Connect, BGP"),
+    ("Réseau", "Nomade", "Expert", ""),
+    ("Réseau", "Sur site", "", "OSPF"),
+    ("Support", "Mixte", "Débutant", "Azure AD"),
 ]
 
 
 @pytest.fixture(scope="module")
 def categorical(spark):
-    return spark.createDataFrame(CATEGORICAL, "job_category string, remote_work string, experience_required string, skills string")
+    return spark.createDataFrame(MODES, "job_category string, remote_work string, experience_required string, skills string")
 
 
 def test_remote_work_shares(categorical):
     got = {(r.job_category, r.remote_work): r.proportion for r in A.remote_work_proportions(categorical).collect()}
-    assert got[("Data Science", "Full Remote")] == 0.5
-    assert got[("Data Science", "Hybride")] == 0.25
-    assert got[("Data Science", "Présentiel")] == 0.25
-    per_cat = {}
-    for (cat, _), p in got.items():
-        per_cat[cat] = per_cat.get(cat, 0) + p
-    assert all(abs(v - 1) < 1e-3 for v in per_cat.values())
+    assert got == {("Réseau", "Sur site"): 0.75, ("Réseau", "Nomade"): 0.25, ("Support", "Mixte"): 1.0}
 
 
 def test_experience_uses_experience_required(categorical):
@@ -177,15 +184,15 @@ def test_experience_uses_experience_required(categorical):
 
 def test_wide_proportions_fill_zero(categorical):
     wide = A.proportions_wide(categorical, "remote_work")
-    assert wide.columns == ["job_category", "Full Remote", "Hybride", "Présentiel"]
+    assert wide.columns == ["job_category", "Mixte", "Nomade", "Sur site"]
     assert all(v is not None for r in wide.collect() for v in r)
 
 
 def test_skill_and_cloud_frequencies(categorical):
     skills = {(r.job_category, r.skill): r.frequency for r in A.skills_frequency(categorical).collect()}
-    assert skills[("Data Science", "Python")] == 4
+    assert skills[("Réseau", "BGP")] == 3 and skills[("Réseau", "OSPF")] == 1
     cloud = {(r.job_category, r.cloud_provider): r.frequency for r in A.cloud_provider_frequency(categorical).collect()}
-    assert cloud[("Data Science", "AWS")] == 1
+    assert cloud == {("Réseau", "AWS"): 1, ("Support", "Azure"): 1}
 
 
 def test_frequency_counts_mentions_over_all_offers(spark):

@@ -69,17 +69,21 @@ def test_version_history_is_the_same_for_any_bucket(spark, bucket_seconds):
     assert got == expected_versions(ROWS)
 
 
-def test_late_lines_blocks_agree_with_a_global_running_max(spark):
-    rows = [(i, (i * 37) % 101, "u", "t", "c") for i in range(1, 200)]
-    df = feed_rows(spark, rows)
-    for block in (1, 7, 1000):
-        got = {r.offer_seq: r.lateness_seconds for r in FD.late_lines(df, block_rows=block).collect()}
-        high, want = None, {}
-        for seq, minutes, *_ in rows:
-            if high is not None and high > minutes:
-                want[seq] = (high - minutes) * 60.0
-            high = minutes if high is None else max(high, minutes)
-        assert got == want
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_late_lines_agree_with_a_global_running_max(spark, coalesce):
+    rows = [(i, (i * 37) % 101, "u", "t", "c") for i in range(1, 200)] + [(10**12, 5, "u", "t", "c")]
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    try:
+        got = {r.offer_seq: r.lateness_seconds for r in FD.late_lines(feed_rows(spark, rows)).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    high, want = None, {}
+    for seq, minutes, *_ in rows:
+        if high is not None and high > minutes:
+            want[seq] = (high - minutes) * 60.0
+        high = minutes if high is None else max(high, minutes)
+    assert got == want
 
 
 def test_merging_batches_in_any_order_gives_the_same_table(spark):

@@ -137,12 +137,51 @@ def test_rejects_and_labels(details, icons):
     assert len(pivot) == 1 and pivot[0].duration == "6 mois" and pivot[0].remote_work is None
 
 
-def test_icon_join_path_matches_inline_rules(spark, details, icons):
-    big = P.IconDictionary(spark.createDataFrame(ICONS, "priority int, prefix string, field string"))
-    big.inline = False
-    a = sorted(map(tuple, P.labelled_rows(details, icons).collect()))
-    b = sorted(map(tuple, P.labelled_rows(details, big).collect()))
-    assert a == b
+def test_thousands_of_icons_are_matched_by_priority(spark, details, icons):
+    more = [(100 + i, f"N{i} ", f"other{i % 40}") for i in range(5000)] + [(1, "N77 7", "first"), (2, "N77 7", "second")]
+    big = P.IconDictionary(spark.createDataFrame(ICONS + more, "priority int, prefix string, field string"))
+    small_result = sorted(map(tuple, P.labelled_rows(details, icons).collect()))
+    assert small_result == sorted(map(tuple, P.labelled_rows(details, big).collect()))
+    paths = spark.createDataFrame([("N4999 x",), ("N77 7z",), ("n1 ",), ("N5000 ",)], "path string")
+    assert [r[0] for r in paths.select(big.label(F.col("path"))).collect()] == ["other39", "first", None, None]
+
+
+@pytest.mark.parametrize(
+    "page, selector, texts",
+    [
+        ("<p class=a class=b>x", "p.a", [["x"]]),  # the first of repeated attributes counts
+        ("<div class=a>x</span>y</div>", "div.a", [["xy"]]),  # a stray end tag closes nothing
+        ("<b>12<!-- --> mois</b>", "b", [["12", " mois"]]),  # a comment ends a text
+        ("<title><p>x</p></title><textarea><p>&lt;</textarea>", "textarea", [["<p><"]]),
+        ("<title><p>x</p></title>", "p", []),
+        ("<a>one<a>two</a>", "a a", []),  # a link ends an open link
+        ("<table><tr><td><b>x</table>y", "td b", [["x"]]),
+    ],
+)
+def test_tree_follows_browser_rules(page, selector, texts):
+    assert [n.texts() for n in select(parse(page), selector)] == texts
+
+
+def test_one_bad_link_keeps_the_others(spark):
+    card = '<div class="mb-4 relative"><a href="{}">x</a></div>'
+    html = '<div total-items="0000000040" items-per-page="16">' + card.format("http://[bad") + card.format("/o/2") + "</div>"
+    rows = [(1, "https://jobs.example.org/jobs", 200, html)]
+    listing = P.parse_listings(spark.createDataFrame(rows, "page_id long, url string, status int, html string"))
+    assert [(r.card, r.job_url) for r in P.offer_links(listing).collect()] == [(1, "https://jobs.example.org/o/2")]
+    assert P.page_counts(listing).first().total_pages == 3
+
+
+def test_error_answers_are_rejects_with_their_title(spark, icons):
+    rows = [(1, "u1", 404, "<h1>Gone</h1>"), (2, "u2", 200, "<h1>Here</h1>"), (3, "u3", 200, None)]
+    details = P.parse_details(spark.createDataFrame(rows, "page_id long, url string, status int, html string"))
+    assert [r.page_id for r in P.offers_from_details(details, icons).collect()] == [2]
+    rejects = {r.page_id: (r.ad_title, r.error) for r in P.rejects_from_details(details).collect()}
+    assert rejects == {1: ("Gone", "HTTP status 404"), 3: (None, "page has no html")}
+
+
+def test_lone_percent_signs_stay(spark):
+    df = spark.createDataFrame([("https://x/?q=100%&z=%C3%A9+a&page=3",)], "url string")
+    assert df.select(P.search_url_of("url")).first()[0] == "https://x/?q=100%&z=é+a"
 
 
 LISTING = (
@@ -219,3 +258,21 @@ def test_next_page_bumps_only_first_page_parameter(spark):
 def test_page_cut_inside_a_tag_drops_the_partial_tag():
     root = parse('<div><span class="a">val</span><div cl')
     assert [(n.tag, n.texts()) for n in root.elements()] == [("div", []), ("span", ["val"])]
+
+
+def test_next_crawl_lists_urls_without_a_good_fetch(spark):
+    card = '<div class="mb-4 relative"><a href="{}">x</a></div>'
+    page = '<div total-items="20" items-per-page="16">' + card.format("/o/a%20b") + card.format("/o/c") + card.format("/o/d") + "</div>"
+    schema = "page_id long, url string, status int, fetched_at int, html string"
+    site = "https://x.example"
+    listing = spark.createDataFrame([(1, f"{site}/s?q=a%20b", 200, 1, page), (2, f"{site}/s?q=z", 429, 1, "busy")], schema)
+    offers = [(5, f"{site}/o/a b", 404, 1, "gone"), (6, f"{site}/o/c", 503, 2, "down"), (7, f"{site}/o/c", 500, 1, "down"), (6, f"{site}/o/c", 503, 2, "down")]
+    searches = spark.createDataFrame([(f"{site}/s?q={q}",) for q in ("a b", "z", "new")], "url string")
+    found = CA.plan_next_crawl(searches, listing, spark.createDataFrame(offers, schema)).collect()
+    assert {(r.kind, r.url.removeprefix(site)): (r.attempts, r.last_status) for r in found} == {
+        ("listing", "/s?q=z"): (1, 429),
+        ("listing", "/s?q=new"): (0, None),
+        ("listing", "/s?q=a b&page=2"): (0, None),
+        ("offer", "/o/c"): (2, 503),
+        ("offer", "/o/d"): (0, None),
+    }
