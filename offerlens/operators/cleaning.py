@@ -292,7 +292,7 @@ def unparsed_fields(df: DataFrame) -> Column:
         if has_column(df, source):
             low, high = FX.pay_bounds(F.col(source))
             # A range of two numbers must give both bounds.
-            half_read = F.col(source).rlike(r"[0-9][^0-9\-]*-[^0-9\-]*[0-9]") & (low.isNull() | high.isNull() | (low == high))
+            half_read = F.col(source).rlike(r"[0-9][^0-9\-]*-[^0-9\-]*[0-9]") & (low.isNull() | high.isNull())
             checks.append((source, ~is_blank(source) & ((low.isNull() & high.isNull()) | half_read)))
     if has_column(df, "publication_date"):
         pub, upd = FX.publication_dates(F.col("publication_date"))

@@ -19,24 +19,22 @@ def one_col(spark, values, name="t", dtype="string"):
 
 
 PAY_CASES = [
-    (f"45k {Y}", (45000.0, 45000.0)),
-    (f"49k-60k {Y}", (49000.0, 60000.0)),
-    (f"380-580 {D}", (380.0, 580.0)),
-    (f"550 {D}", (550.0, 550.0)),
-    ("", (None, None)),
+    (f"39k {Y}", (39000.0, 39000.0)),
+    (f"52k-58k {Y}", (52000.0, 58000.0)),
+    (f"310-345 {D}", (310.0, 345.0)),
+    (f"625 {D}", (625.0, 625.0)),
+    (f"1 050 {D}", (1050.0, 1050.0)),
+    (" \t", (None, None)),
     (None, (None, None)),
-    (f"45 003-55k {Y}", (45000.0, 55000.0)),
-    (f"1 200 {D}", (1200.0, 1200.0)),
-    (f"900-1k {D}", (900000.0, 1000.0)),
-    (f"45k-55 500 {Y}", (45000.0, 55500000.0)),
-    (f"45.5k {Y}", (None, None)),
-    (f"45.5k-50k {Y}", (45.5, 50000.0)),
-    (f"45K {Y}", (None, None)),
-    ("550 €/j", (None, None)),
-    ("380-580 €/j", (380.0, None)),
-    (f"45k-65k {Y} 400-650 {D}", (None, None)),
-    ("Selon profil", (None, None)),
-    (f"88k-92k {Y}", (88000.0, 92000.0)),
+    (f"37 200-41k {Y}", (37000.0, 41000.0)),  # digits after a space go when the upper bound ends in k
+    (f"700-2k {D}", (700000.0, 2000.0)),  # one k scales both whole bounds
+    (f"61.5k {Y}", (None, None)),
+    (f"61.5k-70k {Y}", (61.5, 70000.0)),  # a decimal bound isn't scaled
+    (f"39K {Y}", (None, None)),
+    ("625 €/j", (None, None)),
+    ("310-345 €/j", (310.0, None)),
+    (f"20k-30k-40k {Y}", (None, None)),
+    ("à négocier", (None, None)),
 ]
 
 
@@ -48,13 +46,13 @@ def test_pay_bounds(spark, text, expected):
 
 
 SPLIT_CASES = [
-    (f"45k-65k {Y}, 400-650 {D}", (f"45k-65k {Y}", f"400-650 {D}")),
-    (f"35000-45000 {Y}", (f"35000-45000 {Y}", "")),
-    (f"500 {D}", ("", f"500 {D}")),
-    (f"45k-65k {Y} 400-650 {D}", (f"45k-65k {Y} 400-650 {D}", "")),
-    (f"45k-65k {Y}, 400-650 {D}, bonus", (f"45k-65k {Y}, 400-650 {D}, bonus", "")),
-    (f"500 {D}, 50k {Y}", (f"500 {D}", f"50k {Y}")),
-    ("Selon profil", ("Selon profil", "")),
+    (f"52k {Y}, 310 {D}", (f"52k {Y}", f"310 {D}")),
+    (f"28000 {Y}", (f"28000 {Y}", "")),
+    (f" 310 {D}", ("", f" 310 {D}")),
+    (f"52k {Y} / 310 {D}", (f"52k {Y} / 310 {D}", "")),
+    (f"52k {Y}, 310 {D}, panier", (f"52k {Y}, 310 {D}, panier", "")),
+    (f"310 {D}, 52k {Y}", (f"310 {D}", f"52k {Y}")),
+    ("à négocier", ("à négocier", "")),
 ]
 
 
@@ -65,14 +63,16 @@ def test_split_pay(spark, text, expected):
     assert (row["s"], row["d"]) == expected
 
 
+UPDATED = " - Mise à jour le "
 DATE_CASES = [
-    ("Publiée le 06/08/2025", (dt.date(2025, 8, 6), None)),
-    ("Publiée le 21/07/2025 - Mise à jour le 23/07/2025", (dt.date(2025, 7, 21), dt.date(2025, 7, 23))),
-    ("", (None, None)),
+    ("Publiée le 17/03/2026", (dt.date(2026, 3, 17), None)),
+    (f"\u00a0Publiée le 02/01/2026{UPDATED}9/1/2026 ", (dt.date(2026, 1, 2), dt.date(2026, 1, 9))),
+    (" ", (None, None)),
     (None, (None, None)),
-    ("  Publiée le 30/02/2026 ", (None, None)),
-    ("Publiée aujourd'hui - Mise à jour le 1/9/2025", (None, dt.date(2025, 9, 1))),
-    ("Publiée le 01/02/2026 - Mise à jour le 31/02/2026", (dt.date(2026, 2, 1), None)),
+    ("publiée le 17/03/2026", (None, None)),
+    (f"Publiée le 31/04/2026{UPDATED}01/05/2026", (None, dt.date(2026, 5, 1))),
+    (f"Publiée le 17/03/2026{UPDATED}18/03/2026 à midi", (dt.date(2026, 3, 17), None)),
+    (f"Publiée le 17/03/2026{UPDATED}18/03/2026{UPDATED}19/03/2026", (dt.date(2026, 3, 17), dt.date(2026, 3, 18))),
 ]
 
 
@@ -84,15 +84,15 @@ def test_publication_dates(spark, text, expected):
 
 
 START_CASES = [
-    ("Dès que possible", (None, True)),
-    ("30/09/2025", (dt.date(2025, 9, 30), False)),
-    ("1/9/2025", (dt.date(2025, 9, 1), False)),
+    ("démarrage ASAP", (None, True)),
+    ("17/03/2026", (dt.date(2026, 3, 17), False)),
+    (" 7/3/2026", (dt.date(2026, 3, 7), False)),
     ("", (None, None)),
-    ("Disponible le 30/09/2025", (None, True)),
-    ("indisponible", (None, True)),
-    ("31/02/2026", (None, None)),
-    ("À définir", (None, None)),
-    ("IMMÉDIATEMENT", (None, True)),
+    ("Tout de suite ou 17/03/2026", (None, True)),
+    ("29/02/2026", (None, None)),
+    ("17/03/26", (None, None)),
+    ("au printemps", (None, None)),
+    ("MAINTENANT", (None, True)),
 ]
 
 
@@ -104,18 +104,19 @@ def test_start_date(spark, text, expected):
 
 
 DURATION_CASES = [
-    ("12 mois", 360.0),
-    ("3 ans", 1095.0),
-    ("145 jours", 145.0),
-    ("", None),
-    ("2 années", 730.0),
-    ("6 mois renouvelable", 180.0),
-    ("1.5an", 547.5),
-    ("7 Months", 210.0),
-    ("8 semaines", 56.0),
-    ("3-6 mois", None),
-    ("1,5 an", None),
-    ("12", None),
+    ("9 mois", 270.0),
+    ("4 ans", 1460.0),
+    ("10 jours", 10.0),
+    (None, None),
+    ("1 année", 365.0),
+    (" 4 mois ferme", 120.0),
+    ("0.5an", 182.5),
+    ("3 Weeks", 21.0),
+    ("5 J", 5.0),
+    ("1-2 mois", None),
+    ("2,5 ans", None),
+    ("30", None),
+    ("2 sprints", None),
 ]
 
 
@@ -126,14 +127,14 @@ def test_duration_days(spark, text, expected):
 
 
 COMPANY_CASES = [
-    (["< 20 salariés ", " Cabinet de recrutement / placement"], (None, "< 20 salariés", "Cabinet de recrutement / placement")),
-    (["ESN"], (None, None, "ESN")),
-    (["Paris, France ", " 250 - 999 salariés ", " ESN"], ("Paris, France", "250 - 999 salariés", "ESN")),
-    (["Paris, France"], (None, "Paris", "France")),
-    (["a", "b", "c", "d", "e"], (None, None, None)),
+    (["10 - 19 personnes ", " Éditeur / hébergeur"], (None, "10 - 19 personnes", "Éditeur / hébergeur")),
+    (["Éditeur"], (None, None, "Éditeur")),
+    (["Lille, Nord ", " 10 - 19 personnes ", " Éditeur"], ("Lille, Nord", "10 - 19 personnes", "Éditeur")),
+    (["Lille, Nord"], (None, "Lille", "Nord")),
+    (["Lille", "10 - 19 personnes", " ", "Éditeur"], ("Lille", "10 - 19 personnes", "Éditeur")),
+    (["1", "2", "3", "4", "5"], (None, None, None)),
     ([], (None, None, None)),
     (None, (None, None, None)),
-    (["Lyon", "20 - 99 salariés", "ESN"], ("Lyon", "20 - 99 salariés", "ESN")),
 ]
 
 
@@ -146,19 +147,18 @@ def test_company_profile(spark, parts, expected):
 
 
 def test_normalize_text(spark):
-    rows = one_col(spark, ["\n  Senior Developer \t", "35k-40k €⁄an", None, "　a  b "]).select(
-        normalize_text("t").alias("n")
-    ).collect()
-    assert [r["n"] for r in rows] == ["Senior Developer", "35k-40k €⁄an", "", "a  b"]
+    texts = ["\n  Cheffe de projet \t", "sur\u00a0devis", None, "\u3000a  b\u00a0"]
+    rows = one_col(spark, texts).select(normalize_text("t").alias("n")).collect()
+    assert [r["n"] for r in rows] == ["Cheffe de projet", "sur devis", "", "a  b"]
 
 
 def test_clean_list_keeps_order_case_and_repeats(spark):
     df = spark.createDataFrame(
-        [(["  CDI  ", " CDD ", ""],), (["Python", "python", "PYTHON"],), ([],), (None,), ([" ", None, "x"],)],
+        [(["", " Intérim", "Vacation  "],), (["cobol", "Cobol", "cobol"],), ([],), (None,), ([" ", None, "x"],)],
         "t array<string>",
     )
     got = [r["c"] for r in df.select(clean_list("t").alias("c")).collect()]
-    assert got == [["CDI", "CDD"], ["Python", "python", "PYTHON"], [], [], ["x"]]
+    assert got == [["Intérim", "Vacation"], ["cobol", "Cobol", "cobol"], [], [], ["x"]]
 
 
 def test_tokens_split_list_elements_on_commas(spark):
