@@ -4,18 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerlens.schemas import OFFER_FIELDS
 
 
-def content_key(fields: Sequence[str] = OFFER_FIELDS) -> Column:
-    """SHA-256 of the JSON of the given fields.
+def content_key(df: DataFrame, fields: Sequence[str] = OFFER_FIELDS) -> Column:
+    """A 128-bit key of the given fields of ``df``, as 32 hex digits.
 
-    NULL and '' serialise differently and list order counts, so two rows get
-    the same key exactly when the fields are equal (up to a 2^-128 chance of
-    collision).  Deduplicating on the key moves 64 hex characters through the
-    shuffle instead of the full rows, whose descriptions can be tens of KB.
+    It joins two 64-bit hashes that start from different seeds.  Hashing
+    skips NULLs, so where they stand is hashed as well: rows get the same key
+    exactly when the fields are equal, NULL and '' apart and list order
+    included (up to a 2^-128 chance of collision).  Deduplicating on the key
+    moves 32 characters through the shuffle instead of rows of tens of KB.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"}), 256)
+    parts = []
+    for name in fields:
+        column = F.col(f"`{name}`")
+        parts += [column.isNull(), column]
+        if isinstance(df.schema[name].dataType, T.ArrayType):
+            parts.append(F.transform(column, lambda x: x.isNull()))
+    return F.concat(*[F.lpad(F.hex(F.xxhash64(F.lit(seed), *parts)), 16, "0") for seed in (1, 2)])

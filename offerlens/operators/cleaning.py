@@ -91,13 +91,12 @@ def _first_lines(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFram
 
     Content is compared by its hash, so the grouping moves two narrow columns
     and combines copies before the shuffle.  The surviving lines are then
-    fetched whole, without sorting or grouping by their texts.
+    fetched whole by their order value, without sorting or grouping by their
+    texts.  An order value stands for one line; rows that share it are copies.
     """
-    hashed = df.withColumn("_content", content_key(keys))
-    first = hashed.groupBy("_content").agg(F.min(order_col).alias("_first"))
-    same = (hashed["_content"] == first["_content"]) & hashed[order_col].eqNullSafe(first["_first"])
-    # A line delivered twice has the same order value and content both times.
-    return hashed.join(first, same, "left_semi").dropDuplicates([order_col, "_content"]).drop("_content")
+    first = df.select(content_key(df, keys).alias("_content"), F.col(order_col).alias("_first"))
+    first = first.groupBy("_content").agg(F.min("_first").alias("_first"))
+    return df.join(first, df[order_col].eqNullSafe(first["_first"]), "left_semi").dropDuplicates([order_col])
 
 
 def dedupe_exact(df: DataFrame, order_col: str = ORDER_COLUMN) -> DataFrame:

@@ -363,7 +363,7 @@ def offer_version_history(raw: DataFrame, bucket_seconds: int = 3600) -> DataFra
         "job_url",
         "offer_seq",
         "crawled_at",
-        content_key(fields).alias("_h"),
+        content_key(raw, fields).alias("_h"),
         F.floor(epoch_micros("crawled_at") / F.lit(bucket_seconds * 1_000_000)).alias("_b"),
     ).dropDuplicates(["offer_seq"])
     in_bucket = Window.partitionBy("job_url", "_b").orderBy("crawled_at", "offer_seq")

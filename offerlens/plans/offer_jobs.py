@@ -35,7 +35,7 @@ def distinct_offers(raw: DataFrame, columns=None, key: str | None = None) -> Dat
     if columns is None:
         return raw.select(*OFFER_FIELDS).distinct()
     name = key or "_content"
-    out = raw.select(content_key().alias(name), *columns).dropDuplicates([name])
+    out = raw.select(content_key(raw).alias(name), *columns).dropDuplicates([name])
     return out if key else out.drop(name)
 
 

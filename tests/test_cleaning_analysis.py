@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from offerlens.functions.keys import content_key
 from offerlens.operators import analysis as A
 from offerlens.operators import cleaning as C
 from offerlens.operators import reports as R
@@ -36,6 +37,13 @@ def test_dedupe_treats_nulls_as_equal(spark):
     assert sorted(r.offer_seq for r in C.dedupe_exact(df).collect()) == [1, 3]
 
 
+def test_content_keys_tell_null_empty_and_order_apart(spark):
+    rows = [("a", None, ["x"]), (None, "a", ["x"]), ("a", "", ["x"]), ("", "a", ["x"]), ("a", "x", []), ("a", "x", None), ("a", None, ["x", None])]
+    rows += [("a", None, [None, "x"]), ("a", None, ["", "x"]), ("a", None, [None]), ("a", None, []), ("ax", None, []), (None, "ax", [])]
+    df = spark.createDataFrame(rows + rows, "p string, q string, r array<string>")
+    assert df.select(content_key(df, ["p", "q", "r"])).distinct().count() == len(rows)
+
+
 def test_contract_flags_come_from_each_row(spark):
     # Two identical CDI rows and one Freelance row: after deduplication each
     # remaining row carries its own flags.
