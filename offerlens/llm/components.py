@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.session import store_for_run
 
+#: The neighbours of a node are dealt to this many parts, as a node can be the centre of a large share of all edges.
+PARTS = 256
+
 
 def _with_smallest(edges: DataFrame) -> DataFrame:
     """Edges (a, b) with ``low``, the smallest of a and all its neighbours b."""
-    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
-    return edges.join(smallest, "a").select("a", "b", F.least("a", "m").alias("low"))
+    edges = edges.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    smallest = edges.groupBy("a", "part").agg(F.min("b").alias("m"))
+    smallest = smallest.withColumn("m", F.min("m").over(Window.partitionBy("a")))
+    return edges.join(smallest, ["a", "part"]).select("a", "b", F.least("a", "m").alias("low"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
