@@ -90,10 +90,11 @@ def fold_key(c: Column | str) -> Column:
     return F.lower(blank_to_null(c))
 
 
-def collapse_key(c: Column | str) -> Column:
-    """U+00A0 to space, white-space runs collapsed to one space, stripped, lower-cased.
+def collapse_spaces(c: Column | str) -> Column:
+    """Runs of white space become one space, and the ends are stripped; blank gives NULL."""
+    return blank_to_null(F.regexp_replace(col_of(c), rf"{WS}+", " "))
 
-    Blank gives NULL.
-    """
-    s = F.regexp_replace(F.translate(col_of(c), NBSP, " "), rf"{WS}+", " ")
-    return F.lower(blank_to_null(s))
+
+def collapse_key(c: Column | str) -> Column:
+    """The text of ``collapse_spaces``, lower-cased."""
+    return F.lower(collapse_spaces(c))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.operators import approx as X
+from offerlens.operators import companies, estimates
 from offerlens.operators import feed as FD
 from offerlens.operators.history import CurrentOffersTable
 from offerlens.plans.offer_jobs import distinct_offers
@@ -127,6 +128,15 @@ def pay_by_contract_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return FD.pay_by_contract_type(distinct_offers(raw_offers(spark, base_dir), columns))
 
 
+def company_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return companies.company_directory(raw_offers(spark, base_dir))
+
+
+def estimate_missing_salaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    current = FD.latest_per_url(raw_offers(spark, base_dir), ["job_category", "experience", "salary"])
+    return estimates.estimate_missing_salaries(current)
+
+
 # ---------------------------------------------------------------------------
 # Sketches
 # ---------------------------------------------------------------------------
