@@ -18,6 +18,9 @@ from offerlens.session import store_for_run
 
 SEED = 42
 
+#: The texts of one fingerprint are dealt to this many parts, so a large group of copies spreads over tasks.
+PARTS = 256
+
 
 def simhash(text: bytes | None, shingle_words: int) -> int:
     """The signed 64-bit fingerprint of a text.
@@ -88,10 +91,12 @@ def near_duplicates(
     prints = source.mapInArrow(
         functools.partial(_fingerprint_batches, shingle_words=shingle_words), "doc_id long, bits long"
     )
-    prints = store_for_run(prints, "fingerprints")
-    classes = prints.groupBy("bits").agg(F.min("doc_id").alias("id"))
+    prints = store_for_run(prints, "fingerprints").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)))
+    parts = prints.groupBy("bits", "part").agg(F.min("doc_id").alias("id"))
+    classes = parts.groupBy("bits").agg(F.min("id").alias("id"))
     groups = connected_components(linked_pairs(classes, max_bits, blocks))
     classes = classes.join(groups, classes["id"] == groups["node"], "left").select(
         "bits", F.coalesce("component", "id").alias("component_id")
     )
-    return prints.join(classes, "bits").select("doc_id", hex_digits(F.col("bits")).alias("fingerprint"), "component_id")
+    named = parts.select("bits", "part").join(classes, "bits")
+    return prints.join(named, ["bits", "part"]).select("doc_id", hex_digits(F.col("bits")).alias("fingerprint"), "component_id")
