@@ -68,20 +68,7 @@ def latest_per_url(raw: DataFrame, columns=None, partition: list[str] | None = N
 
 def current_offers(raw: DataFrame) -> DataFrame:
     """Current version of every offer URL, all feed columns copied from its latest line."""
-    out = latest_per_url(raw)
-    return out.select(*[c for c in ["job_url", "offer_seq", "crawled_at"] + list(OFFER_FIELDS) if c in out.columns])
-
-
-def merge_current_offers(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of feed lines into a current-offers table.
-
-    Keeping the latest line per URL is associative, commutative and
-    idempotent, so merging batches in any split or order, or the same batch
-    twice, gives the same table as one merge of all lines.
-    """
-    cols = ["job_url", "offer_seq", "crawled_at"] + [c for c in OFFER_FIELDS if c != "job_url"]
-    both = batch.select(*cols) if current is None else current.select(*cols).unionByName(batch.select(*cols))
-    return current_offers(both).select(*cols)
+    return latest_per_url(raw).select("job_url", "offer_seq", "crawled_at", *[c for c in OFFER_FIELDS if c != "job_url"])
 
 
 def weekly_new_offers(raw: DataFrame) -> DataFrame:

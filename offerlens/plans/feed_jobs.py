@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from offerlens.operators import approx as X
 from offerlens.operators import companies, estimates
 from offerlens.operators import feed as FD
-from offerlens.operators.history import CurrentOffersTable
+from offerlens.operators.current_table import merge_batch, read_current
 from offerlens.plans.offer_jobs import distinct_offers
 from offerlens.session import run_folder
 from offerlens.sources.tables import raw_offers
@@ -93,26 +93,12 @@ def offer_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_current_offers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the feed into a current-offers table in export-order batches.
-
-    The feed is split by ``offer_seq`` range into batches, each merged into
-    the stored table in turn (a new snapshot per merge), then the first batch
-    is merged again to show that a repeated merge changes nothing.
-    """
+    """Merge the feed into a current-offers table in two batches, as it would arrive over time."""
     raw = raw_offers(spark, base_dir)
-    table = CurrentOffersTable(spark, os.path.join(run_folder(spark, "upsert_current_offers"), "current"))
-    bounds = raw.agg(F.min("offer_seq"), F.max("offer_seq")).first()
-    if bounds[0] is None:
-        table.merge(raw)
-        return table.read()
-    lo, hi = int(bounds[0]), int(bounds[1])
-    mid = lo + (hi - lo) // 2
-    first = raw.where(F.col("offer_seq") <= mid)
-    second = raw.where(F.col("offer_seq") > mid)
-    table.merge(second)
-    table.merge(first)
-    table.merge(first)
-    return table.read()
+    table = os.path.join(run_folder(spark, "upsert_current_offers"), "current")
+    for half in (0, 1):
+        merge_batch(table, raw.where(F.pmod("offer_seq", F.lit(2)) == half))
+    return read_current(spark, table)
 
 
 def salary_by_skill(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 TABLES = ("search_config", "icon_fields", "listing_pages", "detail_pages", "raw_offers")
 
@@ -27,6 +29,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def stored_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """A table that earlier batches were written to, or None before the first one."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def raw_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "raw_offers")
 

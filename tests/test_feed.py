@@ -86,17 +86,6 @@ def test_late_lines_agree_with_a_global_running_max(spark, coalesce):
     assert got == want
 
 
-def test_merging_batches_in_any_order_gives_the_same_table(spark):
-    df = feed_rows(spark, ROWS)
-    a = df.where(F.col("offer_seq") < 20)
-    b = df.where(F.col("offer_seq") >= 20)
-    one = FD.merge_current_offers(None, df)
-    two = FD.merge_current_offers(FD.merge_current_offers(None, b), a)
-    again = FD.merge_current_offers(two, a)
-    rows = lambda d: sorted(map(tuple, d.select("job_url", "offer_seq").collect()))
-    assert rows(one) == rows(two) == rows(again) == [("hot", 39), ("u1", 102)]
-
-
 def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
     from offerlens.plans import feed_jobs
 
@@ -112,19 +101,16 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
-def test_current_offers_table_commits_and_ignores_uncommitted_snapshots(spark, tmp_path):
-    from offerlens.operators.history import CurrentOffersTable
+def test_current_offers_table_takes_batches_in_any_order_and_twice(spark, tmp_path):
+    from offerlens.operators.current_table import merge_batch, read_current
 
     df = feed_rows(spark, ROWS)
-    a = df.where(F.col("offer_seq") < 20)
-    b = df.where(F.col("offer_seq") >= 20)
-    table = CurrentOffersTable(spark, str(tmp_path / "current"))
-    assert table.merge(a) == 1
-    # A merge that died before its commit leaves a folder that readers ignore.
-    FD.merge_current_offers(None, b).write.parquet(str(tmp_path / "current" / "v=00000099"))
-    assert table.latest()[0] == 1
-    assert table.merge(b) == 2
-    first = sorted(map(tuple, table.read().select("job_url", "offer_seq").collect()))
-    table.merge(a)
-    again = sorted(map(tuple, table.read().select("job_url", "offer_seq").collect()))
-    assert first == again == [("hot", 39), ("u1", 102)]
+    early, late = df.where("offer_seq < 20"), df.where("offer_seq >= 20")
+    for name, batches in (("forward", [early, late]), ("backward", [late, early, early, late])):
+        table = str(tmp_path / name)
+        for batch in batches:
+            merge_batch(table, batch)
+        assert sorted(map(tuple, read_current(spark, table).select("job_url", "offer_seq").collect())) == [("hot", 39), ("u1", 102)]
+    stored = spark.read.parquet(table).count()
+    merge_batch(table, df)
+    assert spark.read.parquet(table).count() == stored
