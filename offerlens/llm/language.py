@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlens.llm.sampling import hashed_sample
+from offerlens.llm.sampling import hashed_sample_of_each
 from offerlens.llm.words import byte_grams
 from offerlens.session import store_for_run
 
@@ -52,11 +52,12 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def fit_profiles(labelled: DataFrame, sample_rows: int = 4000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Profiles:
-    """Profiles of the languages named in ``lang_col``, from about ``sample_rows`` labelled rows."""
+    """Profiles of the languages named in ``lang_col``, from about ``sample_rows`` rows of each."""
     rows = labelled.where(F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).cast("binary").alias("text")
     )
-    counts = hashed_sample(rows, "id", sample_rows).select("lang", "text").mapInArrow(_count_batches, "lang string, slot int, n long")
+    sample = hashed_sample_of_each(rows, "lang", "id", sample_rows)
+    counts = sample.select("lang", "text").mapInArrow(_count_batches, "lang string, slot int, n long")
     totals = counts.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(totals["lang"].unique())
     table = np.zeros((BUCKETS, len(languages) + 1), np.float64)

@@ -267,6 +267,19 @@ def test_language_uses_all_evidence(spark):
     assert all(0 < r.probability <= 1 for r in found)
 
 
+def test_rare_languages_are_known(spark):
+    # Made-up words; one language has 3 texts in 3,000.
+    rng = random.Random(9)
+    speak = lambda parts, k: " ".join("".join(rng.choices(parts, k=3)) for _ in range(k))
+    common, rare = ["ka", "lo", "mi", "tu"], ["жо", "ще", "ла", "ры"]
+    train = [(i, speak(common, 5), "xx") for i in range(3000)] + [(5000 + i, speak(rare, 200), "zz") for i in range(3)]
+    profiles = language.fit_profiles(spark.createDataFrame(train, "doc_id long, text string, lang string"), sample_rows=20)
+    assert profiles.languages == ["xx", "zz", language.UNKNOWN]
+    texts = [(1, speak(rare, 30), None, None), (2, speak(common, 30), None, None)]
+    found = language.identify_languages(spark.createDataFrame(texts, "id long, text string, declared string, host string"), profiles)
+    assert {r.id: r.language for r in found.collect()} == {1: "zz", 2: "xx"}
+
+
 def test_quality_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     scores = quality.fit_quality(docs.where("doc_id % 4 != 2"))
