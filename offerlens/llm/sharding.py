@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,9 @@ def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
     """The end of each shard when the largest of ``shards`` contiguous shards is as small as can be.
 
     Binary search finds the smallest capacity at which filling shards one
-    after the other needs no more than ``shards`` of them.
+    after the other needs no more than ``shards`` of them.  Of all cuts that
+    keep to it, those with the least sum of squared sizes are taken, so one
+    very large group leaves the other shards even.
     """
     if not any(sizes):
         return []
@@ -43,7 +46,55 @@ def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
             high = middle
         else:
             low = middle + 1
-    return greedy_cuts(ends, low)
+    return even_cuts(sizes, shards, low)
+
+
+def even_cuts(sizes: list[int], shards: int, capacity: int) -> list[int]:
+    """The ends of up to ``shards`` shards within ``capacity`` whose squared sizes have the least sum."""
+    n = len(sizes)
+    totals = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    # Each cut lies between where filling from the back and from the front would put it.
+    latest, earliest = [0], [n]
+    for _ in range(shards):
+        latest.append(int(np.searchsorted(totals, totals[latest[-1]] + capacity, "right")) - 1)
+        earliest.append(int(np.searchsorted(totals, totals[earliest[-1]] - capacity)))
+    earliest = [0, *earliest[-2:0:-1], n]
+    cost, choices = np.zeros(1), []
+    for i in range(1, shards + 1):
+        starts = totals[earliest[i - 1] : latest[i - 1] + 1]
+        cost, best = _best_starts(cost, starts, totals[earliest[i] : latest[i] + 1], capacity)
+        choices.append(best)
+    cuts = [n]
+    for i in range(shards, 1, -1):
+        cuts.append(earliest[i - 1] + int(choices[i - 1][cuts[-1] - earliest[i]]))
+    cuts.reverse()
+    return [cut for before, cut in zip([0, *cuts], cuts) if totals[cut] > totals[before]]
+
+
+def _best_starts(cost: np.ndarray, starts: np.ndarray, ends: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each end of a shard, the least cost up to there and the place in ``starts`` that gives it.
+
+    The best start never moves back as the end moves on.  So every second end
+    is searched only between the starts of its neighbours, found before it.
+    """
+    n = len(ends)
+    best = np.zeros(n + 2, np.int64)
+    best[n + 1] = len(starts) - 1
+    least = np.zeros(n + 2)
+    step = 1 << (n.bit_length() - 1)
+    while step:
+        rows = np.arange(step, n + 1, 2 * step)
+        low = best[rows - step]
+        counts = best[np.minimum(rows + step, n + 1)] - low + 1
+        first = np.cumsum(counts) - counts
+        at = np.arange(counts.sum()) + np.repeat(low - first, counts)
+        size = np.repeat(ends[rows - 1], counts) - starts[at]
+        costs = np.where((size >= 0) & (size <= capacity), cost[at] + (size / capacity) ** 2, np.inf)
+        least[rows] = np.minimum.reduceat(costs, first)
+        hits = np.flatnonzero(costs == np.repeat(least[rows], counts))
+        best[rows] = at[hits[np.searchsorted(hits, first)]]
+        step //= 2
+    return least[1:-1], best[1:-1]
 
 
 def text_size(text: Column) -> Column:

@@ -191,6 +191,30 @@ def test_cuts_are_the_best_contiguous_ones():
         assert max([sum(sizes[a:b]) for a, b in zip(cuts, cuts[1:])], default=0) == best(sizes, 3)
 
 
+def test_one_large_group_leaves_the_other_shards_even():
+    def shard_sizes(sizes, shards):
+        cuts = [0, *sharding.minimax_cuts(sizes, shards)]
+        return [sum(sizes[a:b]) for a, b in zip(cuts, cuts[1:])]
+
+    assert sorted(shard_sizes([1, 1, 1, 1, 4, 1, 1, 1, 1], 8)) == [1, 1, 1, 1, 1, 1, 2, 4]
+    for place in (0, 30_000, 65_535):
+        sizes = [10] * 65_536
+        sizes[place] = 300_000
+        largest, *others = sorted(shard_sizes(sizes, 8), reverse=True)
+        assert len(others) == 7 and largest < 310_000 and min(others) > 75_000 and max(others) < 125_000
+
+    def least_squares(sizes, shards, most):
+        if shards == 1:
+            return sum(sizes) ** 2 if sum(sizes) <= most else float("inf")
+        return min(sum(sizes[:i]) ** 2 + least_squares(sizes[i:], shards - 1, most) for i in range(len(sizes) + 1) if sum(sizes[:i]) <= most)
+
+    rng = random.Random(7)
+    for _ in range(100):
+        sizes = [rng.choice([0, 1, 5, rng.randint(1, 60)]) for _ in range(rng.randint(1, 9))]
+        found = shard_sizes(sizes, 4)
+        assert sum(s * s for s in found) == least_squares(sizes, 4, max(found, default=0))
+
+
 def plain_spans(text):
     luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(map(int, str(2 * int(c)))) for i, c in enumerate(reversed(d))) % 10 == 0
     digits = lambda t: re.sub("[^0-9]", "", t)
