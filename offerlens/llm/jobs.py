@@ -20,9 +20,6 @@ URL_RULES = {
     "com/fr/": "allow",
     "com/de/": "block",
 }
-#: Hosts known for spam, blocked where no rule says otherwise.
-BLOCKED_HOSTS = ("cheap-pills.example.com/", "spam-farm.example.org/")
-
 SHARDS = 8
 
 
@@ -94,4 +91,4 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the crawl may keep each page, by its address."""
-    return url_rules.judge_urls(read_table(spark, folder, "pages"), URL_RULES, BLOCKED_HOSTS)
+    return url_rules.judge_urls(read_table(spark, folder, "pages"), URL_RULES, url_rules.blocked_domains())

@@ -6,6 +6,7 @@ import functools
 import os
 import uuid
 from collections.abc import Iterable, Iterator
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -58,16 +59,24 @@ class DigestIndex:
         return flags
 
 
+def blocked_domains() -> list[str]:
+    """The entries of ``blocked_domains.txt``, which describes their form."""
+    lines = resources.files("offerlens.llm").joinpath("blocked_domains.txt").read_text("utf-8").splitlines()
+    entries = [line.strip() for line in lines if line.strip() and not line.startswith("#")]
+    return [entry if "/" in entry else f"{entry}/" for entry in entries]
+
+
 def fitting_entries(host: str, path: str, lengths: list[int]) -> list[str]:
     """Every entry that could fit an address, the longest first.
 
     An entry is a host and the start of a path.  It fits its host and all
-    subdomains; ``lengths`` are the path lengths that entries have.
+    subdomains; ``name.*`` as its host fits ``name`` under any suffix.
+    ``lengths`` are the path lengths that entries have.
     """
     if not host:
         return []
     labels = host.split(".")
-    hosts = [".".join(labels[i:]) for i in range(len(labels))]
+    hosts = [".".join(labels[i:]) for i in range(len(labels))] + [f"{label}.*" for label in labels[:-1]]
     return sorted((h + path[:n] for h in hosts for n in lengths if n <= len(path)), key=len, reverse=True)
 
 
@@ -104,7 +113,8 @@ def judge_urls(
     ``rules`` maps an entry such as ``example.org/es/`` (host and start of the
     path) to ``allow`` or ``block``; the longest that fits decides.  Without
     one, ``rule`` is null and the page is blocked if an entry of ``blocked``
-    fits it, else allowed.  A missing URL or one without ``://`` has an empty
+    fits it, else allowed.  The host ``name.*`` stands for ``name`` under any
+    suffix.  A missing URL or one without ``://`` has an empty
     host and path and fits nothing.  Repeated rows stay.
 
     The entries are sorted on the driver and go to the executors once, as

@@ -104,6 +104,15 @@ def test_urls_match_plain_rules(spark):
     assert {r[0]: tuple(r)[1:] for r in found} == {i: plain_verdict(u) for i, u in enumerate(urls)}
 
 
+def test_listed_domains_are_blocked_under_every_suffix(spark):
+    hosts = ["m.casino-win.example.com", "free-bets.example.net", "ads-track.co.uk", "ADULT-X.com", "spam-farm.example.net", "www.cheap-pills.example.com"]
+    hosts += ["spam-farm.example.org", "casino-winners.example.com", "win.example.com"]
+    rows = [(i, f"https://{host}/a/b") for i, host in enumerate(hosts)]
+    found = url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), {"org/": "allow"}, url_rules.blocked_domains()).collect()
+    assert [r.verdict for r in sorted(found)] == ["block"] * 6 + ["allow"] * 3
+    assert [r.rule for r in sorted(found)] == [None] * 6 + ["org/", None, None]
+
+
 def test_equal_digests_are_told_apart_by_their_strings(tmp_path, monkeypatch):
     monkeypatch.setattr(url_rules.xxhash, "xxh64_intdigest", lambda value: len(value))
     files = {p: str(tmp_path / f"{p}.npy") for p in url_rules.DigestIndex.PARTS}
