@@ -40,8 +40,9 @@ IMPLIED_END = {
     "tr": ({"tr"}, {"table"}),
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"})),
     "a": ({"a"}, {"td", "th", "table"}),
-    "body": ({"head"}, set()),
 }
+#: What may stand in a head; any other tag and any text end it.
+IN_HEAD = frozenset("head base link meta title noscript noframes style script template".split())
 #: An end tag never closes elements outside the cell or table it stands in.
 WALLS = frozenset(("td", "th", "caption", "table"))
 #: Deeper elements stay at this depth, as browsers do it, so rendering needs no deep recursion.
@@ -90,6 +91,8 @@ def build_tree(source: str) -> Node:
     while at < len(source):
         m = TOKEN.match(source, at)
         at = m.end()
+        while stack[-1].tag == "head" and (m[4].strip(" \t\n\r\f") if m[4] else m[2] and not m[1] and m[2].lower() not in IN_HEAD):
+            stack.pop()
         if m[4]:
             stack[-1].children.append(html.unescape(m[4]))
             continue

@@ -62,6 +62,8 @@ def test_components_of_paths_stars_and_loops(spark):
         ("<table>stray<td>x<td>y</table>", "stray\nx  y"),
         ("<head><title>t</title></head><script>'</p>'</script><p hidden>h</p><p style='display: none'>h</p>v<!-- c -->w", "vw"),
         ("<details><summary>s</summary>closed</details><details open><summary>s</summary>open</details>", "s\ns\nopen"),
+        ("<head><title>t</title><p>text", "text"),
+        ("<html><head><head>\n<meta charset=utf-8><style>s</style>text <b>bold</b><body>more", "text bold\nmore"),
         ("<pre>a\n  b</pre>&eacute; &lt;", "a\n  b\n\né <"),
         ("a </span> b </p> c < d", "a b c < d"),
         ("", ""),
