@@ -47,7 +47,7 @@ IN_HEAD = frozenset("head base link meta title noscript noframes style script te
 WALLS = frozenset(("td", "th", "caption", "table"))
 #: Deeper elements stay at this depth, as browsers do it, so rendering needs no deep recursion.
 MAX_DEPTH = 200
-#: Wider cells don't widen their column.
+#: Wider cells don't widen their column; the cells after them go to the next line.
 MAX_COLUMN = 60
 
 
@@ -66,6 +66,11 @@ class Node:
             or HIDING_STYLE.search(self.attributes.get("style", "")) is not None
         )
 
+    @property
+    def closed(self) -> bool:
+        """Whether only the summary shows."""
+        return self.tag == "details" and "open" not in self.attributes
+
 
 def _attributes(text: str) -> dict[str, str]:
     found: dict[str, str] = {}
@@ -74,49 +79,73 @@ def _attributes(text: str) -> dict[str, str]:
     return found
 
 
-def _close(stack: list[Node], tags, walls=frozenset()) -> None:
-    """Close the innermost open element among ``tags`` that no wall shields, and all within it."""
-    for i in range(len(stack) - 1, 0, -1):
-        if stack[i].tag in tags:
-            del stack[i:]
-            return
-        if stack[i].tag in walls:
-            return
+class OpenElements:
+    """The elements that are still open, outermost first, with the places of each tag."""
+
+    def __init__(self, root: Node) -> None:
+        self.nodes = [root]
+        self.places: dict[str, list[int]] = {}
+
+    def innermost(self, tags) -> int:
+        last = 0
+        for tag in tags:
+            if (places := self.places.get(tag)) and places[-1] > last:
+                last = places[-1]
+        return last
+
+    def open(self, node: Node) -> None:
+        """Open ``node``; past the depth limit its content joins what stands around it, unless it is hidden."""
+        parent = self.nodes[-1]
+        if len(self.nodes) >= MAX_DEPTH and not node.hidden and not node.closed:
+            around = self.nodes[-2] if node.tag == "summary" and parent.closed else parent
+            node = Node(node.tag, node.attributes, around.children)
+        self.places.setdefault(node.tag, []).append(len(self.nodes))
+        self.nodes.append(node)
+
+    def close(self, tags, walls=frozenset()) -> bool:
+        """Close the innermost open element among ``tags`` that no wall shields, and all within it."""
+        at = self.innermost(tags)
+        if not at or at < self.innermost(walls):
+            return False
+        if at >= MAX_DEPTH and (self.nodes[at].tag in BLOCK or self.nodes[at].tag in ("td", "th")):
+            self.nodes[at].children.append(Node("div"))  # sets what follows apart
+        for node in self.nodes[at:]:
+            self.places[node.tag].pop()
+        del self.nodes[at:]
+        return True
 
 
 def build_tree(source: str) -> Node:
     """A tree of the page's elements, with the end tags that HTML lets authors leave out."""
     root = Node("#page")
-    stack, at = [root], 0
+    stack, at = OpenElements(root), 0
     while at < len(source):
         m = TOKEN.match(source, at)
         at = m.end()
-        while stack[-1].tag == "head" and (m[4].strip(" \t\n\r\f") if m[4] else m[2] and not m[1] and m[2].lower() not in IN_HEAD):
-            stack.pop()
+        while stack.nodes[-1].tag == "head" and (m[4].strip(" \t\n\r\f") if m[4] else m[2] and not m[1] and m[2].lower() not in IN_HEAD):
+            stack.close({"head"})
         if m[4]:
-            stack[-1].children.append(html.unescape(m[4]))
+            stack.nodes[-1].children.append(html.unescape(m[4]))
             continue
         if not m[2]:
             continue
         tag = m[2].lower()
         if m[1]:
             if tag != "br":
-                _close(stack, {tag}, WALLS - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else {"table"} - {tag})
+                stack.close({tag}, WALLS - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else {"table"} - {tag})
                 continue
         elif tag in IMPLIED_END:
             ends, walls = IMPLIED_END[tag]
-            while any(n.tag in ends for n in stack[1:]):
-                before = len(stack)
-                _close(stack, ends, walls)
-                if len(stack) == before:
-                    break
+            while stack.close(ends, walls):
+                pass
         if tag in BLOCK and tag not in ("body", "option", "optgroup"):
-            _close(stack, {"p"}, WALLS)
-        if tag in ("td", "th") and stack[-1].tag in ("table", "thead", "tbody", "tfoot") and len(stack) < MAX_DEPTH:
-            stack[-1].children.append(Node("tr"))
-            stack.append(stack[-1].children[-1])
+            stack.close({"p"}, WALLS)
+        if tag in ("td", "th") and stack.nodes[-1].tag in ("table", "thead", "tbody", "tfoot"):
+            row = Node("tr")
+            stack.nodes[-1].children.append(row)
+            stack.open(row)
         node = Node(tag, _attributes(m[3]) if m[3] else {})
-        stack[-1].children.append(node)
+        stack.nodes[-1].children.append(node)
         if tag in VOID:
             continue
         if tag in RAW:
@@ -124,8 +153,8 @@ def build_tree(source: str) -> Node:
             raw = source[at : end.start() if end else len(source)]
             node.children.append(html.unescape(raw) if tag == "textarea" else raw)
             at = end.end() if end else len(source)
-        elif len(stack) < MAX_DEPTH:
-            stack.append(node)
+        else:
+            stack.open(node)
     return root
 
 
@@ -176,14 +205,13 @@ class Page:
 def _render(node: Node, page: Page, kept: bool = False) -> None:
     """Write the visible text below ``node``; ``kept`` keeps its white space."""
     number = int(node.attributes.get("start", "")) if re.fullmatch(r"-?\d{1,9}", node.attributes.get("start", "")) else 1
-    closed = node.tag == "details" and "open" not in node.attributes
     for child in node.children:
         if isinstance(child, str):
-            if not closed:
+            if not node.closed:
                 page.text(child, kept)
             continue
         tag = child.tag
-        if child.hidden or (closed and tag != "summary"):
+        if child.hidden or (node.closed and tag != "summary"):
             continue
         if tag == "br":
             page.end_line(force=True)
@@ -256,7 +284,7 @@ def _table_lines(table: Node) -> list[str]:
             across, down = (_number(cell, "colspan"), _number(cell, "rowspan")) if isinstance(cell, Node) else (1, 1)
             taken |= {c: down - 1 for c in range(column, column + across) if down > 1}
             if across == 1:
-                widths[column] = max([widths.get(column, 0), *(len(x) for x in lines if len(x) <= MAX_COLUMN)])
+                widths[column] = max([widths.get(column, 0), *(min(len(x), MAX_COLUMN) for x in lines)])
             column += across
         rows.append(cells)
     starts, at = {}, 0
@@ -269,7 +297,10 @@ def _table_lines(table: Node) -> list[str]:
             line = ""
             for column, lines in cells:
                 if i < len(lines) and lines[i]:
-                    line = (line + "  " if line else "").ljust(starts[column]) + lines[i]
+                    if line and len(line) + 2 > starts[column]:
+                        out.append(line)
+                        line = ""
+                    line = line.ljust(starts[column]) + lines[i]
             out.append(line)
     return out
 

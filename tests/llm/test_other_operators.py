@@ -74,6 +74,19 @@ def test_visible_text(page, text):
     assert visible_text(page) == text
 
 
+def test_hidden_text_stays_hidden_at_any_depth():
+    deep = "<div>" * 300
+    assert visible_text(f"{deep}a<span hidden><b>h</b><i hidden>h</i>h</span>b") == "ab"
+    assert visible_text(f"<div hidden>{deep}h{'</div>' * 300}h</div>a") == "a"
+    assert visible_text(f"{deep}<details><summary>s</summary>h</details>a").split() == ["s", "a"]
+
+
+def test_cells_after_a_long_one_stay_in_their_column():
+    long = "word " * 20 + "end"
+    lines = visible_text(f"<table><tr><td>{long}<td>x<tr><td>short<td>y</table>").split("\n")
+    assert lines[0] == long and [line.index(c) for line, c in zip(lines[1:], "xy")] == [62, 62]
+
+
 @pytest.mark.parametrize("piece", ['<a "', "<a ", "<div>", "<", "<table><tr><td>", "<ul><li>", "<p>a<b>"])
 def test_broken_pages_keep_their_text(spark, piece):
     assert visible_text(piece * 5000 + '">last').rstrip().endswith("last")
