@@ -6,10 +6,12 @@ and ``labels`` as Parquet tables.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import decontamination, language, mixing, neighbours, personal_data, quality, rendering, sharding, simhash, url_rules
+from offerlens.llm import compression, decontamination, language, mixing, neighbours, personal_data, quality, rendering, sharding, simhash, url_rules
 from offerlens.sources.tables import read_table
 
 #: Language sections of the example hosts that the crawl takes or leaves.
@@ -92,3 +94,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the crawl may keep each page, by its address."""
     return url_rules.judge_urls(read_table(spark, folder, "pages"), URL_RULES, url_rules.blocked_domains())
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of the embeddings, with their errors and a digest of the codebooks."""
+    coded, books = compression.compress_vectors(read_table(spark, folder, "embeddings"), parts=4, entries=256, rounds=4, scale=1024)
+    numbers = ",".join(str(x) for book in books for x in book.ravel().tolist())
+    digits = F.transform("codes", lambda code: F.lpad(F.lower(F.hex(code)), 2, "0"))
+    return compression.with_label_errors(coded).select(
+        F.col("id").alias("vec_id"),
+        F.array_join(digits, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
