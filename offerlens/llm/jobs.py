@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.llm import compression, decontamination, language, mixing, neighbours, personal_data, quality, rendering, sharding, simhash, url_rules
+from offerlens.llm import compression, decontamination, language, mixing, neighbours, personal_data, quality, rendering, set_join, sharding, simhash, url_rules
 from offerlens.sources.tables import read_table
 
 #: Language sections of the example hosts that the crawl takes or leaves.
@@ -96,6 +96,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_rules.judge_urls(read_table(spark, folder, "pages"), URL_RULES, url_rules.blocked_domains())
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of three-word shingles and group of similar sets of each document."""
+    return set_join.similar_sets(read_table(spark, folder, "documents"), shingle_words=3, percent=90)
+
+
 def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Four-byte codes of the embeddings, with their errors and a digest of the codebooks."""
     coded, books = compression.compress_vectors(read_table(spark, folder, "embeddings"), parts=4, entries=256, rounds=4, scale=1024)
