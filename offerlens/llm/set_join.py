@@ -16,14 +16,18 @@ from offerlens.llm.words import WordHashes, gram_hashes, mixed, spaced_words
 from offerlens.session import store_for_run
 
 #: Shingles are counted in this many buckets, so the counts have a fixed size whatever the corpus.
-BUCKETS = 1 << 20
+BUCKETS = 1 << 18
 
 #: Shared shingles among the rarest ones that make a pair worth comparing.
 MATCHES = 3
 
-#: Blocks of positions in an index list.
+#: Index lists with more entries than this are cut into blocks of positions.
+SHORT_LIST = 64
 BLOCKS = 4
 
+#: Columns that hold the parity sketch of a set, 64 bits each.
+SKETCH = ("s0", "s1", "s2", "s3")
+
 #: Documents with one set are dealt to this many parts, so a large group of copies spreads over tasks.
 PARTS = 256
 
@@ -51,6 +55,15 @@ def _signed(values) -> pa.Array:
     return pa.array(np.asarray(values, np.uint64).view(np.int64))
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether the number of shingles in each of 256 groups is odd.
+
+    Two sketches never differ in more bits than the sets differ in shingles.
+    """
+    odd = np.bincount((shingles & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _count_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(BUCKETS, np.int64)
     for _, sets in _sets(batches, size):
@@ -72,10 +85,11 @@ def shingle_ranks(texts: DataFrame, size: int) -> np.ndarray:
 def _index_batches(batches: Iterator[pa.RecordBatch], size: int, ranks: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
     """The size and a hash of each document's set, and its rarest shingles in a common order."""
     for batch, sets in _sets(batches, size):
-        sizes, hashes, rare = [], [], []
+        sizes, hashes, rare, sketches = [], [], [], []
         for shingles in sets:
             n = len(shingles)
             sizes.append(n)
+            sketches.append(parity_sketch(shingles))
             hashes.append(np.bitwise_xor.reduce(mixed(shingles + np.uint64(n)), initial=np.uint64(0)))
             keep = n - -(-percent * n // 100) + MATCHES if n * (100 - percent) >= percent else 0
             rare.append(shingles[np.lexsort((shingles, ranks[_bucket_of(shingles)]))[:keep]].view(np.int64))
@@ -85,6 +99,7 @@ def _index_batches(batches: Iterator[pa.RecordBatch], size: int, ranks: np.ndarr
                 "size": pa.array(np.array(sizes, np.int64)),
                 "hash": _signed(hashes),
                 "rare": pa.array(rare, pa.list_(pa.int64())),
+                **{name: pa.array(bits) for name, bits in zip(SKETCH, np.array(sketches, np.int64).reshape(-1, 4).T)},
             }
         )
 
@@ -134,10 +149,10 @@ def leader_pairs(lists: DataFrame) -> DataFrame:
 def open_pairs(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents from different ``component``s that may still be similar enough.
 
-    Two sets that share ``percent`` of their union differ in few shingles, so their first shared shingles
-    stand near the start of both.  The lists are cut into blocks by size and position, and a set is joined only with
-    the blocks where the two positions can be small enough together.  Within a list the largest component
-    is never joined with itself.
+    Two sets that share ``percent`` of their union differ in few shingles.  So their first shared shingles
+    stand near the start of both, and their sketches differ in few bits.  Long lists are cut into blocks by
+    position, and a set skips the blocks where the two positions would be too large together.  Within a long
+    list the largest component is never joined with itself.
     """
     ratio = math.log(100 / percent)
     unlike = (100 - percent) / (100 + percent)
@@ -147,32 +162,40 @@ def open_pairs(lists: DataFrame, percent: int) -> DataFrame:
         return F.floor(2 * unlike * F.exp((group + 2) * ratio)) + 2 * MATCHES
 
     def block(group: Column) -> Column:
-        return F.floor(F.col("place") * BLOCKS / reach(group))
+        return F.floor(F.col("place") * F.col("blocks") / reach(group))
 
     counts = lists.groupBy("shingle", "component").count()
-    main = counts.groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("components"))
-    entries = lists.join(main.where("components > 1"), "shingle").withColumn("in_main", F.col("component") == F.col("main"))
+    main = counts.groupBy("shingle").agg(
+        F.max(F.struct("count", "component"))["component"].alias("main"),
+        F.count("*").alias("components"),
+        F.when(F.sum("count") > SHORT_LIST, BLOCKS).otherwise(1).alias("blocks"),
+    )
+    entries = lists.join(main.where("components > 1").drop("components"), "shingle")
+    entries = entries.withColumn("in_main", (F.col("component") == F.col("main")) & (F.col("blocks") > 1)).drop("main")
     entries = entries.withColumn("group", F.floor(F.log("size") / ratio))
 
     own = F.col("group")
-    partner_main = F.explode(F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
+    either = ~F.col("in_main") & (F.col("blocks") > 1)
+    partner_main = F.explode(F.when(either, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False))))
     smaller = entries.withColumn("partner_main", partner_main)
-    smaller = smaller.withColumn("block", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), BLOCKS - block(own)))))
+    smaller = smaller.withColumn("block", F.explode(F.sequence(F.lit(0), F.least(F.col("blocks") - 1, F.col("blocks") - block(own)))))
     larger = entries.select("*", F.explode(F.array(own, own - 1)).alias("met"))
     larger = larger.select(
         "shingle",
         F.col("met").alias("group"),
         F.col("in_main").alias("partner_main"),
         block(F.col("met")).alias("block"),
-        *[F.col(c).alias(f"{c}2") for c in ("id", "size", "place", "component")],
+        *[F.col(c).alias(f"{c}2") for c in ("id", "size", "place", "component", *SKETCH)],
     )
     total = F.col("size") + F.col("size2")
     needed = F.ceil(percent * total / (100 + percent))
+    apart = functools.reduce(Column.__add__, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}2"))) for c in SKETCH])
     match = (
         (F.struct("size", "id") < F.struct("size2", "id2"))
         & (F.col("component") != F.col("component2"))
         & (F.col("size") * 100 >= F.col("size2") * percent)
         & (F.col("place") + F.col("place2") <= total - 2 * needed + 2 * (MATCHES - 1))
+        & (apart <= total - 2 * needed)
     )
     found = smaller.join(larger, ["shingle", "group", "partner_main", "block"]).where(match)
     found = found.groupBy(F.col("id").alias("a"), F.col("id2").alias("b")).count()
@@ -196,18 +219,19 @@ def similar_sets(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     index = functools.partial(_index_batches, size=shingle_words, ranks=shingle_ranks(texts, shingle_words), percent=percent)
-    rows = store_for_run(texts.mapInArrow(index, "doc_id long, size long, hash long, rare array<long>"), "shingle-sets")
+    rows = store_for_run(texts.mapInArrow(index, f"doc_id long, size long, hash long, rare array<long>, {', '.join(f'{c} long' for c in SKETCH)}"), "shingle-sets")
 
-    names = rows.select("doc_id", "size", "hash", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part"))
-    parts = names.groupBy("size", "hash", "part").agg(F.min("doc_id").alias("id"))
-    classes = store_for_run(parts.groupBy("size", "hash").agg(F.min("id").alias("id")), "set-classes")
+    sketch = [F.max(c).alias(c) for c in SKETCH]  # equal sets have equal sketches
+    names = rows.select("doc_id", "size", "hash", *SKETCH, F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part"))
+    parts = names.groupBy("size", "hash", "part").agg(F.min("doc_id").alias("id"), *sketch)
+    classes = store_for_run(parts.groupBy("size", "hash").agg(F.min("id").alias("id"), *sketch), "set-classes")
 
     # A list of one entry links nothing, and most lists are such.
     entries = rows.select("size", "hash", F.posexplode("rare").alias("place", "shingle"))
     lengths = entries.groupBy("shingle").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
     shared = store_for_run(lengths.where("low != high").select("shingle"), "shared-shingles")
     lists = entries.join(shared, "shingle", "left_semi").distinct().join(classes, ["size", "hash"])
-    lists = store_for_run(lists.select("shingle", "id", "size", "place"), "index-lists")
+    lists = store_for_run(lists.select("shingle", "id", "size", "place", *SKETCH), "index-lists")
 
     first = linked_pairs(leader_pairs(lists), texts, shingle_words, percent)
     known = connected_components(first).withColumnRenamed("node", "id")
