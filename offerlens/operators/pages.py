@@ -187,9 +187,16 @@ def search_url_of(url: Column | str) -> Column:
     return percent_decoded(without_page)
 
 
+#: The escapes of one character in UTF-8.
+ESCAPED_CHARACTER = (
+    "%[0-7]h|%(?:c[2-9a-f]|dh)T|%e0%[ab]hT|%e[1-9a-cef]TT|%ed%[89]hT|%f0%[9ab]hTT|%f[1-3]TTT|%f4%8hTT"
+).replace("T", "%[89ab]h").replace("h", "[0-9a-f]")
+
+
 def percent_decoded(url: Column | str) -> Column:
-    """The URL with its valid escapes decoded; '+' and a lone '%' stay."""
-    return F.try_url_decode(F.regexp_replace(F.regexp_replace(url, r"%(?![0-9A-Fa-f]{2})", "%25"), r"\+", "%2B"))
+    """The URL with its valid escapes decoded; '+' and escapes that are no UTF-8, such as ``%E9`` alone, stay."""
+    kept = F.regexp_replace(url, rf"(?i)\G((?:{ESCAPED_CHARACTER}|[^%])*+)%", "$1%25")
+    return F.try_url_decode(F.regexp_replace(kept, r"\+", "%2B"))
 
 
 # ---------------------------------------------------------------------------

@@ -257,7 +257,7 @@ def test_next_page_bumps_only_first_page_parameter(spark):
 
 def test_page_cut_inside_a_tag_drops_the_partial_tag():
     root = parse('<div><span class="a">val</span><div cl')
-    assert [(n.tag, n.texts()) for n in root.elements()] == [("div", []), ("span", ["val"])]
+    assert [(n.tag, n.texts()) for n in select(root, "body")[0].elements()] == [("div", []), ("span", ["val"])]
 
 
 def test_next_crawl_lists_urls_without_a_good_fetch(spark):
@@ -276,3 +276,9 @@ def test_next_crawl_lists_urls_without_a_good_fetch(spark):
         ("offer", "/o/c"): (2, 503),
         ("offer", "/o/d"): (0, None),
     }
+
+
+def test_only_valid_escapes_are_decoded(spark):
+    urls = {"a%C3%A9": "aé", "a%E9": "a%E9", "a%E8": "a%E8", "%C3%A9%E9%41+%": "é%E9A+%", "%F0%9F%98%80": "😀", "%ED%A0%80": "%ED%A0%80"}
+    rows = spark.createDataFrame([(u,) for u in urls], "url string").select("url", P.percent_decoded("url").alias("plain")).collect()
+    assert {r.url: r.plain for r in rows} == urls
