@@ -50,3 +50,9 @@ def epoch_micros(c: Column | str) -> Column:
 def utc_instant(c: Column | str) -> Column:
     """A zone-less UTC wall-clock timestamp as an instant (``TIMESTAMP``), e.g. for watermarks."""
     return F.timestamp_micros(epoch_micros(c))
+
+
+def zoneless(c: Column | str) -> Column:
+    """An instant as a UTC wall-clock timestamp without zone, whatever the session zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col_of(c)), epoch)

@@ -7,6 +7,7 @@ raw text; stripping, labelling, pivoting and typing are Spark expressions.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from urllib.parse import urljoin
 
@@ -115,6 +116,26 @@ def detail_fragments(html: str) -> dict:
     }
 
 
+def layout(html: str) -> tuple[str, int]:
+    """A digest of the page's layout, and how many different paths of elements it has.
+
+    A path leads from ``html`` down to an element and names each element by its tag and its set of classes.
+    What stands inside a description is left out.
+    """
+    paths: set[bytes] = set()
+    stack = [(node, b"") for node in parse(html).children]
+    while stack:
+        node, above = stack.pop()
+        if not isinstance(node, Node):
+            continue
+        name = "\0".join([node.tag, *sorted(node.classes)])
+        path = hashlib.blake2b(above + name.encode(errors="surrogatepass"), digest_size=16).digest()
+        paths.add(path)
+        if not (node.tag == "div" and {"html-renderer", "prose-content"} <= node.classes):
+            stack.extend((child, path) for child in node.children)
+    return hashlib.sha256(b"".join(sorted(paths))).hexdigest(), len(paths)
+
+
 # ---------------------------------------------------------------------------
 # Arrow batch drivers, run by ``mapInArrow`` on the executors
 # ---------------------------------------------------------------------------
@@ -200,3 +221,14 @@ def detail_batches(batches, keep):
             else:
                 arrays.append(pa.array(cols[k], pa.string()))
         yield pa.RecordBatch.from_arrays(arrays, names=list(keep) + list(cols))
+
+
+def layout_batches(batches):
+    """The layout of each page, next to its id and fetch time."""
+    import pyarrow as pa
+
+    for batch in batches:
+        found = [layout(html) for html in batch.column("html").to_pylist()]
+        layouts, paths = [digest for digest, _ in found], [count for _, count in found]
+        arrays = [batch.column("page_id"), batch.column("fetched_at"), pa.array(layouts, pa.string()), pa.array(paths, pa.int64())]
+        yield pa.RecordBatch.from_arrays(arrays, names=["page_id", "fetched_at", "layout", "paths"])

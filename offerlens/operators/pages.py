@@ -116,6 +116,13 @@ def parse_details(pages: DataFrame, keep=("page_id", "crawl_id", "url", "status"
     return pages.select(*cols).mapInArrow(fn, schema)
 
 
+def parse_layouts(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``fetched_at``, and the ``layout`` of each page with its number of ``paths``."""
+    fetched = pages.schema["fetched_at"].dataType.simpleString()
+    schema = f"page_id long, fetched_at {fetched}, layout string, paths long"
+    return pages.select("page_id", "fetched_at", "html").mapInArrow(PF.layout_batches, schema)
+
+
 # ---------------------------------------------------------------------------
 # Search-result pages
 # ---------------------------------------------------------------------------

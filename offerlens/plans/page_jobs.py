@@ -169,3 +169,14 @@ def plan_next_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every URL the crawler still has to fetch, from all stored crawl runs."""
     searches = build_search_grid(TB.search_config(spark, base_dir))
     return CA.plan_next_crawl(searches, TB.listing_pages(spark, base_dir), TB.detail_pages(spark, base_dir))
+
+
+def offer_rank_at_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The card position of each fetched offer in the latest earlier result page."""
+    links = store_for_run(P.offer_links(_usable_listings(spark, base_dir)), "offer-links")
+    return CA.offer_rank_at_fetch(links, TB.detail_pages(spark, base_dir))
+
+
+def page_layout_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable stored offer pages grouped by their layout."""
+    return CA.page_layout_groups(P.parse_layouts(P.usable_with_html(TB.detail_pages(spark, base_dir))))
