@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,17 +87,30 @@ def _compared_columns(df: DataFrame, order_col: str) -> list[str]:
     return [c for c in df.columns if c != order_col and c not in LINE_COLUMNS]
 
 
+def _stored_place(df: DataFrame) -> Column | None:
+    """A hash of the file and row number of each line, or None if ``df`` isn't read from Parquet files."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    try:
+        df.select(place)
+    except AnalysisException:
+        return None
+    return place
+
+
 def _first_lines(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """The line with the smallest order value for each distinct content of ``keys``.
 
-    Content is compared by its hash, so the grouping moves two narrow columns
-    and combines copies before the shuffle.  The surviving lines are then
-    fetched whole by their order value, without sorting or grouping by their
-    texts.  An order value stands for one line; rows that share it are copies.
+    Content is compared by its hash, so the grouping moves narrow columns and combines copies before the
+    shuffle.  The surviving lines are then fetched whole with a hash join, so no texts are sorted.  An order
+    value stands for one line; of stored copies that share it, the place in the files decides.  Lines
+    that aren't read from files have no such place, so there copies are dropped after the join.
     """
-    first = df.select(content_key(df, keys).alias("_content"), F.col(order_col).alias("_first"))
-    first = first.groupBy("_content").agg(F.min("_first").alias("_first"))
-    return df.join(first, df[order_col].eqNullSafe(first["_first"]), "left_semi").dropDuplicates([order_col])
+    place = _stored_place(df)
+    placed = df.withColumn("_place", F.lit(0) if place is None else place)
+    first = F.min(F.struct(F.col(order_col).alias("first"), F.col("_place").alias("place"))).alias("kept")
+    kept = placed.groupBy(content_key(df, keys).alias("content")).agg(first).select("kept.*").hint("shuffle_hash")
+    found = placed.join(kept, placed[order_col].eqNullSafe(kept["first"]) & (placed["_place"] == kept["place"]), "left_semi").drop("_place")
+    return found.dropDuplicates([order_col]) if place is None else found
 
 
 def dedupe_exact(df: DataFrame, order_col: str = ORDER_COLUMN) -> DataFrame:

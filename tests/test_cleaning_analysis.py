@@ -63,12 +63,29 @@ def test_thousands_of_contract_types(spark):
     assert C.contract_flags_long(df.where("offer_seq < 300")).where("flag").count() == 300
 
 
-def test_deduplication_never_sorts_or_groups_by_text(spark):
-    df = spark.createDataFrame([(1, ["x"], "u")], "offer_seq long, description array<string>, job_url string")
-    for out in (C.dedupe_exact(df), C.dedupe_ignoring(df, ["job_url"])):
-        plan = out._jdf.queryExecution().optimizedPlan().toString()
-        keys = [line.split("], [")[0] for line in plan.splitlines() if "Aggregate [" in line]
-        assert keys and not any("description" in k for k in keys)
+def nodes(plan):
+    """All nodes of a physical plan, as it is before any stage runs."""
+    plan = plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    yield plan
+    for i in range(plan.children().size()):
+        yield from nodes(plan.children().apply(i))
+
+
+def test_deduplication_never_sorts_lines_with_descriptions(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/raw_offers.parquet")
+    for out in (C.dedupe_exact(raw), C.dedupe_ignoring(raw, ["job_category"]), C.clean_offers(raw)):
+        found = [(n.nodeName(), n.output().toString()) for n in nodes(out._jdf.queryExecution().executedPlan())]
+        assert any("description" in columns for _, columns in found)
+        assert not [name for name, columns in found if name in ("Sort", "SortAggregate", "SortMergeJoin") and "description#" in columns]
+
+
+def test_stored_copies_of_a_line_survive_once(spark, tmp_path):
+    lines = [(1, "a", ["x"]), (1, "a", ["x"]), (2, "a", ["x"]), (3, None, ["x"]), (3, None, ["x"]), (None, "b", []), (None, "b", [])]
+    df = spark.createDataFrame(lines, "offer_seq long, job_title string, description array<string>")
+    df.repartition(3).write.parquet(str(tmp_path / "lines"))
+    for table in (df, spark.read.parquet(str(tmp_path / "lines")), spark.read.parquet(str(tmp_path / "lines")).where("offer_seq > 0")):
+        got = sorted((r.offer_seq or 0, r.job_title) for r in C.dedupe_exact(table).collect())
+        assert got == [(0, "b"), (1, "a"), (3, None)][3 - len(got) :] and len(got) == table.select("job_title").distinct().count()
 
 
 def test_half_read_pay_ranges_are_quarantined(spark):
@@ -78,17 +95,15 @@ def test_half_read_pay_ranges_are_quarantined(spark):
     assert clean.count() == 4
 
 
-def test_contract_flags_comma_text_and_case_collisions(spark):
-    df = spark.createDataFrame([("Freelance",), ("CDI,CDD,Freelance",), ("",), ("cdi",)], "contract_types string")
-    out = C.contract_flags(df, ["CDI", "CDD", "cdi", "Freelance"])
-    assert out.columns == ["contract_types", "contract_CDD", "contract_CDI", "contract_Freelance", "contract_cdi_2"]
-    got = [tuple(r)[1:] for r in out.collect()]
-    assert got == [
-        (False, False, True, False),
-        (True, True, True, False),
-        (False, False, False, False),
-        (False, False, False, True),
-    ]
+def test_flag_columns_for_given_types(spark):
+    """Each column says whether its type is among the line's; names that differ only in case get a number."""
+    types = ["Vacation", "Intérim", "vacation", "types"]
+    lists = [[t for i, t in enumerate(types) if n >> i & 1] for n in range(16)]
+    df = spark.createDataFrame([(n, " ,".join(kept)) for n, kept in enumerate(lists)], "n int, contract_types string")
+    out = C.contract_flags(df, types)
+    names = dict(zip(sorted(types), out.columns[2:]))
+    assert names == {"Intérim": "contract_Intérim", "Vacation": "contract_Vacation", "types": "contract_types_2", "vacation": "contract_vacation_2"}
+    assert all(r[names[t]] == (t in lists[r.n]) for r in out.collect() for t in types)
 
 
 def test_cleaners_leave_absent_columns_alone(spark):
@@ -108,15 +123,11 @@ def test_derive_columns_in_place_and_fanned_out(spark):
     assert C.derive_columns(df, "missing", F.upper) is df
 
 
-def test_clean_offers_twice_keeps_dates(spark):
-    df = spark.createDataFrame(
-        [(1, "Publiée le 06/08/2025", "30/09/2025", "CDI")],
-        "offer_seq long, publication_date string, start_date string, contract_types string",
-    )
-    once = C.clean_offers(df)
-    twice = C.publication_dates(C.start_dates(once))
-    row = twice.first()
-    assert str(row.publication_date) == "2025-08-06" and str(row.start_date) == "2025-09-30"
+def test_cleaned_dates_are_not_cleaned_again(spark, sf0001):
+    once = C.clean_offers(spark.read.parquet(f"{sf0001}/raw_offers.parquet")).drop("contract_flags")
+    again = once.transform(C.publication_dates).transform(C.start_dates)
+    assert again.schema == once.schema and again.where("publication_date IS NOT NULL AND start_date IS NOT NULL").count() > 0
+    assert again.exceptAll(once).isEmpty()
 
 
 # Two categories with pay in all four columns, and one with a single bound.
