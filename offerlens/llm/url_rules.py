@@ -5,7 +5,8 @@ from __future__ import annotations
 import functools
 import os
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from importlib import resources
 
 import numpy as np
@@ -15,6 +16,9 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Seed of the digests; that of Spark's own XXH64 function.
+SEED = 42
+
 #: What an entry of the index stands for; an entry can be both a rule and listed.
 ALLOW, BLOCK, LISTED = 1, 2, 4
 
@@ -33,20 +37,21 @@ class DigestIndex:
         self.keys, self.flags, self.ends, self.strings = (np.load(files[p], mmap_mode="r") for p in self.PARTS)
 
     @staticmethod
-    def write(entries: dict[str, int], files: dict[str, str]) -> None:
-        rows = sorted((xxhash.xxh64_intdigest(e.encode()), e.encode(), flags) for e, flags in entries.items())
-        np.save(files["keys"], np.array([key for key, _, _ in rows], np.uint64))
-        np.save(files["flags"], np.array([flags for _, _, flags in rows], np.uint8))
-        np.save(files["ends"], np.cumsum([0] + [len(text) for _, text, _ in rows], dtype=np.int64))
+    def write(entries: pa.Table, files: dict[str, str]) -> None:
+        """Write a table of ``digest``, ``entry`` and ``flags``, sorted by digest."""
+        texts = entries["entry"].cast(pa.large_binary()).combine_chunks()
+        np.save(files["keys"], entries["digest"].to_numpy())
+        np.save(files["flags"], entries["flags"].to_numpy().astype(np.uint8))
+        np.save(files["ends"], np.frombuffer(texts.buffers()[1], np.int64)[: len(texts) + 1] if len(texts) else np.zeros(1, np.int64))
         # The end mark keeps the file from being empty, which can't be mapped.
-        np.save(files["strings"], np.frombuffer(b"".join(text for _, text, _ in rows) + b"\n", np.uint8))
+        np.save(files["strings"], np.frombuffer((texts.buffers()[2].to_pybytes() if len(texts) else b"") + b"\n", np.uint8))
 
     def find(self, probes: list[bytes]) -> np.ndarray:
         """The flags of each probe, 0 for those not in the index.
 
         One binary search covers all digests; the stored string then confirms each match.
         """
-        digests = np.array([xxhash.xxh64_intdigest(p) for p in probes], np.uint64)
+        digests = np.array([xxhash.xxh64_intdigest(p, SEED) for p in probes], np.uint64).view(np.int64)
         at = np.searchsorted(self.keys, digests)
         flags = np.zeros(len(probes), np.uint8)
         left = np.arange(len(probes))
@@ -66,31 +71,43 @@ def blocked_domains() -> list[str]:
     return [entry if "/" in entry else f"{entry}/" for entry in entries]
 
 
-def fitting_entries(host: str, path: str, lengths: list[int]) -> list[str]:
+@dataclass(frozen=True)
+class Shapes:
+    """What the entries look like, so that addresses are probed only for such as could be in the index."""
+
+    labels: list[int]  # numbers of labels in a host
+    paths: list[int]  # lengths of a path
+    longest: int  # characters of the longest host
+
+
+def fitting_entries(host: str, path: str, shapes: Shapes) -> list[str]:
     """Every entry that could fit an address, the longest first.
 
     An entry is a host and the start of a path.  It fits its host and all
     subdomains; ``name.*`` as its host fits ``name`` under any suffix.
-    ``lengths`` are the path lengths that entries have.
+    The work grows with the length of the address, however many labels it has.
     """
     if not host:
         return []
-    labels = host.split(".")
-    hosts = [".".join(labels[i:]) for i in range(len(labels))] + [f"{label}.*" for label in labels[:-1]]
-    return sorted((h + path[:n] for h in hosts for n in lengths if n <= len(path)), key=len, reverse=True)
+    last = host.rsplit(".", max(shapes.labels, default=0))
+    hosts = {".".join(last[-n:]) for n in shapes.labels if n < len(last) or host.count(".") == n - 1}
+    hosts |= {f"{label}.*" for label in host.split(".")[:-1]}
+    return sorted((h + path[:n] for h in hosts if len(h) <= shapes.longest for n in shapes.paths if n <= len(path)), key=len, reverse=True)
 
 
-def _judge_batches(batches: Iterator[pa.RecordBatch], names: dict[str, str], lengths: list[int]) -> Iterator[pa.RecordBatch]:
+def _judge_batches(batches: Iterator[pa.RecordBatch], names: dict[str, str], shapes: Shapes) -> Iterator[pa.RecordBatch]:
     index = DigestIndex({part: SparkFiles.get(name) for part, name in names.items()})
     for batch in batches:
-        probes = [fitting_entries(h, p, lengths) for h, p in zip(batch["host"].to_pylist(), batch["path"].to_pylist())]
-        flags = iter(index.find([p.encode() for row in probes for p in row]).tolist())
         rules, verdicts = [], []
-        for row in probes:
-            hits = [(p, f) for p in row if (f := next(flags))]
-            rule, flag = next(((p, f) for p, f in hits if f & (ALLOW | BLOCK)), (None, BLOCK if hits else ALLOW))
-            rules.append(rule)
-            verdicts.append("block" if flag & BLOCK else "allow")
+        for start in range(0, batch.num_rows, 1024):
+            some = batch.slice(start, 1024)
+            probes = [fitting_entries(h, p, shapes) for h, p in zip(some["host"].to_pylist(), some["path"].to_pylist())]
+            flags = iter(index.find([p.encode() for row in probes for p in row]).tolist())
+            for row in probes:
+                hits = [(p, f) for p in row if (f := next(flags))]
+                rule, flag = next(((p, f) for p, f in hits if f & (ALLOW | BLOCK)), (None, BLOCK if hits else ALLOW))
+                rules.append(rule)
+                verdicts.append("block" if flag & BLOCK else "allow")
         columns = [batch["id"], batch["host"], batch["path"], pa.array(rules, pa.string()), pa.array(verdicts)]
         yield pa.RecordBatch.from_arrays(columns, ["id", "host", "path", "rule", "verdict"])
 
@@ -106,7 +123,7 @@ def url_host_path(url: Column) -> tuple[Column, Column]:
 
 
 def judge_urls(
-    pages: DataFrame, rules: dict[str, str], blocked: Iterable[str] = (), id_col: str = "page_id", url_col: str = "url"
+    pages: DataFrame, rules: dict[str, str], blocked: DataFrame | Sequence[str] = (), id_col: str = "page_id", url_col: str = "url"
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` for each page.
 
@@ -114,27 +131,35 @@ def judge_urls(
     path) to ``allow`` or ``block``; the longest that fits decides.  Without
     one, ``rule`` is null and the page is blocked if an entry of ``blocked``
     fits it, else allowed.  The host ``name.*`` stands for ``name`` under any
-    suffix.  A missing URL or one without ``://`` has an empty
-    host and path and fits nothing.  Repeated rows stay.
+    suffix.  ``blocked`` may be a table with the entries in its column ``entry``; missing and repeated ones
+    don't count.  A missing URL or one without ``://`` has an empty host and path and fits nothing.  Repeated
+    rows stay, an empty table gives an empty result, and other columns are ignored.
 
-    The entries are sorted on the driver and go to the executors once, as
-    files that all tasks of a machine map into memory.
+    Spark sorts the entries by digest.  They pass the driver as one Arrow table and go to the
+    executors once, as files that all tasks of a machine map into memory.
     """
-    entries = {entry: BLOCK if verdict == "block" else ALLOW for entry, verdict in rules.items()}
-    for entry in blocked:
-        entries[entry] = entries.get(entry, 0) | LISTED
+    spark = pages.sparkSession
+    named = [(entry, BLOCK if verdict == "block" else ALLOW) for entry, verdict in rules.items()]
+    if not isinstance(blocked, DataFrame):
+        blocked = spark.createDataFrame([(entry,) for entry in blocked], "entry string")
+    entries = spark.createDataFrame(named, "entry string, flags int").union(blocked.select("entry", F.lit(LISTED)))
+    entries = entries.where(F.col("entry").contains("/")).groupBy("entry").agg(F.bit_or("flags").alias("flags"))
+    host = F.substring_index("entry", "/", 1)
+    shapes = entries.agg(
+        F.collect_set(F.size(F.split(host, "[.]"))), F.collect_set(F.length("entry") - F.length(host)), F.max(F.length(host))
+    ).first()
+    table = entries.select(F.xxhash64("entry").alias("digest"), "entry", "flags").orderBy("digest", "entry").toArrow()
     folder = os.path.join(SparkFiles.getRootDirectory(), f"rules-{uuid.uuid4().hex}")  # Spark deletes it on stop
     os.makedirs(folder)
     names = {part: f"{uuid.uuid4().hex}-{part}.npy" for part in DigestIndex.PARTS}
     files = {part: os.path.join(folder, name) for part, name in names.items()}
-    DigestIndex.write(entries, files)
+    DigestIndex.write(table, files)
     for path in files.values():
-        pages.sparkSession.sparkContext.addFile(path)
+        spark.sparkContext.addFile(path)
 
     host, path = url_host_path(F.coalesce(url_col, F.lit("")))
-    lengths = sorted({len(e) - e.index("/") for e in entries})
     rows = pages.select(F.col(id_col).cast("long").alias("id"), host.alias("host"), path.alias("path"))
     judged = rows.mapInArrow(
-        functools.partial(_judge_batches, names=names, lengths=lengths), "id long, host string, path string, rule string, verdict string"
+        functools.partial(_judge_batches, names=names, shapes=Shapes(shapes[0], shapes[1], shapes[2] or 0)), "id long, host string, path string, rule string, verdict string"
     )
     return judged.withColumnRenamed("id", "page_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,12 +130,25 @@ def test_listed_domains_are_blocked_under_every_suffix(spark):
 
 
 def test_equal_digests_are_told_apart_by_their_strings(tmp_path, monkeypatch):
-    monkeypatch.setattr(url_rules.xxhash, "xxh64_intdigest", lambda value: len(value))
+    monkeypatch.setattr(url_rules.xxhash, "xxh64_intdigest", lambda value, seed: len(value))
     files = {p: str(tmp_path / f"{p}.npy") for p in url_rules.DigestIndex.PARTS}
-    url_rules.DigestIndex.write({"aa": 1, "bb": 2, "cc": 4, "d": 2}, files)
+    entries = {"digest": [1, 2, 2, 2], "entry": ["d", "aa", "bb", "cc"], "flags": [2, 1, 2, 4]}
+    url_rules.DigestIndex.write(pa.table(entries), files)
     assert url_rules.DigestIndex(files).find([b"cc", b"aa", b"zz", b"d", b"long"]).tolist() == [4, 1, 0, 2, 0]
 
 
+def test_long_hosts_and_a_million_listed_entries(spark):
+    # Made-up hosts: a million labels, one label of a million characters, and listed ones under deep subdomains.
+    hosts = ["a." * 1_000_000 + "h77.example", "x" * 1_000_000 + ".example", "a.b.c.d.e.h999999.example", "h1000000.example", "h5.example"]
+    listed = spark.range(1_000_000).select(F.concat(F.lit("h"), "id", F.lit(".example/")).alias("entry"))
+    odd = spark.createDataFrame([(None,), ("h7.example/",), ("no slash",)], "entry string")
+    pages = spark.createDataFrame([(i, f"https://{h}/p") for i, h in enumerate(hosts)] * 2, "page_id long, url string")
+    found = url_rules.judge_urls(pages, {"h5.example/p": "allow"}, listed.union(odd)).select("page_id", "verdict").collect()
+    assert sorted(map(tuple, found)) == sorted([(i, v) for i, v in enumerate(["block", "allow", "block", "allow", "allow"])] * 2)
+    assert url_rules.judge_urls(pages.limit(0), {}).count() == 0
+    assert {r.verdict for r in url_rules.judge_urls(pages, {}).collect()} == {"allow"}
+
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, copies string"
 
 
