@@ -11,6 +11,9 @@ from offerlens.session import store_for_run
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Words that the first knapsack fills.  A larger one is needed only where short texts are too few.
+SPAN = 1 << 16
+
 #: Documents of one length are ranked in this many parts, so copies spread over tasks.
 PARTS = 256
 
@@ -42,25 +45,26 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_repeats: int)
     return ranked.select("source", "source_size", target.alias("target"))
 
 
-def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, span: int) -> np.ndarray:
     """How many documents of each length to take so that their words fill ``budget`` without exceeding it.
 
     ``lengths`` ascend.  Every length first gives the budget's share of its
-    documents, rounded down.  One more document each, longest first, takes the
-    rest down to twice the longest length.  A bounded knapsack over the
-    documents still left then fills that rest as fully as possible.
+    documents, rounded down.  More documents, longest first, take the rest down
+    to ``span`` words or less.  A bounded knapsack over the documents still left
+    then fills that rest as fully as possible.
     """
     total = int(lengths @ counts)
     if budget >= total:
         return counts.copy()
     take = np.array([int(c) * budget // total for c in counts], np.int64)
     rest = budget - int(lengths @ take)
-    for i in np.argsort(-lengths):
-        if rest <= 2 * lengths[-1]:
-            break
-        if take[i] < counts[i]:
-            take[i] += 1
-            rest -= int(lengths[i])
+    for i in np.flatnonzero(lengths)[::-1]:
+        # Half of the span stays for the knapsack, which fills it more exactly.
+        more = min(int(counts[i] - take[i]), max(0, rest - span // 2) // int(lengths[i]))
+        take[i] += more
+        rest -= more * int(lengths[i])
+    if rest > span:  # only longer texts are left
+        return take
 
     reached_by = np.full(rest + 1, -1, np.int32)  # the item that first reached each sum
     reached_by[0] = 0
@@ -84,11 +88,14 @@ def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """The documents of each length whose words come nearest to ``budget``, from below or above."""
-    below = fill_budget(lengths, counts, budget)
-    if lengths @ below == budget or budget >= lengths @ counts:
-        return below
-    above = counts - fill_budget(lengths, counts, int(lengths @ counts) - budget)
-    return min(below, above, key=lambda take: abs(int(lengths @ take) - budget))
+    total = int(lengths @ counts)
+    tried = []
+    for span in (SPAN, 2 * int(lengths[-1])):
+        tried += [fill_budget(lengths, counts, budget, span), counts - fill_budget(lengths, counts, total - budget, span)]
+        best = min(tried, key=lambda take: abs(int(lengths @ take) - min(budget, total)))
+        if lengths @ best == min(budget, total):
+            break
+    return best
 
 
 def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:

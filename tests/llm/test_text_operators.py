@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -162,6 +164,17 @@ def test_budgets_are_met_closely():
         assert abs(min(budget, int(lengths @ counts)) - int(lengths @ take)) <= 2
 
 
+def test_budgets_beside_a_very_long_text():
+    lengths = np.unique(np.concatenate([np.arange(1, 4000), [10_000_000]]))
+    counts = np.full(len(lengths), 2)
+    start = time.perf_counter()
+    for budget in (7_000_000, 15_000_000, int(lengths @ counts) - 3):
+        assert lengths @ mixing.fit_budget(lengths, counts, budget) == budget
+    assert time.perf_counter() - start < 5
+    # Only long texts: the right ones are found although none is short.
+    assert mixing.fit_budget(np.array([700_001, 800_002, 950_000, 990_000]), np.ones(4, int), 1_500_003).tolist() == [1, 1, 0, 0]
+
+
 def test_shards_keep_equal_texts_and_number_rows(docs, rows, no_docs):
     found = sharding.assign_shards(docs, 4).collect()
     text = {r[0]: r[1] or "" for r in rows}
