@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import textwrap
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -16,7 +17,9 @@ TOKEN = re.compile(
     re.S | re.X,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
-HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
+STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+SIMPLE_SELECTOR = re.compile(r"([a-z][a-z0-9]*|\*)?((?:[.#][\w-]+)*)", re.I)
+DISPLAY = re.compile(r"(display|visibility)\s*:\s*([a-z-]+)\s*(!\s*important)?\s*", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe template xmp noembed noframes".split())
@@ -47,8 +50,70 @@ IN_HEAD = frozenset("head base link meta title noscript noframes style script te
 WALLS = frozenset(("td", "th", "caption", "table"))
 #: Deeper elements stay at this depth, as browsers do it, so rendering needs no deep recursion.
 MAX_DEPTH = 200
-#: Wider cells don't widen their column; the cells after them go to the next line.
+#: Text is wrapped at this width in the cells of tables with several columns.
 MAX_COLUMN = 60
+#: Nested tables and preformatted text aren't wrapped; past this width the cells after them go to the next line.
+MAX_LINE = 1000
+
+
+def _declared(style: str) -> dict[str, tuple[bool, str]]:
+    """The display and visibility that a style sets: whether as important, and the value.  The last one counts."""
+    found: dict[str, tuple[bool, str]] = {}
+    for declaration in STYLE_COMMENT.sub("", style).split(";"):
+        if m := DISPLAY.fullmatch(declaration.strip()):
+            name, value = m[1].lower(), (m[3] is not None, m[2].lower())
+            if value[0] or not found.get(name, (False,))[0]:
+                found[name] = value
+    return found
+
+
+def _style_rules(text: str) -> Iterator[tuple[str, str]]:
+    """Selectors and declarations of the rules that stand outside blocks such as ``@media``."""
+    selectors, declarations, depth = "", "", 0
+    for part in re.split("([{}])", STYLE_COMMENT.sub("", text)):
+        if part == "{":
+            depth += 1
+        elif part == "}":
+            depth -= depth > 0
+            if not depth and not selectors.startswith("@"):
+                yield selectors, declarations
+        elif depth == 0:
+            selectors = part.rpartition(";")[2].strip()
+        elif depth == 1:
+            declarations = part
+
+
+class StyleSheet:
+    """The rules of a page that show or hide elements by tag, class or id.
+
+    Selectors that depend on other elements, and rules for some media only, don't count.
+    """
+
+    def __init__(self) -> None:
+        self.rules: dict[str, list[tuple]] = {}
+        self.count = 0
+
+    def add(self, text: str) -> None:
+        for selectors, declarations in _style_rules(text):
+            declared = _declared(declarations)
+            for selector in selectors.split(",") if declared else ():
+                if (simple := SIMPLE_SELECTOR.fullmatch(selector.strip())) and simple[0]:
+                    names = re.findall(r"[.#][\w-]+", simple[2])
+                    tag = (simple[1] or "*").lower()
+                    weight = (sum(n[0] == "#" for n in names), len(names), tag != "*")
+                    self.count += 1
+                    self.rules.setdefault(names[0] if names else tag, []).append((weight, self.count, tag, frozenset(names), declared))
+
+    def of(self, tag: str, attributes: dict[str, str]) -> dict[str, str]:
+        """The display and visibility of an element, as far as they are set."""
+        if not self.rules and "style" not in attributes:
+            return {}
+        names = {f".{c}" for c in attributes.get("class", "").split()} | {f"#{attributes.get('id', '')}"}
+        fits = [r for key in (*names, tag, "*") for r in self.rules.get(key, ()) if r[2] in ("*", tag) and r[3] <= names]
+        found: dict[str, tuple[bool, str]] = {}
+        for declared in [*(r[4] for r in sorted(fits, key=lambda r: r[:2])), _declared(attributes.get("style", ""))]:
+            found |= {name: value for name, value in declared.items() if value[0] or not found.get(name, (False,))[0]}
+        return {name: value for name, (_, value) in found.items()}
 
 
 @dataclass
@@ -56,16 +121,22 @@ class Node:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list = field(default_factory=list)
+    style: dict[str, str] = field(default_factory=dict)
 
     @property
     def hidden(self) -> bool:
+        """Whether neither the element nor anything in it shows."""
         return (
             self.tag in NEVER_SHOWN
-            or "hidden" in self.attributes
             or (self.tag == "dialog" and "open" not in self.attributes)
-            or HIDING_STYLE.search(self.attributes.get("style", "")) is not None
+            or self.style.get("display", "none" if "hidden" in self.attributes else "") == "none"
         )
 
+    def shown(self, around: bool) -> bool:
+        """Whether its own text shows, given that of the element around it."""
+        value = self.style.get("visibility", "inherit")
+        return value == "visible" if value in ("visible", "hidden", "collapse") else around
+
     @property
     def closed(self) -> bool:
         """Whether only the summary shows."""
@@ -98,7 +169,7 @@ class OpenElements:
         parent = self.nodes[-1]
         if len(self.nodes) >= MAX_DEPTH and not node.hidden and not node.closed:
             around = self.nodes[-2] if node.tag == "summary" and parent.closed else parent
-            node = Node(node.tag, node.attributes, around.children)
+            node = Node(node.tag, node.attributes, around.children, node.style)
         self.places.setdefault(node.tag, []).append(len(self.nodes))
         self.nodes.append(node)
 
@@ -115,8 +186,12 @@ class OpenElements:
         return True
 
 
-def build_tree(source: str) -> Node:
-    """A tree of the page's elements, with the end tags that HTML lets authors leave out."""
+def build_tree(source: str, sheet: StyleSheet | None = None) -> Node:
+    """A tree of the page's elements, with the end tags that HTML lets authors leave out.
+
+    Style sheets can stand anywhere, so a page that has some is read again once all are known.
+    """
+    known, found = sheet or StyleSheet(), StyleSheet()
     root = Node("#page")
     stack, at = OpenElements(root), 0
     while at < len(source):
@@ -144,7 +219,8 @@ def build_tree(source: str) -> Node:
             row = Node("tr")
             stack.nodes[-1].children.append(row)
             stack.open(row)
-        node = Node(tag, _attributes(m[3]) if m[3] else {})
+        attributes = _attributes(m[3]) if m[3] else {}
+        node = Node(tag, attributes, style=known.of(tag, attributes))
         stack.nodes[-1].children.append(node)
         if tag in VOID:
             continue
@@ -152,16 +228,19 @@ def build_tree(source: str) -> Node:
             end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(source, at)
             raw = source[at : end.start() if end else len(source)]
             node.children.append(html.unescape(raw) if tag == "textarea" else raw)
+            if tag == "style":
+                found.add(raw)
             at = end.end() if end else len(source)
         else:
             stack.open(node)
-    return root
+    return root if sheet or not found.rules else build_tree(source, found)
 
 
 class Page:
     """Lines of text; keeps white space collapsed and blocks apart."""
 
-    def __init__(self) -> None:
+    def __init__(self, width: int = 0) -> None:
+        self.width = width  # where text is wrapped, 0 for nowhere
         self.lines: list[str] = []
         self.parts: list[str] = []
         self.gap = False  # white space is due before the next word
@@ -194,7 +273,11 @@ class Page:
             if self.blank and self.lines:
                 self.lines.append("")
             self.blank = False
-            self.lines.append((self.indent[: len(self.indent) - len(self.marker)] + self.marker + line).rstrip())
+            first = self.indent[: len(self.indent) - len(self.marker)] + self.marker
+            if self.width and not force and len(line) > self.width:
+                self.lines += textwrap.wrap(line, self.width, initial_indent=first, subsequent_indent=self.indent, break_long_words=False)
+            else:
+                self.lines.append((first + line).rstrip())
             self.marker = ""
 
     def space(self) -> None:
@@ -202,17 +285,23 @@ class Page:
         self.blank = True
 
 
-def _render(node: Node, page: Page, kept: bool = False) -> None:
-    """Write the visible text below ``node``; ``kept`` keeps its white space."""
-    number = int(node.attributes.get("start", "")) if re.fullmatch(r"-?\d{1,9}", node.attributes.get("start", "")) else 1
+def _item_number(node: Node, name: str, default: int) -> int:
+    value = node.attributes.get(name, "")
+    return int(value) if re.fullmatch(r"-?\d{1,9}", value) else default
+
+
+def _render(node: Node, page: Page, kept: bool = False, shown: bool = True) -> None:
+    """Write the visible text below ``node``; ``kept`` keeps its white space, ``shown`` tells if its own text shows."""
+    number = _item_number(node, "start", 1)
     for child in node.children:
         if isinstance(child, str):
-            if not node.closed:
+            if shown and not node.closed:
                 page.text(child, kept)
             continue
         tag = child.tag
         if child.hidden or (node.closed and tag != "summary"):
             continue
+        visible = child.shown(shown)
         if tag == "br":
             page.end_line(force=True)
             continue
@@ -225,21 +314,23 @@ def _render(node: Node, page: Page, kept: bool = False) -> None:
         elif tag in BLOCK:
             page.end_line()
         if tag == "table":
-            for line in _table_lines(child):
+            for line in _table_lines(child, visible):
                 page.parts = [line]
                 page.end_line(force=True)
         elif tag == "li" or tag == "dd" or tag == "blockquote":
             outer = page.indent, page.marker
-            marker = (f"{number}. " if node.tag == "ol" else "- ") if tag == "li" else ""
+            if tag == "li":
+                number = _item_number(child, "value", number)
+            marker = (f"{number}. " if node.tag == "ol" else "- ") if tag == "li" and visible else ""
             number += 1
             page.indent, page.marker = page.indent + " " * (len(marker) or 2), marker
-            _render(child, page, kept)
+            _render(child, page, kept, visible)
             page.end_line()
             page.indent, page.marker = outer
         elif tag == "hr":
-            page.text("---")
+            page.text("---" if visible else "")
         elif tag != "img":
-            _render(child, page, kept or tag in ("pre", "textarea", "listing", "xmp"))
+            _render(child, page, kept or tag in ("pre", "textarea", "listing", "xmp"), visible)
         if apart:
             page.space()
         elif tag in BLOCK:
@@ -263,14 +354,16 @@ def _number(node: Node, name: str) -> int:
     return min(1000, max(1, int(value))) if re.fullmatch(r"\d{1,9}", value) else 1
 
 
-def _table_lines(table: Node) -> list[str]:
+def _table_lines(table: Node, shown: bool) -> list[str]:
     """The table's rows with their cells under each other; other content stays on lines of its own."""
+    several = any(sum(isinstance(c, Node) and not c.hidden for c in row.children) > 1 for row in _rows(table) if row.tag == "tr")
+    width = MAX_COLUMN if several else 0
     rows: list[list[tuple[int, list[str]]]] = []  # each cell's first column and lines
     widths: dict[int, int] = {}
     taken: dict[int, int] = {}  # rows that a cell further up still covers, by column
     for row in _rows(table):
         if row.tag != "tr":
-            rows.append([(0, render_tree(Node("#cell", children=[row])))])
+            rows.append([(0, render_tree(Node("#cell", children=[row]), shown))])
             continue
         cells, column = [], 0
         covered, taken = taken, {c: n - 1 for c, n in taken.items() if n > 1}
@@ -279,12 +372,13 @@ def _table_lines(table: Node) -> list[str]:
                 continue
             while column in covered:
                 column += 1
-            lines = render_tree(cell if isinstance(cell, Node) else Node("#cell", children=[cell]))
+            inner, visible = (cell, cell.shown(row.shown(shown))) if isinstance(cell, Node) else (Node("#cell", children=[cell]), shown)
+            lines = render_tree(inner, visible, width)
             cells.append((column, lines))
             across, down = (_number(cell, "colspan"), _number(cell, "rowspan")) if isinstance(cell, Node) else (1, 1)
             taken |= {c: down - 1 for c in range(column, column + across) if down > 1}
             if across == 1:
-                widths[column] = max([widths.get(column, 0), *(min(len(x), MAX_COLUMN) for x in lines)])
+                widths[column] = max([widths.get(column, 0), *(min(len(x), MAX_LINE) for x in lines)])
             column += across
         rows.append(cells)
     starts, at = {}, 0
@@ -305,9 +399,9 @@ def _table_lines(table: Node) -> list[str]:
     return out
 
 
-def render_tree(node: Node) -> list[str]:
-    page = Page()
-    _render(node, page)
+def render_tree(node: Node, shown: bool = True, width: int = 0) -> list[str]:
+    page = Page(width)
+    _render(node, page, shown=shown)
     page.end_line()
     while page.lines and not page.lines[-1]:
         page.lines.pop()
@@ -317,7 +411,7 @@ def render_tree(node: Node) -> list[str]:
 def visible_text(source: str | None) -> str:
     """All text that a reader of the page sees, without scripts; empty for a missing page.
 
-    Paragraphs, headings, lists and tables are set apart by empty lines.  List
+    Inline styles and simple rules of the page's own style sheets can hide text and show it again.  Paragraphs, headings, lists and tables are set apart by empty lines.  List
     items have markers and are indented by depth.  Table cells are aligned in columns.
     """
     return "\n".join(render_tree(build_tree(source or ""))).strip("\n")

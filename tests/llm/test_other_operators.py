@@ -82,12 +82,6 @@ def test_hidden_text_stays_hidden_at_any_depth():
     assert visible_text(f"{deep}<details><summary>s</summary>h</details>a").split() == ["s", "a"]
 
 
-def test_cells_after_a_long_one_stay_in_their_column():
-    long = "word " * 20 + "end"
-    lines = visible_text(f"<table><tr><td>{long}<td>x<tr><td>short<td>y</table>").split("\n")
-    assert lines[0] == long and [line.index(c) for line, c in zip(lines[1:], "xy")] == [62, 62]
-
-
 @pytest.mark.parametrize("piece", ['<a "', "<a ", "<div>", "<", "<table><tr><td>", "<ul><li>", "<p>a<b>"])
 def test_broken_pages_keep_their_text(spark, piece):
     assert visible_text(piece * 5000 + '">last').rstrip().endswith("last")
@@ -137,6 +131,38 @@ def test_equal_digests_are_told_apart_by_their_strings(tmp_path, monkeypatch):
     assert url_rules.DigestIndex(files).find([b"cc", b"aa", b"zz", b"d", b"long"]).tolist() == [4, 1, 0, 2, 0]
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<div style='visibility:hidden'>a<p style='visibility: visible'>b</p>c</div>", "b"),
+        ("<p style='display:none;display:block'>a<p style='display:block;display:none'>b", "a"),
+        ("<p style='display:none!important;display:block'>a<p style='/*x*/display:/*y*/none'>b<p>c", "c"),
+        ("<style>.off, p#gone {display:none} i{visibility:hidden}</style><p class='x off'>a<p id=gone>b<div id=gone>c<i>d</i></div>", "c"),
+        ("<p class=off>a<p class='off on'>b<style>@media print {.on{display:none}} .off{display:none} .on{display:block}</style>", "b"),
+        ("<style>.off{display:none}</style><table><tr class=off><td>a<tr><td>b<td class=off>c<td>d</table>", "b  d"),
+        ("<table><tr><td style='visibility:hidden'>aaa<td>b<tr><td>c<td>d</table>", "   b\nc  d"),
+        ("<ol><li>a<li value=5>b<li>c</ol>", "1. a\n5. b\n6. c"),
+        ("<p hidden>a<p hidden style='display:block'>b", "b"),
+    ],
+)
+def test_styles_hide_and_show(page, text):
+    assert visible_text(page) == text
+
+
+def test_long_cells_wrap_in_their_column():
+    words = " ".join(["word"] * 30)
+    lines = visible_text(f"<table><tr><td>{words}<td>x<tr><td>a<td>y</table>").split("\n")
+    column = lines[0].index("x")
+    assert lines[-1].index("y") == column <= 62 and " ".join(" ".join(lines[:-1]).replace("x", "").split()) == words
+    assert visible_text(f"<table><tr><td>{words}</table>") == words
+
+
+def test_rendering_of_empty_tables(spark):
+    pages = spark.createDataFrame([(1, "<p>a", "clash"), (1, "<p>a", "clash"), (2, None, "")], "page_id long, html string, text string")
+    assert sorted(map(tuple, render_pages(pages).collect())) == [(1, "a"), (1, "a"), (2, "")]
+    assert render_pages(pages.limit(0)).count() == 0
+
+
 def test_long_hosts_and_a_million_listed_entries(spark):
     # Made-up hosts: a million labels, one label of a million characters, and listed ones under deep subdomains.
     hosts = ["a." * 1_000_000 + "h77.example", "x" * 1_000_000 + ".example", "a.b.c.d.e.h999999.example", "h1000000.example", "h5.example"]
