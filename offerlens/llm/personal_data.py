@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlens.llm import tagger
-from offerlens.llm.sampling import hashed_sample
+from offerlens.llm.sampling import hashed_sample_of_each
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -85,30 +85,56 @@ def _window_tags(length: int, spans: list[Span], start: int) -> np.ndarray:
 
 #: Other ways to write each kind: a pattern in the found text and what replaces it.
 VARIANTS = {
-    0: [(r"@", " @ "), (r"\.(?=[^.]*$)", " . "), (r"@", "(@)")],
+    0: [(r"@", " @ "), (r"@", "(@)"), (r"@", " @ ")],
     1: [(r"\.", "[.]"), (r"\.", " . "), (r"\.", "(.)")],
-    2: [(r"(?<=[0-9]{4})(?=[0-9])", "."), (r"([0-9]{4})(?=[0-9])", r"\1/"), (r"([0-9]{4})(?=[0-9])", r"\1 - ")],
-    3: [(r"^\+", "00"), (r"^\+", ""), (r"[ -]", "/"), (r"^\+", "(+)")],
+    2: [(r"[ -]?([0-9]{4})(?=[ -]?[0-9])", r"\1."), (r"[ -]?([0-9]{4})(?=[ -]?[0-9])", r"\1/"), (r"[ -]?([0-9]{4})(?=[ -]?[0-9])", r"\1 - ")],
+    3: [(r"^\+", "00"), (r"^\+", "(+)"), (r"^\+", "+ ")],
 }
+#: Numbers that are no personal data, 0 standing for any digit: dates, times, amounts, versions and references.
+PLAIN_NUMBERS = (
+    "0000-00-00", "00/00/0000", "00.00.0000", "0000-00-00 00:00", "00:00:00", "0000", "000000", "00 000", "0,000,000", "00.00", "0.0.0",
+    "0000/0000", "000-000", "0000-0000", "No. 00000", "00 000 000", "0000 - 0000", "00.000.000", "#000000", "00%",
+)
 
 
-def _labelled_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tagged windows around each found span, as written and in one other way, and one plain window a text."""
+def _reshuffled(text: str, rng: np.random.Generator, kind: int | None = None) -> str:
+    """The text with other letters, digits and separators, so that the tagger learns forms and not names."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    if kind == 0:  # names of other lengths, with and without dots
+        name = ["a" * rng.integers(2, 9) for _ in range(rng.integers(1, 3))]
+        text = ".".join(name) + text[text.index("@") :]
+    if kind == 3 and rng.random() < 0.6:
+        text = re.sub("[ ().-]+", [" ", "-", "."][rng.integers(3)], text)
+    return "".join(str(rng.integers(10)) if c.isdigit() else letters[rng.integers(26)] if c.isalpha() else c for c in text)
+
+
+def _labelled_batches(batches: Iterator[pa.RecordBatch], most: int = 4) -> Iterator[pa.RecordBatch]:
+    """Tagged windows of each text: around up to ``most`` found spans of each kind, and around plain numbers.
+
+    A span stands there as written and in every other way of writing.
+    """
     for batch in batches:
         codes, tags = [], []
         for row, value in enumerate(batch["text"]):
             text = value.as_py() or ""
-            rng = np.random.default_rng(row)
+            rng = np.random.default_rng(len(text) + row)
             spans, _ = pattern_spans(text)
-            cuts = [(text, spans, max(0, a - int(rng.integers(0, STEP)))) for _, a, _ in spans]
-            for kind, a, b in spans:
-                pattern, new = VARIANTS[kind][rng.integers(len(VARIANTS[kind]))]
-                written = re.sub(pattern, new, text[a:b])
-                left = text[max(0, a - int(rng.integers(0, STEP))) : a]
-                around = left + written + text[b : b + WINDOW]
-                others = [s for s in pattern_spans(around)[0] if s[1] >= len(left) + len(written)]
-                cuts.append((around, [(kind, len(left), len(left) + len(written)), *others], 0))
-            cuts.append((text, spans, int(rng.integers(0, max(1, len(text) - WINDOW)))))
+            cuts = [(text, spans, int(rng.integers(0, max(1, len(text) - WINDOW))))]
+
+            def put(kind: int | None, start: int, end: int, written: str) -> None:
+                left = text[max(0, start - int(rng.integers(0, STEP))) : start]
+                around = left + written + text[end : end + WINDOW]
+                others = [s for s in pattern_spans(around)[0] if s[2] <= len(left) or s[1] >= len(left) + len(written)]
+                cuts.append((around, others + ([] if kind is None else [(kind, len(left), len(left) + len(written))]), 0))
+
+            for kind in range(len(KINDS)):
+                for _, a, b in [s for s in spans if s[0] == kind][:most]:
+                    put(kind, a, b, text[a:b])
+                    for pattern, new in VARIANTS[kind]:
+                        put(kind, a, b, re.sub(pattern, new, _reshuffled(text[a:b], rng, kind)))
+            for _ in range(6):
+                gap = text.find(" ", int(rng.integers(0, len(text) + 1))) + 1
+                put(None, gap, gap, _reshuffled(PLAIN_NUMBERS[rng.integers(len(PLAIN_NUMBERS))], rng) + " ")
             for source, found, start in cuts:
                 part = source[start : start + WINDOW]
                 fill = np.full(WINDOW - len(part), tagger.FILL, np.int16)
@@ -117,17 +143,32 @@ def _labelled_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"codes": pa.array(codes, pa.list_(pa.int16())), "tags": pa.array(tags, pa.list_(pa.int8()))})
 
 
-def fit_tagger(docs: DataFrame, sample_rows: int = 4000, steps: int = 200, id_col: str = "doc_id", text_col: str = "text") -> dict[str, np.ndarray]:
-    """A tagger trained on the pattern matches of about ``sample_rows`` documents and rewritten copies of them."""
-    sample = hashed_sample(docs.select(id_col, text_col), id_col, sample_rows).select(F.col(text_col).alias("text"))
+#: Rough native forms of the patterns, which tell the texts that may hold each kind.
+ROUGH = {
+    "email": "[A-Za-z0-9._%+-]@[A-Za-z0-9-]+[.][A-Za-z0-9-]",
+    "ip": "(?<![0-9])[0-9]{1,3}([.][0-9]{1,3}){3}",
+    "card": "[0-9]([ -]?[0-9]){12}",
+    "phone": "[+][0-9][ ().0-9-]{7}",
+    "none": "",
+}
+
+
+def fit_tagger(
+    docs: DataFrame, sample_rows: int = 600, steps: int = 500, id_col: str = "doc_id", text_col: str = "text"
+) -> dict[str, np.ndarray]:
+    """A tagger trained on pattern matches and on other ways to write them.
+
+    All texts are searched for each kind first, and about ``sample_rows`` of those that may hold it are
+    taken, so a rare kind has its examples too.
+    """
+    kinds = F.array_compact(F.array(*[F.when(F.col(text_col).rlike(form), kind) for kind, form in ROUGH.items()]))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.explode(kinds).alias("kind"))
+    sample = hashed_sample_of_each(rows, "kind", "id", sample_rows).select("text")
     rows = sample.mapInArrow(_labelled_batches, "codes array<short>, tags array<byte>").toArrow()
     if not rows.num_rows:
         return tagger.new_model(TAGS)
     codes, tags = (rows[c].combine_chunks().flatten().to_numpy().reshape(-1, WINDOW) for c in ("codes", "tags"))
-    marked = tags.any(1)
-    plain = np.flatnonzero(~marked)[: max(200, int(marked.sum()))]
-    chosen = np.concatenate([np.flatnonzero(marked), plain])
-    return tagger.train(codes[chosen], tags[chosen], TAGS, steps)
+    return tagger.train(codes, tags, TAGS, steps)
 
 
 def _decoded(tags: np.ndarray) -> list[Span]:

@@ -21,7 +21,7 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis)) + top.squeeze(axis)
 
 
-def new_model(tags: int, hidden: int = 12, seed: int = 0) -> dict[str, np.ndarray]:
+def new_model(tags: int, hidden: int = 24, seed: int = 0) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(seed)
     draw = lambda *shape: (rng.standard_normal(shape) * 0.2).astype(np.float32)
     model = {"out": draw(2 * hidden, tags), "out_bias": np.zeros(tags, np.float32), "moves": np.zeros((tags, tags), np.float32)}
@@ -112,7 +112,7 @@ def gradients(model: dict[str, np.ndarray], codes: np.ndarray, tags: np.ndarray)
     return float((total - truth).mean()), {name: g / n for name, g in grads.items()}
 
 
-def train(codes: np.ndarray, tags: np.ndarray, n_tags: int, steps: int = 200, batch: int = 48, rate: float = 0.06) -> dict[str, np.ndarray]:
+def train(codes: np.ndarray, tags: np.ndarray, n_tags: int, steps: int = 500, batch: int = 64, rate: float = 0.04) -> dict[str, np.ndarray]:
     """Fit a new model to tagged windows with Adam."""
     model, rng = new_model(n_tags), np.random.default_rng(1)
     mean = {name: np.zeros_like(w) for name, w in model.items()}

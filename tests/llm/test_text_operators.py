@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 import time
@@ -12,8 +13,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from offerlens.llm import decontamination, language, mixing, personal_data, quality, sharding, simhash
+from offerlens.llm import decontamination, language, mixing, personal_data, quality, sharding, simhash, tagger
 
 SCHEMA = "doc_id long, text string, lang string, source string, bits string, id string"
 
@@ -260,18 +262,83 @@ PERSONAL = [
 ]
 
 
-def test_tagger_learns_other_notations_and_keeps_exact_matches(spark):
+def made_up(rng, kind):
+    """A random address or number of a kind, as the exact patterns find it."""
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    name = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 8)))
+    if kind == "email":
+        return f"{name()}.{name()}@{name()}.com"
+    if kind == "ip":
+        return ".".join(str(rng.randint(1, 255)) for _ in range(4))
+    if kind == "phone":
+        return f"+{rng.randint(1, 9)} ({digits(3)}) {digits(3)}-{digits(4)}"
+    number = digits(15)
+    return " ".join(re.findall("....", number + next(c for c in "0123456789" if personal_data.luhn(number + c))))
+
+
+#: How the held-out texts write each kind.
+REWRITTEN = {
+    "email": [lambda t: t.replace("@", " @ "), lambda t: t.replace("@", "(@)")],
+    "ip": [lambda t: t.replace(".", "[.]"), lambda t: t.replace(".", " . "), lambda t: t.replace(".", "(.)")],
+    "card": [lambda t: t.replace(" ", "."), lambda t: t.replace(" ", "/"), lambda t: t.replace(" ", " - ")],
+    "phone": [lambda t: t.replace("+", "00"), lambda t: t.replace("+", "(+)"), lambda t: t.replace("+", "+ ")],
+}
+
+
+def test_tagger_finds_other_notations_in_new_texts(spark):
     rng = random.Random(6)
-    number = lambda n: "".join(rng.choices("0123456789", k=n))
-    train = [(i, f"the {rng.choice(['line', 'call', 'desk'])} is +{rng.randint(1, 9)} ({number(3)}) 555-{number(4)} for you {number(4)}") for i in range(300)]
-    model = personal_data.fit_tagger(spark.createDataFrame(train, "doc_id long, text string"), steps=120)
-    rows = PERSONAL + [(7, "the desk is 001 (974) 555-3436 for you")]
-    found = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    words = "please call or write to the new desk before monday and ask for help with paid bills from our old server".split()
+    say = lambda k: " ".join(rng.choices(words, k=k))
+    train = [(i, f"{say(9)} {made_up(rng, kind)} {say(9)}") for i, kind in enumerate(personal_data.KINDS * 60)]
+    train += [(i, say(30)) for i in range(1000, 3000)]  # most texts hold nothing
+    model = personal_data.fit_tagger(spark.createDataFrame(train, "doc_id long, text string"))
+
+    cases = [(kind, n, say(6) + " ", write(made_up(rng, kind))) for kind, ways in REWRITTEN.items() for n, write in enumerate(ways) for _ in range(50)]
+    plain = [f"on 2024-73-19 45:12 {say(3)}", "born 12/05/1987 in", "1234567 of 20 000", "see 1.2.3 or 4000 - 5000", f"{say(4)} 19.99"] * 20
+    texts = [before + text + " " + say(5) for _, _, before, text in cases] + plain
+    rows = PERSONAL + [(100 + i, t) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows + rows[:1], "doc_id long, text string").withColumn("spans", F.lit("clash"))
+    found = {r.doc_id: r for r in personal_data.find_personal_data(table, model).collect()}
     for doc_id, text in rows:
         exact = [(personal_data.KINDS[k], a, b) for k, a, b in plain_spans(text or "")]
         assert [tuple(s) for s in found[doc_id].base] == exact
         assert set(exact) <= {tuple(s) for s in found[doc_id].spans}
-    assert [s.kind for s in found[7].spans] == ["phone"] and not found[7].base
+    hits = Counter()
+    for i, (kind, n, before, text) in enumerate(cases):
+        hits[kind, n] += (kind, len(before), len(before) + len(text)) in {tuple(s) for s in found[100 + i].spans}
+    assert min(hits[kind, n] for kind, ways in REWRITTEN.items() for n in range(len(ways))) >= 40, hits
+    assert sum(len(found[100 + len(cases) + i].spans) for i in range(len(plain))) <= 2
+    assert personal_data.find_personal_data(table.limit(0), model).count() == 0
+    assert personal_data.fit_tagger(table.limit(0)).keys() == model.keys()
+
+
+def test_tag_gradients_are_those_of_small_changes():
+    rng = np.random.default_rng(4)
+    model = tagger.new_model(3, hidden=4)
+    codes, tags = rng.integers(0, 8, (5, 6)), rng.integers(0, 3, (5, 6))
+    _, grads = tagger.gradients(model, codes, tags)
+    for name, grad in grads.items():
+        place = np.unravel_index(np.abs(grad).argmax(), grad.shape)
+        losses = []
+        for change in (0.01, -0.02):
+            model[name][place] += change
+            losses.append(tagger.gradients(model, codes, tags)[0])
+        model[name][place] += 0.01
+        assert grad[place] == pytest.approx((losses[0] - losses[1]) / 0.02, rel=0.02), name
+
+
+def test_best_tags_score_highest_of_all_sequences():
+    rng = np.random.default_rng(5)
+    model = tagger.new_model(3, hidden=4)
+    model["moves"] = rng.standard_normal((3, 3)).astype(np.float32)
+    codes = rng.integers(0, 128, (20, 5))
+    scores, _ = tagger.emissions(model, codes)
+
+    def score(row, tags):
+        return sum(scores[i, row, t] for i, t in enumerate(tags)) + sum(model["moves"][a, b] for a, b in zip(tags, tags[1:]))
+
+    for row, tags in enumerate(tagger.best_tags(model, codes).tolist()):
+        assert tuple(tags) == max(itertools.product(range(3), repeat=5), key=lambda t: score(row, t))
 
 
 def test_windows_are_reconciled_over_the_whole_text():
