@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlens.operators import market, rewording, search_index
+from offerlens.operators import market, pay_effects, rewording, search_index
+from offerlens.operators.feed import latest_per_url
 from offerlens.sources.tables import raw_offers, search_config
 
 
@@ -32,6 +33,12 @@ def frequent_skill_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     return market.frequent_skill_sets(raw_offers(spark, base_dir), share=0.01, smallest=3)
 
 
+def skill_pay_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each skill adds to yearly pay, other skills, category and experience being equal."""
+    current = latest_per_url(raw_offers(spark, base_dir), ["skills", "job_category", "experience", "salary"])
+    return pay_effects.skill_pay_effects(current)
+
+
 def same_offer_reworded(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of offers whose title or company differ by a typo or punctuation."""
     return rewording.same_offer_reworded(raw_offers(spark, base_dir))
