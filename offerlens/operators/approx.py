@@ -2,7 +2,7 @@
 
 * distinct counts use HyperLogLog++ (``approx_count_distinct``);
 * quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``);
-* heavy hitters use Misra-Gries summaries built per partition and merged;
+* heavy hitters use Spark's frequent-items sketch (``approx_top_k``);
 * near-duplicate descriptions use MinHash signatures and LSH banding, with
   the exact Jaccard similarity computed for the candidate pairs only.
 """
@@ -10,7 +10,6 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +21,7 @@ from pyspark.sql import types as T
 from offerlens.functions.fields import pay_bounds
 from offerlens.functions.text import clean_list, fold_key
 
-# The per-partition helpers below run in Python workers; ship them with the
+# The MinHash helper below runs in Python workers; ship it with the
 # tasks so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -64,42 +63,16 @@ def approx_salary_quantiles(offers: DataFrame, accuracy: int = 10_000) -> DataFr
     return agg.select(CATEGORY, *[F.col("q")[i].alias(n) for i, n in enumerate(names)], "n")
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary of the ``skill`` column, fed batch by batch.
-
-    Each batch is counted exactly, merged into the summary, and when more than
-    ``counters`` keys remain, the (counters+1)-th largest count is subtracted
-    from all and non-positive keys are dropped.  Every estimate undercounts
-    by at most (rows seen) / (counters + 1).
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["skill"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = int(summary.nlargest(counters + 1).iloc[-1])
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame({"skill": summary.index.astype(object), "count": summary.values.astype("int64")})
-
-    return summarize
-
-
-def approx_top_skills(raw: DataFrame, n: int = 20, counters: int = 5000) -> DataFrame:
+def approx_top_skills(raw: DataFrame, n: int = 20, counters: int = 10_000) -> DataFrame:
     """Estimated ``n`` most mentioned skills in one pass with bounded memory.
 
-    Each partition keeps at most ``counters`` counters (Misra-Gries); the
-    summaries are summed per skill, which keeps the error below
-    ``N / (counters + 1)`` mentions overall.
+    Spark's frequent-items sketch keeps about ``counters`` skills for each task and merges them.  An estimate
+    is off by at most ``3.5 / counters`` of all mentions, and by nothing while all skills fit.
     """
     lines = raw.select("offer_seq", "skills").dropDuplicates(["offer_seq"])
     mentions = lines.select(F.explode(clean_list("skills")).alias("skill"))
-    summaries = mentions.mapInPandas(_misra_gries(counters), "skill string, count long")
-    merged = summaries.groupBy("skill").agg(F.sum("count").alias("mentions"))
-    order = [F.col("mentions").desc(), F.col("skill").asc()]
-    return merged.orderBy(*order).limit(n).select("skill", F.col("mentions").cast("long"))
+    top = mentions.agg(F.call_function("approx_top_k", "skill", F.lit(n), F.lit(counters)).alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("skill"), F.col("count").alias("mentions"))
 
 
 # ---------------------------------------------------------------------------

@@ -58,19 +58,33 @@ def test_quantiles_have_bounded_rank_error(feed):
             assert sum(x <= v for x in vs) >= (q - 0.01) * n
 
 
-def test_top_skills_sketch_matches_exact_counts(feed):
-    got = X.approx_top_skills(feed, counters=50).collect()
-    mentions = feed.dropDuplicates(["offer_seq"]).select(F.explode(clean_list("skills")).alias("s"))
+def check_top_skills(raw, n=20, **settings):
+    """Estimates within 0.1% of all mentions; no skill wrongly in or out by more than 0.2%."""
+    got = {r.skill: r.mentions for r in X.approx_top_skills(raw, n=n, **settings).collect()}
+    mentions = raw.dropDuplicates(["offer_seq"]).select(F.explode(clean_list("skills")).alias("s"))
     exact = {r.s: r["count"] for r in mentions.groupBy("s").count().collect()}
     total = sum(exact.values())
-    ranked = sorted(exact.values(), reverse=True)
-    kth = ranked[19] if len(ranked) >= 20 else 0
-    for r in got:
-        assert abs(r.mentions - exact[r.skill]) <= 0.001 * total + total / 51
-    reported = {r.skill for r in got}
-    for s, c in exact.items():
-        if c > kth + 0.002 * total + total / 51:
-            assert s in reported
+    last = sorted(exact.values(), reverse=True)[:n][-1]
+    assert len(got) == min(n, len(exact))
+    for skill, estimate in got.items():
+        assert abs(estimate - exact[skill]) <= 0.001 * total
+        assert exact[skill] >= last - 0.002 * total
+    assert {s for s, c in exact.items() if c > last + 0.002 * total} <= got.keys()
+
+
+def test_top_skills_of_the_feed(feed):
+    check_top_skills(feed)
+
+
+def test_top_skills_among_more_skills_than_are_counted(spark):
+    # 60,000 rare skills, and some that grow more common with their number.
+    rare = F.transform(F.sequence(F.lit(0), F.lit(5)), lambda i: F.concat(F.lit("rare"), (F.col("id") * 6 + i).cast("string")))
+    common = F.transform(F.filter(F.sequence(F.lit(1), F.lit(40)), lambda k: F.col("id") % 41 < k), lambda k: F.concat(F.lit("s"), k))
+    check_top_skills(spark.range(10_000).select(F.col("id").alias("offer_seq"), F.concat(rare, common).alias("skills")))
+
+
+def test_top_skills_without_skills(spark):
+    assert X.approx_top_skills(spark.createDataFrame([(1, None), (2, [" "])], "offer_seq long, skills array<string>")).count() == 0
 
 
 def test_near_duplicates_against_brute_force(spark):
