@@ -46,8 +46,9 @@ def skill_pay_effects(current: DataFrame) -> DataFrame:
         return counts.withColumn("factor", F.lit(1.0))
     vocabulary = CountVectorizer(inputCol="names", outputCol="features", binary=True, vocabSize=sys.maxsize >> 32).fit(offers)
     # Spark averages the squared errors over the rows and divides the penalty by the spread of the labels.
+    # So small a tolerance lets the fit go on until rounding stops it, which Spark may log as a failed line search.
     fit = LinearRegression(
-        labelCol="log_pay", regParam=spread / total, elasticNetParam=0.0, standardization=False, solver="l-bfgs", maxIter=1000, tol=1e-14
+        labelCol="log_pay", regParam=spread / total, elasticNetParam=0.0, standardization=False, solver="l-bfgs", maxIter=1000, tol=1e-11
     )
     effects = fit.fit(vocabulary.transform(offers)).coefficients
     prefix = "skill="
