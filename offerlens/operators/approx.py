@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from offerlens.functions.fields import pay_bounds
 from offerlens.functions.text import clean_list, fold_key
+from offerlens.session import store_for_run
 
 # The MinHash helper below runs in Python workers; ship it with the
 # tasks so executors need not have this package installed.
@@ -160,12 +161,27 @@ def shingle_hashes(current: DataFrame, k: int = 5) -> DataFrame:
     return with_words.select("job_url", hs.alias("hs"))
 
 
+def _group_pairs(rows: DataFrame, keys: list[str], member: str, part_rows: int) -> DataFrame:
+    """Pairs ``a < b`` of different members of each group.
+
+    A group of more than ``part_rows`` rows is dealt to several parts by one side, and the other side goes to all of
+    them, so that no task pairs a whole large group.
+    """
+    parts = rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1")
+    parts = parts.select(*keys, F.ceil(F.col("n") / part_rows).cast("int").alias("parts"))
+    rows = rows.join(parts, keys)
+    left = rows.select(*keys, F.col(member).alias("a"), F.pmod(F.xxhash64(member), F.col("parts")).cast("int").alias("part"))
+    right = rows.select(*keys, F.col(member).alias("b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return left.join(right, [*keys, "part"]).where("a < b").select(*keys, "a", "b")
+
+
 def near_duplicate_descriptions(
     current: DataFrame,
     threshold: float = 0.8,
     bands: int = 16,
     rows_per_band: int = 4,
     k: int = 5,
+    part_rows: int = 2000,
 ) -> DataFrame:
     """Pairs of different URLs whose descriptions are near copies.
 
@@ -177,9 +193,10 @@ def near_duplicate_descriptions(
     at 0.7 with probability 0.99).  Candidates
     are then scored with the Jaccard similarity of their 64-bit shingle-hash
     sets (exact unless two shingles collide) and kept at or above
-    ``threshold``.
+    ``threshold``.  Groups of over ``part_rows`` equal texts or equal bands are
+    paired by several tasks.
     """
-    hashed = shingle_hashes(current, k).withColumn("gid", F.xxhash64("hs"))
+    hashed = store_for_run(shingle_hashes(current, k).withColumn("gid", F.xxhash64("hs")), "description-shingles")
     # URL membership stays in rows; each distinct shingle set is kept once.
     members = hashed.select("gid", "job_url")
     sets = hashed.groupBy("gid").agg(F.first("hs").alias("hs"))
@@ -193,14 +210,8 @@ def near_duplicate_descriptions(
             )
         ).alias("band", "bucket"),
     )
-    a = band_keys.alias("a")
-    b = band_keys.alias("b")
-    candidates = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")))
-        .where(F.col("a.gid") < F.col("b.gid"))
-        .select(F.col("a.gid").alias("g1"), F.col("b.gid").alias("g2"))
-        .distinct()
-    )
+    candidates = _group_pairs(store_for_run(band_keys, "description-bands"), ["band", "bucket"], "gid", part_rows)
+    candidates = candidates.select(F.col("a").alias("g1"), F.col("b").alias("g2")).distinct()
     scored = (
         candidates.join(sets.withColumnRenamed("gid", "g1").withColumnRenamed("hs", "h1"), "g1")
         .join(sets.withColumnRenamed("gid", "g2").withColumnRenamed("hs", "h2"), "g2")
@@ -217,9 +228,8 @@ def near_duplicate_descriptions(
         .join(members.withColumnRenamed("gid", "g2").withColumnRenamed("job_url", "y"), "g2")
         .select("x", "y", "similarity")
     )
-    m1 = members.withColumnRenamed("job_url", "x")
-    m2 = members.withColumnRenamed("job_url", "y")
-    inside = m1.join(m2, "gid").where(F.col("x") < F.col("y")).select("x", "y", F.lit(1.0).alias("similarity"))
+    inside = _group_pairs(members, ["gid"], "job_url", part_rows)
+    inside = inside.select(F.col("a").alias("x"), F.col("b").alias("y"), F.lit(1.0).alias("similarity"))
     pairs = across.unionByName(inside).where(F.col("x") != F.col("y"))
     out = pairs.select(
         F.least("x", "y").alias("url_a"), F.greatest("x", "y").alias("url_b"), "similarity"

@@ -87,6 +87,20 @@ def test_top_skills_without_skills(spark):
     assert X.approx_top_skills(spark.createDataFrame([(1, None), (2, [" "])], "offer_seq long, skills array<string>")).count() == 0
 
 
+def test_near_duplicates_of_one_text_under_many_urls(spark):
+    # Made up for the test: 150 copies of one text, and 40 texts that differ from it in one word each.
+    words = [f"mot{i}" for i in range(200)]
+    rows = [(f"copy{i:03}", [" ".join(words)]) for i in range(150)]
+    rows += [(f"near{i:02}", [" ".join(words[:-1] + [f"fin{i}"])]) for i in range(40)]
+    df = spark.createDataFrame(rows, "job_url string, description array<string>")
+    want = {(a, b) for a, _ in rows for b, _ in rows if a < b}
+    for part_rows in (7, 2000):
+        got = X.near_duplicate_descriptions(df, part_rows=part_rows).collect()
+        assert len(got) == len(want) and {(r.url_a, r.url_b) for r in got} == want
+        assert {r.similarity for r in got if r.url_b.startswith("copy")} == {1.0}
+        assert {round(r.similarity, 6) for r in got if r.url_b.startswith("near")} == {round(195 / 197, 6)}
+
+
 def test_near_duplicates_against_brute_force(spark):
     # Descriptions made up for the test: a base text, a near copy, an exact
     # copy under another URL, an unrelated text and a too-short one.
