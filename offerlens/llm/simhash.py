@@ -61,6 +61,9 @@ def linked_pairs(prints: DataFrame, max_bits: int, blocks: int) -> DataFrame:
     So close a pair agrees on at least ``blocks - max_bits`` of the blocks, so
     it meets under one of the masks.  With 8 blocks and 2 bits a mask leaves 16
     bits free, so no join key can hold more than 65,536 fingerprints.
+
+    Both sides hold a row for each fingerprint and mask.  Spark estimates them
+    by the fingerprints alone and would broadcast one, so a merge join is asked for.
     """
     masks = F.array(*[F.lit(m) for m in block_masks(blocks, max_bits)])
     keyed = prints.select("id", "bits", F.posexplode(masks).alias("mask_no", "mask")).select(
@@ -68,7 +71,7 @@ def linked_pairs(prints: DataFrame, max_bits: int, blocks: int) -> DataFrame:
     )
     other = keyed.select(F.col("id").alias("id2"), F.col("bits").alias("bits2"), "mask_no", "kept")
     near = F.bit_count(F.col("bits").bitwiseXOR(F.col("bits2"))) <= max_bits
-    pairs = keyed.join(other, ["mask_no", "kept"]).where((F.col("bits") < F.col("bits2")) & near)
+    pairs = keyed.join(other.hint("merge"), ["mask_no", "kept"]).where((F.col("bits") < F.col("bits2")) & near)
     return pairs.select(F.col("id").alias("a"), F.col("id2").alias("b"))
 
 

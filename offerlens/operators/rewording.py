@@ -75,7 +75,7 @@ def same_offer_reworded(raw: DataFrame) -> DataFrame:
     for same, edited in (("company", "title"), ("title", "company")):
         keyed = jobs.select("id", same, F.col(edited).alias("a"), F.explode(edit_keys(edited)).alias("key"))
         other = keyed.select(F.col("id").alias("id2"), same, F.col("a").alias("b"), "key")
-        found = keyed.join(other, [same, "key"]).where("id < id2").where(one_edit_apart("a", "b")).select("id", "id2")
+        found = keyed.join(other.hint("merge"), [same, "key"]).where("id < id2").where(one_edit_apart("a", "b")).select("id", "id2")
         links = found if links is None else links.union(found)
     groups = connected_components(links)
 

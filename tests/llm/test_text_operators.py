@@ -88,6 +88,12 @@ def test_blocks_find_every_close_pair(spark):
     assert {(max(p), min(p)) for p in pairs.collect()} == close
 
 
+def test_fingerprints_by_mask_are_not_broadcast(spark):
+    prints = spark.range(1000).select("id", F.xxhash64("id").alias("bits"))
+    plan = simhash.linked_pairs(prints, 2, 8)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def plain_overlap(text, items, size=10):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
     words, hit, found = split(text), set(), set()
