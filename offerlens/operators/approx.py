@@ -9,12 +9,13 @@
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,8 +162,32 @@ def shingle_hashes(current: DataFrame, k: int = 5) -> DataFrame:
     return with_words.select("job_url", hs.alias("hs"))
 
 
-def _group_pairs(rows: DataFrame, keys: list[str], member: str, part_rows: int) -> DataFrame:
-    """Pairs ``a < b`` of different members of each group.
+def _sketch(signature: Column, num_hashes: int) -> Column:
+    """The last 4 bits of each MinHash value, 16 values to a number."""
+    words = [F.slice(signature, i, 16) for i in range(1, num_hashes + 1, 16)]
+    packed = lambda word, h: F.shiftleft(word, 4).bitwiseOR(h.bitwiseAND(F.lit(15)))
+    return F.array(*[F.aggregate(w, F.lit(0).cast("long"), packed) for w in words])
+
+
+def _differing(x: str, y: str, num_hashes: int) -> Column:
+    """In how many MinHash values two sketches differ."""
+    total = F.lit(0)
+    for i in range(math.ceil(num_hashes / 16)):
+        bits = F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        total += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return total
+
+
+def _most_differing(threshold: float, num_hashes: int) -> int:
+    """Values in which sets of similarity ``threshold`` differ, and 5 standard deviations more."""
+    p = (1 - threshold) * 15 / 16
+    return math.ceil(num_hashes * p + 5 * math.sqrt(num_hashes * p * (1 - p)))
+
+
+def _group_pairs(rows: DataFrame, keys: list[str], member: str, part_rows: int, sketch: str | None = None) -> DataFrame:
+    """Pairs ``a < b`` of different members of each group, with their sketches if these are named.
 
     A group of more than ``part_rows`` rows is dealt to several parts by one side, and the other side goes to all of
     them, so that no task pairs a whole large group.
@@ -170,9 +195,10 @@ def _group_pairs(rows: DataFrame, keys: list[str], member: str, part_rows: int)
     parts = rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1")
     parts = parts.select(*keys, F.ceil(F.col("n") / part_rows).cast("int").alias("parts"))
     rows = rows.join(parts, keys)
-    left = rows.select(*keys, F.col(member).alias("a"), F.pmod(F.xxhash64(member), F.col("parts")).cast("int").alias("part"))
-    right = rows.select(*keys, F.col(member).alias("b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    return left.join(right, [*keys, "part"]).where("a < b").select(*keys, "a", "b")
+    extra = [[F.col(sketch).alias(f"sketch_{side}")] if sketch else [] for side in "ab"]
+    left = rows.select(*keys, F.col(member).alias("a"), *extra[0], F.pmod(F.xxhash64(member), F.col("parts")).cast("int").alias("part"))
+    right = rows.select(*keys, F.col(member).alias("b"), *extra[1], F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return left.join(right.hint("merge"), [*keys, "part"]).where("a < b").drop(*keys, "part")
 
 
 def near_duplicate_descriptions(
@@ -186,35 +212,40 @@ def near_duplicate_descriptions(
     """Pairs of different URLs whose descriptions are near copies.
 
     Identical shingle sets are grouped first, so a description copied under
-    many URLs is hashed and compared once.  Each distinct set gets a MinHash
+    many URLs is compared once.  Each set gets a MinHash
     signature of ``bands * rows_per_band`` values; sets that agree on a whole
     band become candidates.  With 16 bands of 4 rows a pair with Jaccard
     similarity 0.9 is a candidate with probability above 0.99999 (and one
-    at 0.7 with probability 0.99).  Candidates
-    are then scored with the Jaccard similarity of their 64-bit shingle-hash
-    sets (exact unless two shingles collide) and kept at or above
-    ``threshold``.  Groups of over ``part_rows`` equal texts or equal bands are
-    paired by several tasks.
+    at 0.7 with probability 0.99).
+
+    Among many texts most candidates are unlike.  Sketches of their signatures
+    refute these where they meet, and keep a pair at ``threshold`` with
+    probability above 0.9999.  Only the others fetch their 64-bit shingle-hash
+    sets; they are scored with the Jaccard similarity of these (exact unless
+    two shingles collide) and kept at or above ``threshold``.  Groups of over
+    ``part_rows`` equal texts or equal bands are paired by several tasks.
+
+    ``job_url`` must be unique, as it is among current offers.
     """
-    hashed = store_for_run(shingle_hashes(current, k).withColumn("gid", F.xxhash64("hs")), "description-shingles")
-    # URL membership stays in rows; each distinct shingle set is kept once.
-    members = hashed.select("gid", "job_url")
-    sets = hashed.groupBy("gid").agg(F.first("hs").alias("hs"))
-    sig = sets.select("gid", _signature_udf(bands * rows_per_band)("hs").alias("sig"))
-    band_keys = sig.select(
-        "gid",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda i: F.xxhash64(F.slice("sig", i * rows_per_band + 1, rows_per_band)),
-            )
-        ).alias("band", "bucket"),
+    num_hashes = bands * rows_per_band
+    signed = shingle_hashes(current, k).select("job_url", "hs", _signature_udf(num_hashes)("hs").alias("sig"))
+    buckets = [F.xxhash64(F.slice("sig", i * rows_per_band + 1, rows_per_band)) for i in range(bands)]
+    hashed = signed.select(
+        "job_url", "hs", F.xxhash64("hs").alias("gid"), F.array(*buckets).alias("buckets"), _sketch(F.col("sig"), num_hashes).alias("sketch")
     )
-    candidates = _group_pairs(store_for_run(band_keys, "description-bands"), ["band", "bucket"], "gid", part_rows)
-    candidates = candidates.select(F.col("a").alias("g1"), F.col("b").alias("g2")).distinct()
+    hashed = store_for_run(hashed, "description-shingles")
+    # URL membership stays in rows; each distinct shingle set is compared once.
+    members = hashed.select("gid", "job_url")
+    sets = hashed.select("gid", "buckets", "sketch").dropDuplicates(["gid"])
+    band_keys = sets.select("gid", "sketch", F.posexplode("buckets").alias("band", "bucket"))
+    met = _group_pairs(band_keys, ["band", "bucket"], "gid", part_rows, "sketch")
+    met = met.where(_differing("sketch_a", "sketch_b", num_hashes) <= _most_differing(threshold, num_hashes))
+    candidates = store_for_run(met.select(F.col("a").alias("g1"), F.col("b").alias("g2")).distinct(), "description-pairs")
+    needed = candidates.select(F.explode(F.array("g1", "g2")).alias("gid")).distinct()
+    texts = hashed.select("gid", "hs").join(needed, "gid", "left_semi").dropDuplicates(["gid"])
     scored = (
-        candidates.join(sets.withColumnRenamed("gid", "g1").withColumnRenamed("hs", "h1"), "g1")
-        .join(sets.withColumnRenamed("gid", "g2").withColumnRenamed("hs", "h2"), "g2")
+        candidates.join(texts.select(F.col("gid").alias("g1"), F.col("hs").alias("h1")), "g1")
+        .join(texts.select(F.col("gid").alias("g2"), F.col("hs").alias("h2")), "g2")
         .select(
             "g1",
             "g2",
@@ -231,7 +262,4 @@ def near_duplicate_descriptions(
     inside = _group_pairs(members, ["gid"], "job_url", part_rows)
     inside = inside.select(F.col("a").alias("x"), F.col("b").alias("y"), F.lit(1.0).alias("similarity"))
     pairs = across.unionByName(inside).where(F.col("x") != F.col("y"))
-    out = pairs.select(
-        F.least("x", "y").alias("url_a"), F.greatest("x", "y").alias("url_b"), "similarity"
-    )
-    return out.groupBy("url_a", "url_b").agg(F.max("similarity").alias("similarity"))
+    return pairs.select(F.least("x", "y").alias("url_a"), F.greatest("x", "y").alias("url_b"), "similarity")

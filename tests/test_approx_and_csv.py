@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 from itertools import combinations
 
@@ -101,6 +102,17 @@ def test_near_duplicates_of_one_text_under_many_urls(spark):
         assert {round(r.similarity, 6) for r in got if r.url_b.startswith("near")} == {round(195 / 197, 6)}
 
 
+def test_sketches_count_differing_minhash_values(spark):
+    rng = random.Random(5)
+    rows = []
+    for changed in range(65):
+        a = [rng.getrandbits(32) for _ in range(64)]
+        rows.append((a, [h ^ rng.randrange(1, 16) if i < changed else h for i, h in enumerate(a)], changed))
+    df = spark.createDataFrame(rows, "a array<long>, b array<long>, changed int")
+    df = df.select(X._sketch(F.col("a"), 64).alias("x"), X._sketch(F.col("b"), 64).alias("y"), "changed")
+    assert all(found == changed for found, changed in df.select(X._differing("x", "y", 64), "changed").collect())
+
+
 def test_near_duplicates_against_brute_force(spark):
     # Descriptions made up for the test: a base text, a near copy, an exact
     # copy under another URL, an unrelated text and a too-short one.
