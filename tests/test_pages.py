@@ -8,9 +8,11 @@ from __future__ import annotations
 import datetime as dt
 from html import escape
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import offerlens.functions.page_fragments as PF
 from offerlens.functions.html import parse, select
 from offerlens.operators import crawl_audit as CA
 from offerlens.operators import pages as P
@@ -282,3 +284,11 @@ def test_only_valid_escapes_are_decoded(spark):
     urls = {"a%C3%A9": "aé", "a%E9": "a%E9", "a%E8": "a%E8", "%C3%A9%E9%41+%": "é%E9A+%", "%F0%9F%98%80": "😀", "%ED%A0%80": "%ED%A0%80"}
     rows = spark.createDataFrame([(u,) for u in urls], "url string").select("url", P.percent_decoded("url").alias("plain")).collect()
     assert {r.url: r.plain for r in rows} == urls
+
+
+@pytest.mark.parametrize("parse", [PF.detail_batches, PF.listing_batches])
+def test_pages_are_handed_on_in_small_batches(parse):
+    pages = pa.record_batch({"page_id": range(300), "url": ["https://a.example/"] * 300, "html": ["<h1>Title</h1>"] * 300})
+    found = list(parse([pages], ["page_id"]))
+    assert max(b.num_rows for b in found) <= PF.PAGES_AT_ONCE
+    assert [i for b in found for i in b["page_id"].to_pylist()] == list(range(300))
