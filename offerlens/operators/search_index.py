@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.operators.feed import latest_per_url
+from offerlens.session import store_for_run
 
 
 def search_words(text: Column | str) -> Column:
@@ -17,15 +18,16 @@ def search_offers(terms: DataFrame, raw: DataFrame, results: int = 16) -> DataFr
     """The ``results`` best current offers for each search term in ``terms.term``, by Okapi BM25.
 
     Titles, skills and descriptions are searched.  Texts are cut into words where they are stored, and only the words
-    of the terms travel on, so no description is shuffled.  The terms are read on the driver.
+    of the terms travel on, so no description is shuffled.  They are stored, so each text is cut once.  The terms are
+    read on the driver.
     """
     terms = terms.select("term", F.explode(F.array_distinct(search_words("term"))).alias("word")).distinct()
-    wanted = F.array(*[F.lit(r["word"]) for r in terms.select("word").distinct().collect()]).cast("array<string>")
+    wanted = [r["word"] for r in terms.select("word").distinct().collect()]
     text = F.regexp_replace(F.concat_ws(" ", "job_title", "skills", "description"), "<[^>]*>", " ")
     lines = raw.select("job_url", "crawled_at", "offer_seq", search_words(text).alias("words")).select(
-        "job_url", "crawled_at", "offer_seq", F.size("words").alias("length"), F.filter("words", lambda w: F.array_contains(wanted, w)).alias("hits")
+        "job_url", "crawled_at", "offer_seq", F.size("words").alias("length"), F.filter("words", lambda w: w.isin(wanted)).alias("hits")
     )
-    offers = latest_per_url(lines, ["length", "hits"])
+    offers = store_for_run(latest_per_url(lines, ["length", "hits"]), "search-words")
     size = offers.agg(F.count("*").alias("all_offers"), F.avg("length").alias("mean_length")).first()
     hits = offers.select("job_url", "length", F.explode("hits").alias("word")).groupBy("job_url", "length", "word").agg(F.count("*").alias("f"))
     rarity = hits.groupBy("word").agg(F.count("*").alias("n"))

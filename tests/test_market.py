@@ -240,6 +240,10 @@ def test_search_offers(spark, base, current):
         assert [s for _, s in got[term]] == pytest.approx([s for _, s in want])
 
 
+def test_search_reads_each_text_once(spark, base):
+    assert not [f for f in market_jobs.search_offers(spark, base).inputFiles() if "raw_offers" in f]
+
+
 def test_offer_rank_at_fetch(spark, base):
     listings = {r.page_id: r for r in spark.read.parquet(f"{base}/listing_pages.parquet").drop("html").collect()}
     links = collections.defaultdict(dict)
