@@ -39,6 +39,15 @@ def test_neighbours_find_nine_in_ten(spark):
     assert by_query[200] == [101, 102, 103, 104, 105] or by_query[200] == [100, 101, 102, 103, 104]
 
 
+def test_neighbours_between_many_lists(spark):
+    x = np.random.default_rng(1).standard_normal((4000, 8))  # no clusters, so neighbours often lie in another list
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 50 == 0, list_rows=64).collect()}
+    true = {(q, i) for q in range(0, 4000, 50) for i in plain_neighbours(np.arange(4000), x, q, 5)}
+    share = len(found & true) / len(true)
+    assert share >= 0.95, share
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [-1.0, 0.0])], "vec_id long, embedding array<float>")
     found = neighbours.nearest_neighbours(few, F.col("vec_id") == 0).collect()
