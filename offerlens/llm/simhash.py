@@ -89,6 +89,9 @@ def near_duplicates(
     are merged first, so a group of copies costs one row.  A missing or empty
     text has fingerprint 0 and is linked like any other; repeated rows stay
     repeated; an empty table gives an empty result.  Other columns are ignored.
+
+    The stored fingerprints are small files of many rows, which Spark would
+    collect on the driver for a broadcast, so merge joins are asked for.
     """
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     prints = source.mapInArrow(
@@ -98,8 +101,8 @@ def near_duplicates(
     parts = prints.groupBy("bits", "part").agg(F.min("doc_id").alias("id"))
     classes = parts.groupBy("bits").agg(F.min("id").alias("id"))
     groups = connected_components(linked_pairs(classes, max_bits, blocks))
-    classes = classes.join(groups, classes["id"] == groups["node"], "left").select(
+    classes = classes.join(groups.hint("merge"), classes["id"] == groups["node"], "left").select(
         "bits", F.coalesce("component", "id").alias("component_id")
     )
-    named = parts.select("bits", "part").join(classes, "bits")
-    return prints.join(named, ["bits", "part"]).select("doc_id", hex_digits(F.col("bits")).alias("fingerprint"), "component_id")
+    named = parts.select("bits", "part").join(classes.hint("merge"), "bits")
+    return prints.join(named.hint("merge"), ["bits", "part"]).select("doc_id", hex_digits(F.col("bits")).alias("fingerprint"), "component_id")

@@ -12,11 +12,14 @@ PARTS = 256
 
 
 def _with_smallest(edges: DataFrame) -> DataFrame:
-    """Edges (a, b) with ``low``, the smallest of a and all its neighbours b."""
+    """Edges (a, b) with ``low``, the smallest of a and all its neighbours b.
+
+    Stored edges take few bytes, so Spark would broadcast millions of them through the driver; a merge join doesn't.
+    """
     edges = edges.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
     smallest = edges.groupBy("a", "part").agg(F.min("b").alias("m"))
     smallest = smallest.withColumn("m", F.min("m").over(Window.partitionBy("a")))
-    return edges.join(smallest, ["a", "part"]).select("a", "b", F.least("a", "m").alias("low"))
+    return edges.join(smallest.hint("merge"), ["a", "part"]).select("a", "b", F.least("a", "m").alias("low"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

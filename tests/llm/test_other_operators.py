@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from offerlens.llm import neighbours, url_rules
+from offerlens.operators import components
 from offerlens.operators.components import connected_components
 from offerlens.llm.rendering import render_pages, visible_text
 
@@ -62,6 +63,12 @@ def test_components_of_paths_stars_and_loops(spark):
     assert found == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(200, 260)]} | {4: 4, 5: 4}
 
 
+def test_edges_are_not_broadcast(spark, tmp_path):
+    spark.range(1000).selectExpr("id + 1 AS a", "id AS b").write.parquet(str(tmp_path / "edges"))
+    plan = components._with_smallest(spark.read.parquet(str(tmp_path / "edges")))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize(
     "page, text",
     [

@@ -94,6 +94,11 @@ def test_fingerprints_by_mask_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_groups_of_documents_are_not_broadcast(docs):
+    plan = simhash.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 3 and "Broadcast" not in plan
+
+
 def plain_overlap(text, items, size=10):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
     words, hit, found = split(text), set(), set()
